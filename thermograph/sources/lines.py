@@ -39,6 +39,16 @@ def _field(i: int):
     return clean_field(F.get(F.col("__fields"), i))
 
 
+def reading_columns() -> list[F.Column]:
+    """The four parsed reading columns, computed from a ``__fields`` array column."""
+    return [
+        parse_integer(_field(0), "bigint").alias(STATION_ID),
+        parse_integer(_field(1), "int").alias(YEAR),
+        parse_decimal(_field(2)).alias(TEMPERATURE),
+        parse_decimal(_field(3)).alias(QUALITY),
+    ]
+
+
 def parse_lines(lines: DataFrame) -> DataFrame:
     """Non-blank lines with their parsed reading columns and field count.
 
@@ -48,14 +58,8 @@ def parse_lines(lines: DataFrame) -> DataFrame:
     """
     with_fields = (lines.where(~is_blank(F.col("line")))
                    .withColumn("__fields", line_fields(F.col("line"))))
-    return with_fields.select(
-        *lines.columns,
-        parse_integer(_field(0), "bigint").alias(STATION_ID),
-        parse_integer(_field(1), "int").alias(YEAR),
-        parse_decimal(_field(2)).alias(TEMPERATURE),
-        parse_decimal(_field(3)).alias(QUALITY),
-        F.size("__fields").alias("n_fields"),
-    )
+    return with_fields.select(*lines.columns, *reading_columns(),
+                              F.size("__fields").alias("n_fields"))
 
 
 def parsed_readings(lines: DataFrame) -> DataFrame:
