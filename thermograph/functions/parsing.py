@@ -23,26 +23,34 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 # White space as the uploads contain it: space, tab, line breaks, form feed.
-_WS = r"[ \t\n\x0B\f\r]"
+WHITE_SPACE = " \t\n\x0b\f\r"
 
 # Accepted text forms of the numeric fields.
 INTEGER_PATTERN = r"^[+-]?[0-9]+\z"
 DECIMAL_PATTERN = r"^[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?\z"
 SPECIAL_PATTERN = r"(?i)^[+-]?(nan|infinity)\z"
 
+_INF = float("inf")
+
 
 def _col(c: Column | str) -> Column:
     return F.col(c) if isinstance(c, str) else c
 
 
+def _trim_space(c: Column) -> Column:
+    return F.btrim(c, F.lit(WHITE_SPACE))
+
+
 def drop_trailing_cr(line: Column | str) -> Column:
     """The line without one final carriage return."""
-    return F.regexp_replace(_col(line), r"\r\z", "")
+    line = _col(line)
+    return F.when(line.endswith("\r"),
+                  F.substring(line, F.lit(1), F.length(line) - 1)).otherwise(line)
 
 
 def is_blank(line: Column | str) -> Column:
     """True for a line that is empty or all white space once its CR is gone."""
-    return drop_trailing_cr(line).rlike(r"^" + _WS + r"*\z")
+    return F.length(_trim_space(_col(line))) == 0
 
 
 def line_fields(line: Column | str) -> Column:
@@ -52,13 +60,19 @@ def line_fields(line: Column | str) -> Column:
 
 def clean_field(field: Column) -> Column:
     """Trim white space, then strip one pair of enclosing double quotes."""
-    trimmed = F.regexp_replace(field, r"^" + _WS + r"+|" + _WS + r"+\z", "")
-    return F.regexp_replace(trimmed, r'(?s)^"(.*)"\z', "$1")
+    trimmed = _trim_space(field)
+    quoted = (F.length(trimmed) >= 2) & trimmed.startswith('"') & trimmed.endswith('"')
+    return F.when(quoted, F.substring(trimmed, F.lit(2), F.length(trimmed) - 2)).otherwise(trimmed)
 
 
 def parse_integer(text: Column, type_name: str = "bigint") -> Column:
-    """Signed ASCII digits as an integer of ``type_name``; null otherwise or on overflow."""
-    return F.when(text.rlike(INTEGER_PATTERN), text.try_cast(type_name))
+    """Signed ASCII digits as an integer of ``type_name``; null otherwise or on overflow.
+
+    Spark's cast runs first and the pattern only confirms what it accepted,
+    so junk text costs one failed cast and no pattern match.
+    """
+    parsed = text.try_cast(type_name)
+    return F.when(parsed.isNotNull() & text.rlike(INTEGER_PATTERN), parsed)
 
 
 def parse_decimal(text: Column) -> Column:
@@ -68,8 +82,8 @@ def parse_decimal(text: Column) -> Column:
     infinite; only the words NaN and Infinity give those values.
     """
     parsed = text.try_cast("double")
-    finite = F.when(text.rlike(DECIMAL_PATTERN) & (F.abs(parsed) != F.lit(float("inf"))), parsed)
-    return F.when(text.rlike(SPECIAL_PATTERN), parsed).otherwise(finite)
+    finite = (F.abs(parsed) != F.lit(_INF)) & text.rlike(DECIMAL_PATTERN)
+    return F.when(parsed.isNotNull() & (finite | text.rlike(SPECIAL_PATTERN)), parsed)
 
 
 def text_id(field: Column) -> Column:

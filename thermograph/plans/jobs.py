@@ -16,9 +16,11 @@ from thermograph.operators import aggregates as agg
 from thermograph.operators import extremes as ext
 from thermograph.operators import lookup, ordering, quantiles
 from thermograph.operators.joins import materialize
+from thermograph.plans.full_run import run_full_report
 from thermograph.schema import DOCUMENTS_TABLE, LINES_TABLE, READINGS_TABLE, YEAR
 from thermograph.session import new_run_dir, table_path
 from thermograph.sources import collection, lines as src_lines, readings as src_readings
+from thermograph.sources.scan import spread
 
 # The lookup the reports run by default: one year and one exact temperature.
 LOOKUP_YEAR = 2010
@@ -30,8 +32,8 @@ def _readings(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _lines(spark: SparkSession, data_dir: str) -> DataFrame:
-    return spark.read.parquet(table_path(data_dir, LINES_TABLE)).select(
-        "file_name", "line_no", "received_at", "line")
+    return spread(spark.read.parquet(table_path(data_dir, LINES_TABLE)).select(
+        "file_name", "line_no", "received_at", "line"))
 
 
 def _documents(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -355,3 +357,8 @@ def load_collection_append(spark: SparkSession, data_dir: str) -> DataFrame:
     new_docs = collection.new_documents(_lines(spark, data_dir), existing)
     collection.append_documents(new_docs, target)
     return existing.unionByName(collection.read_documents(spark, target))
+
+
+def full_report_run(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Ingest the uploaded lines and write every yearly report; the run's manifest."""
+    return run_full_report(spark, _lines(spark, data_dir), new_run_dir(spark, "full_report"))
