@@ -14,21 +14,9 @@ from __future__ import annotations
 import argparse
 import sys
 
-from thermograph.plans import jobs
 from thermograph.plans.full_run import run_full_report
+from thermograph.plans.registry import job_registry
 from thermograph.session import build_session, table_path
-from thermograph.streaming import jobs as stream_jobs
-
-
-def _registry():
-    found = {}
-    for module in (jobs, stream_jobs):
-        for name in dir(module):
-            fn = getattr(module, name)
-            if (callable(fn) and not name.startswith("_") and getattr(fn, "__module__", "")
-                    == module.__name__ and fn.__code__.co_varnames[:2] == ("spark", "data_dir")):
-                found[name] = fn
-    return found
 
 
 def main(argv: list[str] | None = None) -> int:
@@ -46,7 +34,7 @@ def main(argv: list[str] | None = None) -> int:
     parser.add_argument("--master")
     args = parser.parse_args(argv)
 
-    registry = _registry()
+    registry = job_registry()
     if args.command == "list":
         print("\n".join(sorted(registry)))
         return 0
