@@ -220,11 +220,15 @@ def readings_sorted(spark: SparkSession, data_dir: str) -> DataFrame:
 # The stored readings table.
 
 def readings_table_write(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Append the readings to a year-partitioned table; rows written per year."""
+    """Append the readings to a year-partitioned table; rows written per year.
+
+    The report counts this run's input rows per year (a scan of the year
+    column only), so it stays right when the table already holds rows.
+    """
     readings = _readings(spark, data_dir)
     target = new_run_dir(spark, "readings_table")
     src_readings.write_readings_table(readings, target, mode="append")
-    return src_readings.rows_per_year(src_readings.scan_readings_table(spark, target))
+    return src_readings.rows_per_year(readings)
 
 
 def readings_table_scan(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -353,10 +357,13 @@ def load_collection_append(spark: SparkSession, data_dir: str) -> DataFrame:
     this job appends to its own folder; nothing stored is ever replaced.
     """
     existing = _documents(spark, data_dir)
-    target = new_run_dir(spark, "collection_loads")
+    run = new_run_dir(spark, "collection_loads")
+    target = f"{run}/documents"
     new_docs = collection.new_documents(_lines(spark, data_dir), existing)
     collection.append_documents(new_docs, target)
-    return existing.unionByName(collection.read_documents(spark, target))
+    stored = collection.read_documents(spark, target)
+    collection.documents_per_load(stored).write.parquet(f"{run}/load_report")
+    return existing.unionByName(stored)
 
 
 def full_report_run(spark: SparkSession, data_dir: str) -> DataFrame:

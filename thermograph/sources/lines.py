@@ -67,7 +67,8 @@ def parsed_readings(lines: DataFrame) -> DataFrame:
     return parse_lines(lines).select(*LINE_KEY, *PARSED_COLUMNS)
 
 
-def _is_bad() -> F.Column:
+def bad_line() -> F.Column:
+    """True for a parsed line with one of its four fields absent or unparsable."""
     bad = F.lit(False)
     for c in PARSED_COLUMNS:
         bad = bad | F.col(c).isNull()
@@ -92,7 +93,7 @@ def file_verdicts(lines: DataFrame) -> DataFrame:
     return (parse_lines(lines)
             .groupBy("file_name")
             .agg(F.count(F.lit(1)).alias("rows"),
-                 F.count(F.when(_is_bad(), 1)).alias("bad_lines"))
+                 F.count(F.when(bad_line(), 1)).alias("bad_lines"))
             .select("file_name", (F.col("bad_lines") == 0).alias("accepted"), "rows"))
 
 
