@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from thermograph.operators import aggregates as agg
 from thermograph.operators import extremes as ext
 from thermograph.operators import lookup, ordering, quantiles
-from thermograph.operators.joins import materialize
+from thermograph.operators.joins import join_small, materialize
 from thermograph.plans.full_run import run_full_report
 from thermograph.schema import DOCUMENTS_TABLE, LINES_TABLE, READINGS_TABLE, YEAR
 from thermograph.session import new_run_dir, table_path
@@ -369,3 +369,21 @@ def load_collection_append(spark: SparkSession, data_dir: str) -> DataFrame:
 def full_report_run(spark: SparkSession, data_dir: str) -> DataFrame:
     """Ingest the uploaded lines and write every yearly report; the run's manifest."""
     return run_full_report(spark, _lines(spark, data_dir), new_run_dir(spark, "full_report"))
+
+
+def reupload_adjusted_yearly_mean(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Yearly trusted mean from uploaded lines, re-uploaded copies left out.
+
+    A file that repeats an earlier file line for line would count its
+    readings twice; its lines are removed (anti join on the counted list of
+    copies) before the lines are parsed and averaged.
+    """
+    lines = _lines(spark, data_dir)
+    copies = src_lines.reuploaded_files(lines).select("file_name")
+    originals = join_small(lines, copies, ["file_name"], how="left_anti")
+    return agg.yearly_mean(src_lines.parsed_readings(originals))
+
+
+def collection_current_yearly_extremes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Yearly coldest and hottest station over each source file's latest load."""
+    return ext.yearly_extremes(collection.current_content(_documents(spark, data_dir)))
