@@ -33,7 +33,7 @@ def _readings(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def _lines(spark: SparkSession, data_dir: str) -> DataFrame:
     return spread(spark.read.parquet(table_path(data_dir, LINES_TABLE)).select(
-        "file_name", "line_no", "received_at", "line"))
+        "file_name", "line_no", "received_at", "line"), keys=("file_name", "line_no"))
 
 
 def _documents(spark: SparkSession, data_dir: str) -> DataFrame:
