@@ -24,7 +24,7 @@ from thermograph.functions.parsing import (
     parse_integer,
     text_id,
 )
-from thermograph.operators.joins import join_small, materialize
+from thermograph.operators.joins import DEFAULT_BROADCAST_ROWS, join_small, materialize
 from thermograph.schema import QUALITY, STATION_ID, TEMPERATURE, YEAR
 
 LINE_KEY = ["file_name", "line_no"]
@@ -140,7 +140,10 @@ def reuploaded_files(lines: DataFrame, verify: bool = True) -> DataFrame:
     With ``verify`` each candidate copy is then compared with its original
     line by line through a join on (file, line_no), so the answer is exact
     and never relies on the hashes alone.  Only copy-to-original pairs are
-    formed, never all pairs in a group.
+    formed, never all pairs in a group.  The candidate list is stored and
+    counted once; under the broadcast bound it is broadcast to both sides of
+    the line comparison, whose join on (file, line_no) spreads even a file
+    copied many times over all tasks.
     """
     per_file = lines.groupBy("file_name").agg(
         F.min("received_at").alias("received_at"),
@@ -158,16 +161,19 @@ def reuploaded_files(lines: DataFrame, verify: bool = True) -> DataFrame:
     if not verify:
         return candidates
     candidates = materialize(candidates)
+    found = candidates.count()
+    if found == 0:
+        return candidates
     pairs = candidates.select(F.col("file_name").alias("__copy"),
                               F.col("original_file").alias("__orig_file"))
-    copy_side = join_small(
-        lines.select(F.col("file_name").alias("__copy"), "line_no",
-                     F.col("line").alias("__copy_line")),
-        pairs, ["__copy"])
-    orig_side = join_small(
-        lines.select(F.col("file_name").alias("__orig_file"), "line_no",
-                     F.col("line").alias("__orig_line")),
-        pairs.select("__orig_file").distinct(), ["__orig_file"], how="left_semi")
+    originals = pairs.select("__orig_file").distinct()
+    if found <= DEFAULT_BROADCAST_ROWS:
+        pairs, originals = F.broadcast(pairs), F.broadcast(originals)
+    copy_side = lines.select(F.col("file_name").alias("__copy"), "line_no",
+                             F.col("line").alias("__copy_line")).join(pairs, "__copy")
+    orig_side = lines.select(F.col("file_name").alias("__orig_file"), "line_no",
+                             F.col("line").alias("__orig_line")).join(
+        originals, "__orig_file", "left_semi")
     matched = (copy_side.join(orig_side, ["__orig_file", "line_no"])
                .where(F.col("__copy_line") == F.col("__orig_line"))
                .groupBy("__copy").agg(F.count(F.lit(1)).alias("__same")))
