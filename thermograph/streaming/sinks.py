@@ -1,11 +1,12 @@
 """An idempotent micro-batch sink that keeps the latest row per key.
 
 Stateful streaming aggregations in update mode emit, in every micro-batch,
-the groups whose value changed.  ``UpsertLog`` stores each micro-batch under
-its own ``batch_id`` folder, overwriting that folder if the batch is
-replayed after a failure, so a restart never writes a row twice.  Reading
-the log keeps, for every key, the row of the newest batch: the current
-value of every group.
+the groups whose value changed.  ``UpsertLog`` appends each micro-batch
+under its own ``batch_id`` folder and never deletes anything.  A batch
+replayed after a failure starts from the same stored state and input, so
+it repeats the same keys in the same ``batch_id``; reading the log keeps,
+for every key, one row of the newest batch, so the repeat is harmless and
+the result is the current value of every group.
 """
 
 from __future__ import annotations
@@ -27,7 +28,7 @@ class UpsertLog:
 
     def write_batch(self, batch: DataFrame, batch_id: int) -> None:
         """foreachBatch callback: store one micro-batch's updated rows."""
-        batch.write.mode("overwrite").parquet(f"{self.path}/batch_id={int(batch_id)}")
+        batch.write.mode("append").parquet(f"{self.path}/batch_id={int(batch_id)}")
 
     def current(self, spark: SparkSession, schema: T.StructType) -> DataFrame:
         """The newest row of every key, with the columns of ``schema``.
