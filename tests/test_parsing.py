@@ -82,7 +82,8 @@ def test_text_ids_keep_spelling(spark):
     data = [("c.tsv", 1, T0, "007\t2000\t5.0\t1"), ("c.tsv", 2, T0, "7\t2000\t5.0\t1"),
             ("c.tsv", 3, T0, ' "10" \t2000\t5.0\t1'), ("c.tsv", 4, T0, "\t2000\t5.0\t1")]
     got = bag(src_lines.text_id_readings(spark.createDataFrame(data, LINES_SCHEMA)))
-    assert got == bag([("007", 2000, 5.0), ("7", 2000, 5.0), ("10", 2000, 5.0), (None, 2000, 5.0)])
+    assert got == bag([("007", 2000, 5.0, 1.0), ("7", 2000, 5.0, 1.0), ("10", 2000, 5.0, 1.0),
+                       (None, 2000, 5.0, 1.0)])
 
 
 def test_reupload_detection_exact(spark):

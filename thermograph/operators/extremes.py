@@ -19,11 +19,12 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from thermograph.functions.quality import is_trusted
 from thermograph.operators.aggregates import counted, quality_gate
+from thermograph.operators import rollup
 from thermograph.operators.joins import join_small
 from thermograph.schema import QUALITY, STATION_ID, TEMPERATURE, TRUSTED_QUALITY, YEAR
 
@@ -55,35 +56,27 @@ def members_at_extreme(df: DataFrame, value: str = TEMPERATURE,
 
 def hottest_stations(readings: DataFrame) -> DataFrame:
     """Every station at its year's highest temperature, once per year."""
-    return members_at_extreme(readings, largest=True)
+    return rollup.stations_at_extreme(rollup.station_year_rollup(readings), "max_temp")
 
 
 def coldest_stations(readings: DataFrame) -> DataFrame:
     """Every station at its year's lowest temperature, once per year."""
-    return members_at_extreme(readings, largest=False)
+    return rollup.stations_at_extreme(rollup.station_year_rollup(readings), "min_temp",
+                                      largest=False)
 
 
 def extreme_stations_both(readings: DataFrame) -> DataFrame:
     """Stations at the year's maximum and minimum in one list tagged by side.
 
-    Both extremes come from one reduction to (year, station) rows, so the
-    readings are scanned and shuffled once.
+    Both sides come from the same (year, station) rollup, whose shuffle is
+    computed once and reused, so the readings are scanned once.
     """
-    kept = counted(readings)
-    per_member = kept.groupBy(YEAR, STATION_ID).agg(
-        F.max(TEMPERATURE).alias("__hi"), F.min(TEMPERATURE).alias("__lo"))
-    per_year = per_member.groupBy(YEAR).agg(
-        F.max("__hi").alias("__max"), F.min("__lo").alias("__min"))
-    joined = per_member.join(per_year, YEAR)
-    sides = F.array(
-        F.when(F.col("__hi") == F.col("__max"),
-               F.struct(F.lit("max").alias("side"), F.col("__max").alias(TEMPERATURE))),
-        F.when(F.col("__lo") == F.col("__min"),
-               F.struct(F.lit("min").alias("side"), F.col("__min").alias(TEMPERATURE))))
-    return (joined.select(YEAR, STATION_ID, F.explode(sides).alias("__s"))
-            .where(F.col("__s").isNotNull())
-            .select(F.col("__s.side").alias("side"), YEAR, STATION_ID,
-                    F.col(f"__s.{TEMPERATURE}").alias(TEMPERATURE)))
+    per_station = rollup.station_year_rollup(readings)
+    hottest = rollup.stations_at_extreme(per_station, "max_temp")
+    coldest = rollup.stations_at_extreme(per_station, "min_temp", largest=False)
+    return (hottest.select(F.lit("max").alias("side"), YEAR, STATION_ID, TEMPERATURE)
+            .unionByName(coldest.select(F.lit("min").alias("side"), YEAR, STATION_ID,
+                                        TEMPERATURE)))
 
 
 def hottest_trusted_readings(readings: DataFrame,
@@ -97,7 +90,8 @@ def hottest_trusted_readings(readings: DataFrame,
 def hottest_trusted_stations(readings: DataFrame,
                              min_quality: float = TRUSTED_QUALITY) -> DataFrame:
     """Stations with a trusted reading at the year's trusted maximum."""
-    return members_at_extreme(quality_gate(readings, min_quality))
+    return rollup.stations_at_extreme(rollup.station_year_rollup(readings, min_quality),
+                                      "trusted_max")
 
 
 def top_station_peaks(readings: DataFrame, min_quality: float = TRUSTED_QUALITY) -> DataFrame:
@@ -105,12 +99,8 @@ def top_station_peaks(readings: DataFrame, min_quality: float = TRUSTED_QUALITY)
 
     Peaks are one row per (year, station), so no deduplication is needed.
     """
-    trusted = counted(quality_gate(readings, min_quality))
-    peaks = trusted.groupBy(YEAR, STATION_ID).agg(F.max(TEMPERATURE).alias("max_temp"))
-    best = peaks.groupBy(YEAR).agg(F.max("max_temp").alias("__best"))
-    return (peaks.join(best, YEAR)
-            .where(F.col("max_temp") == F.col("__best"))
-            .select(YEAR, STATION_ID, "max_temp"))
+    return rollup.stations_at_extreme(rollup.station_year_rollup(readings, min_quality),
+                                      "trusted_max", value_alias="max_temp")
 
 
 def top_k_station_peaks(readings: DataFrame, k: int = 10,
@@ -120,75 +110,35 @@ def top_k_station_peaks(readings: DataFrame, k: int = 10,
     ``rank() <= k`` lets Spark cut every task's input to its own top ``k``
     per year before the shuffle, so a year's window sees few rows.
     """
-    trusted = counted(quality_gate(readings, min_quality))
-    peaks = trusted.groupBy(YEAR, STATION_ID).agg(F.max(TEMPERATURE).alias("peak"))
+    peaks = (rollup.station_year_rollup(readings, min_quality)
+             .where(F.col(YEAR).isNotNull() & F.col("trusted_max").isNotNull())
+             .select(YEAR, STATION_ID, F.col("trusted_max").alias("peak")))
     w = Window.partitionBy(YEAR).orderBy(F.desc("peak"))
     return (peaks.withColumn("rank", F.rank().over(w))
             .where(F.col("rank") <= k)
             .select(YEAR, STATION_ID, "peak", F.col("rank").cast("int").alias("rank")))
 
 
-def _first_station(condition: Column, station: str = STATION_ID) -> Column:
-    """Smallest non-null station among rows meeting ``condition``."""
-    return F.min(F.when(condition, F.col(station)))
-
-
 def yearly_extremes(readings: DataFrame, station: str = STATION_ID) -> DataFrame:
     """One hottest and one coldest station per year, ties to the smallest id.
 
     Works for numeric and text ids alike (text compares by code points).
     Rows are ordered by year.
     """
-    kept = counted(readings)
-    per_member = kept.groupBy(YEAR, station).agg(
-        F.max(TEMPERATURE).alias("__hi"), F.min(TEMPERATURE).alias("__lo"))
-    per_year = per_member.groupBy(YEAR).agg(
-        F.max("__hi").alias("max_temp"), F.min("__lo").alias("min_temp"))
-    return (per_member.join(per_year, YEAR)
-            .groupBy(YEAR, "max_temp", "min_temp")
-            .agg(_first_station(F.col("__hi") == F.col("max_temp"), station).alias("max_station_id"),
-                 _first_station(F.col("__lo") == F.col("min_temp"), station).alias("min_station_id"))
-            .select(YEAR, "max_station_id", "max_temp", "min_station_id", "min_temp")
-            .orderBy(YEAR))
+    return rollup.yearly_extremes_from_rollup(
+        rollup.station_year_rollup(counted(readings), station=station), station)
 
 
 def yearly_summary(readings: DataFrame, min_quality: float = TRUSTED_QUALITY) -> DataFrame:
     """One row per year: counts, trusted mean, extremes with first stations, trusted max.
 
-    Everything comes from one reduction of the readings to (year, station)
-    partial sums and extremes; the trusted mean is the sum of the partial
-    sums over the sum of the partial counts, which keeps IEEE behaviour
-    (NaN and opposite infinities give NaN).
+    Rows without a year or temperature are left out.  Everything comes from
+    one reduction of the readings to (year, station) partial sums and
+    extremes; the trusted mean is the sum of the partial sums over the sum
+    of the partial counts, which keeps IEEE behaviour.
     """
-    kept = counted(readings)
-    trusted = is_trusted(min_quality)
-    temp = F.col(TEMPERATURE)
-    per_member = kept.groupBy(YEAR, STATION_ID).agg(
-        F.count(F.lit(1)).alias("__n"),
-        F.count(F.when(trusted, 1)).alias("__nt"),
-        F.sum(F.when(trusted, temp)).alias("__st"),
-        F.max(temp).alias("__hi"),
-        F.min(temp).alias("__lo"),
-        F.max(F.when(trusted, temp)).alias("__thi"))
-    per_year = per_member.groupBy(YEAR).agg(
-        F.sum("__n").alias("readings"),
-        F.sum("__nt").alias("trusted_readings"),
-        F.sum("__st").alias("__sum_trusted"),
-        F.max("__hi").alias("max_temp"),
-        F.min("__lo").alias("min_temp"),
-        F.max("__thi").alias("trusted_max_temp"))
-    keys = [YEAR, "readings", "trusted_readings", "__sum_trusted", "max_temp", "min_temp",
-            "trusted_max_temp"]
-    return (per_member.join(per_year, YEAR)
-            .groupBy(*keys)
-            .agg(_first_station(F.col("__hi") == F.col("max_temp")).alias("max_station_id"),
-                 _first_station(F.col("__lo") == F.col("min_temp")).alias("min_station_id"))
-            .select(YEAR, "readings", "trusted_readings",
-                    F.when(F.col("trusted_readings") > 0,
-                           F.col("__sum_trusted") / F.col("trusted_readings")).alias("avg_temp"),
-                    "max_temp", "max_station_id", "min_temp", "min_station_id",
-                    "trusted_max_temp")
-            .orderBy(YEAR))
+    return rollup.yearly_summary_from_rollup(
+        rollup.station_year_rollup(counted(readings), min_quality))
 
 
 def readings_at_yearly_max(readings: DataFrame) -> DataFrame:

@@ -1,10 +1,14 @@
 """The whole pipeline in one run: ingest uploaded lines, then write every report.
 
 The lines are parsed permissively and stored as the year-partitioned
-readings table; every yearly report and station list is then computed from
-the stored table and written to its own folder under the run's output
-folder.  The run returns a small manifest: one row per written output with
-its folder and row count (counted while writing, not by reading again).
+readings table.  The stored readings are then reduced once to the
+(year, station) rollup, which is written too; every yearly report and
+station list that per-station summaries can answer is derived from the
+rollup, so the readings are scanned twice in all (once for the rollup, once
+for the per-quality list) however many reports are written.  Each output
+goes to its own folder under the run's output folder, and the run returns a
+small manifest: one row per output with its folder and row count (counted
+while writing, not by reading again).
 """
 
 from __future__ import annotations
@@ -13,8 +17,8 @@ from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from thermograph.operators import aggregates as agg
 from thermograph.operators import extremes as ext
+from thermograph.operators import rollup
 from thermograph.schema import TRUSTED_QUALITY
 from thermograph.sources import lines as src_lines
 from thermograph.sources import readings as src_readings
@@ -24,17 +28,23 @@ MANIFEST_SCHEMA = T.StructType([T.StructField("output", T.StringType()),
                                 T.StructField("rows", T.LongType())])
 
 
-def reports(readings: DataFrame, min_quality: float = TRUSTED_QUALITY) -> dict[str, DataFrame]:
-    """Every yearly report and station list over a readings table, by name."""
+def reports(readings: DataFrame, per_station: DataFrame,
+            min_quality: float = TRUSTED_QUALITY) -> dict[str, DataFrame]:
+    """Every yearly report and station list, by name.
+
+    ``per_station`` is the (year, station) rollup of ``readings`` at the same
+    quality threshold; only the per-quality list reads ``readings`` itself.
+    """
     return {
-        "yearly_mean": agg.yearly_mean(readings, min_quality),
-        "yearly_extremes": ext.yearly_extremes(readings),
-        "hottest_stations": ext.hottest_stations(readings),
-        "coldest_stations": ext.coldest_stations(readings),
+        "yearly_mean": rollup.yearly_mean_from_rollup(per_station),
+        "yearly_extremes": rollup.yearly_extremes_from_rollup(per_station),
+        "hottest_stations": rollup.stations_at_extreme(per_station, "max_temp"),
+        "coldest_stations": rollup.stations_at_extreme(per_station, "min_temp", largest=False),
         "hottest_trusted_readings": ext.hottest_trusted_readings(readings, min_quality),
-        "hottest_trusted_stations": ext.hottest_trusted_stations(readings, min_quality),
-        "top_station_peaks": ext.top_station_peaks(readings, min_quality),
-        "yearly_summary": ext.yearly_summary(readings, min_quality),
+        "hottest_trusted_stations": rollup.stations_at_extreme(per_station, "trusted_max"),
+        "top_station_peaks": rollup.stations_at_extreme(per_station, "trusted_max",
+                                                        value_alias="max_temp"),
+        "yearly_summary": rollup.yearly_summary_from_rollup(per_station),
     }
 
 
@@ -54,7 +64,12 @@ def run_full_report(spark: SparkSession, lines: DataFrame, out_dir: str,
                                                   mode="append",
                                                   extra_columns=src_lines.LINE_KEY))]
     stored = src_readings.scan_readings_table(spark, table)
-    for name, report in reports(stored, min_quality).items():
+    rollup_path = f"{out_dir}/station_year_rollup"
+    written.append(("station_year_rollup", rollup_path,
+                    _write(rollup.station_year_rollup(stored, min_quality), rollup_path,
+                           "station_year_rollup")))
+    per_station = spark.read.parquet(rollup_path)
+    for name, report in reports(stored, per_station, min_quality).items():
         path = f"{out_dir}/{name}"
         written.append((name, path, _write(report, path, name)))
     return spark.createDataFrame(written, MANIFEST_SCHEMA)

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from thermograph.operators import aggregates as agg
 from thermograph.operators import extremes as ext
-from thermograph.operators import lookup, ordering, quantiles
+from thermograph.operators import lookup, ordering, quantiles, rollup
 from thermograph.operators.joins import join_small, materialize
 from thermograph.plans.full_run import run_full_report
 from thermograph.schema import DOCUMENTS_TABLE, LINES_TABLE, READINGS_TABLE, YEAR
@@ -387,3 +387,8 @@ def reupload_adjusted_yearly_mean(spark: SparkSession, data_dir: str) -> DataFra
 def collection_current_yearly_extremes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Yearly coldest and hottest station over each source file's latest load."""
     return ext.yearly_extremes(collection.current_content(_documents(spark, data_dir)))
+
+
+def station_year_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per (year, station): reading counts, trusted counts and sum, extremes."""
+    return rollup.station_year_rollup(_readings(spark, data_dir))

@@ -116,17 +116,18 @@ def quarantined_lines(lines: DataFrame) -> DataFrame:
 
 
 def text_id_readings(lines: DataFrame) -> DataFrame:
-    """Year, text station id and temperature of lines with a known year and temperature.
+    """Readings with a known year and temperature, station id kept as text.
 
     The station id is kept exactly as written once trimmed and unquoted, so
-    '007' and '7' stay different stations.
+    '007' and '7' stay different stations; empty text is null.
     """
     fields = (lines.where(~is_blank(F.col("line")))
               .withColumn("__fields", line_fields(F.col("line"))))
     return (fields.select(
         text_id(F.get(F.col("__fields"), 0)).alias(STATION_ID),
         parse_integer(_field(1), "int").alias(YEAR),
-        parse_decimal(_field(2)).alias(TEMPERATURE))
+        parse_decimal(_field(2)).alias(TEMPERATURE),
+        parse_decimal(_field(3)).alias(QUALITY))
         .where(F.col(YEAR).isNotNull() & F.col(TEMPERATURE).isNotNull()))
 
 
