@@ -4,27 +4,62 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from thermograph.operators.aggregates import counted, quality_gate
+from thermograph.operators.joins import join_small, materialize
 from thermograph.schema import TEMPERATURE, TRUSTED_QUALITY, YEAR
 
 _INF = float("inf")
 
 
 def yearly_median(readings: DataFrame, min_quality: float = TRUSTED_QUALITY) -> DataFrame:
-    """Exact median trusted temperature per year.
+    """Exact median trusted temperature per year, computed without any big group.
 
-    Spark's exact percentile keeps a count per distinct value and merges
-    those maps across tasks, so its memory follows the number of distinct
-    temperatures in a year (a few thousand at one decimal), not the number
-    of readings.  An even count gives the mean of the two middle values; NaN
-    sorts last and propagates.
+    1. Trusted readings are counted per distinct (year, temperature); the
+       partial aggregate collapses repeats before the shuffle.
+    2. The distinct values are range-partitioned by (year, temperature) and
+       stored, so every task holds a sorted slice and recomputation cannot
+       move a value to another slice.
+    3. Each slice's per-year total, prefix-summed over the slices of that
+       year, gives the slice's offset; a running sum inside the slice then
+       gives every value's first and last position in its year.
+    4. The one or two middle positions are looked up per year.
+
+    No task ever holds more than one slice, however many readings or
+    distinct temperatures a year has.  NaN sorts last; an even count gives
+    the mean of the two middle values (NaN if either is NaN).
     """
-    return (counted(quality_gate(readings, min_quality))
-            .groupBy(YEAR)
-            .agg(F.median(TEMPERATURE).alias("median")))
+    temp = F.col(TEMPERATURE)
+    values = (counted(quality_gate(readings, min_quality))
+              .groupBy(YEAR, TEMPERATURE).agg(F.count(F.lit(1)).alias("__n")))
+    sliced = materialize(values.repartitionByRange(YEAR, TEMPERATURE)
+                         .withColumn("__slice", F.spark_partition_id()))
+    slice_totals = sliced.groupBy(YEAR, "__slice").agg(F.sum("__n").alias("__slice_n"))
+    earlier = Window.partitionBy(YEAR).orderBy("__slice").rowsBetween(
+        Window.unboundedPreceding, -1)
+    offsets = slice_totals.select(
+        YEAR, "__slice",
+        F.coalesce(F.sum("__slice_n").over(earlier), F.lit(0)).alias("__offset"),
+        F.sum("__slice_n").over(Window.partitionBy(YEAR)).alias("__total"))
+    within = Window.partitionBy(YEAR, "__slice").orderBy(TEMPERATURE).rowsBetween(
+        Window.unboundedPreceding, 0)
+    positioned = (join_small(sliced, offsets, [YEAR, "__slice"])
+                  .withColumn("__last", F.col("__offset") + F.sum("__n").over(within))
+                  .withColumn("__first", F.col("__last") - F.col("__n") + 1))
+    low = F.floor((F.col("__total") + 1) / 2)
+    high = F.floor(F.col("__total") / 2) + 1
+
+    def holds(position):
+        return (F.col("__first") <= position) & (position <= F.col("__last"))
+
+    middle = (positioned.where(holds(low) | holds(high))
+              .groupBy(YEAR)
+              .agg(F.max(F.when(holds(low), temp)).alias("__a"),
+                   F.max(F.when(holds(high), temp)).alias("__b")))
+    a, b = F.col("__a"), F.col("__b")
+    return middle.select(YEAR, F.when(a == b, a).otherwise(a / 2 + b / 2).alias("median"))
 
 
 def approx_yearly_quantiles(readings: DataFrame, fractions: Sequence[float] = (0.5, 0.95),
