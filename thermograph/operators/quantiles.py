@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from thermograph.operators.aggregates import counted, quality_gate
-from thermograph.operators.joins import join_small, materialize
+from thermograph.operators.joins import materialize
 from thermograph.schema import TEMPERATURE, TRUSTED_QUALITY, YEAR
 
 _INF = float("inf")
@@ -24,7 +24,9 @@ def yearly_median(readings: DataFrame, min_quality: float = TRUSTED_QUALITY) ->
        move a value to another slice.
     3. Each slice's per-year total, prefix-summed over the slices of that
        year, gives the slice's offset; a running sum inside the slice then
-       gives every value's first and last position in its year.
+       gives every value's first and last position in its year.  Slices
+       cover contiguous ranges, so the offset table has at most one row per
+       slice and year boundary, and is joined back as a broadcast.
     4. The one or two middle positions are looked up per year.
 
     No task ever holds more than one slice, however many readings or
@@ -45,7 +47,7 @@ def yearly_median(readings: DataFrame, min_quality: float = TRUSTED_QUALITY) ->
         F.sum("__slice_n").over(Window.partitionBy(YEAR)).alias("__total"))
     within = Window.partitionBy(YEAR, "__slice").orderBy(TEMPERATURE).rowsBetween(
         Window.unboundedPreceding, 0)
-    positioned = (join_small(sliced, offsets, [YEAR, "__slice"])
+    positioned = (sliced.join(offsets, [YEAR, "__slice"])
                   .withColumn("__last", F.col("__offset") + F.sum("__n").over(within))
                   .withColumn("__first", F.col("__last") - F.col("__n") + 1))
     low = F.floor((F.col("__total") + 1) / 2)
