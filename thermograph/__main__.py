@@ -3,6 +3,13 @@
     python -m thermograph list
     python -m thermograph report yearly_mean --data DIR [--out DIR] [--show N]
     python -m thermograph full-run --data DIR --out DIR
+    python -m thermograph stream JOB --source DIR --out DIR [--once] [--interval "1 minute"]
+
+``stream`` runs a streaming job over upload files landing in ``--source``
+(JOB is ingest, yearly-mean, yearly-extremes, station-peaks or
+daily-arrivals), keeping its output and checkpoint under ``--out``; it
+resumes from the checkpoint after a restart.  With ``--once`` it processes
+what has arrived and stops.
 
 ``--data`` is a folder with the Parquet tables station_readings,
 reading_lines and sensor_documents.  ``report`` writes the result as
@@ -17,6 +24,18 @@ import sys
 from thermograph.plans.full_run import run_full_report
 from thermograph.plans.registry import job_registry
 from thermograph.session import build_session, table_path
+from thermograph.streaming import jobs as sj
+from thermograph.streaming.sinks import UpsertLog
+from thermograph.streaming.sources import line_stream, run_continuously, run_until_drained
+
+# Streaming jobs by command name: writer factory and the keys of its output.
+STREAM_JOBS = {
+    "ingest": (None, None),
+    "yearly-mean": (sj.yearly_mean_stream, ["year"]),
+    "yearly-extremes": (sj.yearly_extremes_stream, ["year"]),
+    "station-peaks": (sj.station_peaks_stream, ["year", "station_id"]),
+    "daily-arrivals": (sj.daily_arrivals_stream, ["day", "file_name"]),
+}
 
 
 def main(argv: list[str] | None = None) -> int:
@@ -31,6 +50,14 @@ def main(argv: list[str] | None = None) -> int:
     full = sub.add_parser("full-run", help="ingest lines and write every report")
     full.add_argument("--data", required=True)
     full.add_argument("--out", required=True)
+    stream = sub.add_parser("stream", help="run a streaming job over a landing folder")
+    stream.add_argument("job", choices=sorted(STREAM_JOBS))
+    stream.add_argument("--source", required=True)
+    stream.add_argument("--out", required=True)
+    stream.add_argument("--pattern", default="*.parquet")
+    stream.add_argument("--max-files", type=int)
+    stream.add_argument("--interval", default="1 minute")
+    stream.add_argument("--once", action="store_true")
     parser.add_argument("--master")
     args = parser.parse_args(argv)
 
@@ -45,9 +72,21 @@ def main(argv: list[str] | None = None) -> int:
             result.write.parquet(args.out)
         else:
             result.show(args.show, truncate=False)
-    else:
+    elif args.command == "full-run":
         lines = spark.read.parquet(table_path(args.data, "reading_lines"))
         run_full_report(spark, lines, args.out).show(truncate=False)
+    else:
+        out = args.out.rstrip("/")
+        source = line_stream(spark, args.source, args.pattern, args.max_files, recursive=True)
+        if args.job == "ingest":
+            writer = sj.ingest_stream(source, f"{out}/readings", f"{out}/checkpoint")
+        else:
+            make, keys = STREAM_JOBS[args.job]
+            writer = make(source, UpsertLog(f"{out}/log", keys), f"{out}/checkpoint")
+        if args.once:
+            run_until_drained(writer)
+        else:
+            run_continuously(writer, args.interval).awaitTermination()
     return 0
 
 

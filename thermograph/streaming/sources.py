@@ -14,15 +14,18 @@ MICROS_PER_DAY = 86_400_000_000
 
 
 def line_stream(spark: SparkSession, source_dir: str, file_pattern: str = "*.parquet",
-                max_files_per_trigger: int | None = None) -> DataFrame:
+                max_files_per_trigger: int | None = None,
+                recursive: bool = False) -> DataFrame:
     """Uploaded lines as a stream: Parquet files appearing in ``source_dir``.
 
     Files are picked up in arrival order; ``max_files_per_trigger`` bounds
-    the size of each micro-batch.  The schema is fixed, so nothing is
-    inferred from the first file.
+    the size of each micro-batch, and ``recursive`` also picks up files in
+    subfolders.  The schema is fixed, so nothing is inferred from the first
+    file.
     """
     reader = (spark.readStream.schema(LINES_SCHEMA)
-              .option("pathGlobFilter", file_pattern))
+              .option("pathGlobFilter", file_pattern)
+              .option("recursiveFileLookup", str(bool(recursive)).lower()))
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", int(max_files_per_trigger))
     return reader.parquet(source_dir)
@@ -50,6 +53,11 @@ def flagged_lines(lines: DataFrame) -> DataFrame:
     return parsed.withColumn("usable", usable)
 
 
+def run_continuously(writer: DataStreamWriter, interval: str = "1 minute") -> StreamingQuery:
+    """Start a query that checks for new uploads every ``interval``."""
+    return writer.trigger(processingTime=interval).start()
+
+
 def run_until_drained(writer: DataStreamWriter) -> StreamingQuery:
     """Start a query that processes everything available, then stops."""
     query = writer.trigger(availableNow=True).start()
