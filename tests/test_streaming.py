@@ -77,3 +77,24 @@ def test_aggregates_resume_and_update_late_years(spark, sf001, scratch):
     daily = sj.daily_totals(logs["daily"].current(spark, sj.DAILY_FILES_SCHEMA))
     assert daily.agg(F.sum("lines")).first()[0] == lines.count()
     assert daily.agg(F.sum("files")).first()[0] == lines.select("file_name").distinct().count()
+
+
+def test_closed_days_are_written_once_and_final(spark, sf001, scratch):
+    staging, landing = f"{scratch}/staging", f"{scratch}/landing"
+    os.makedirs(landing)
+    lines, parts = _land_in_parts(spark, sf001, staging, 3)
+    table, checkpoint = f"{scratch}/days", f"{scratch}/checkpoint"
+    for i, part in enumerate(parts):
+        _copy_into(spark, part, landing, f"upload-{i}")
+        stream = spark.readStream.schema(lines.schema).option("recursiveFileLookup", "true") \
+            .parquet(landing)
+        run_until_drained(sj.closed_days_stream(stream, table, checkpoint))
+    closed = spark.read.parquet(table)
+    assert closed.count() == closed.select("day").distinct().count()
+    log = UpsertLog(f"{scratch}/log", ["day", "file_name"])
+    stream = spark.readStream.schema(lines.schema).option("recursiveFileLookup", "true") \
+        .parquet(landing)
+    run_until_drained(sj.daily_arrivals_stream(stream, log, f"{scratch}/ck-log"))
+    final = sj.daily_totals(log.current(spark, sj.DAILY_FILES_SCHEMA))
+    assert 0 < closed.count() < final.count()
+    assert bag(closed) == bag(final.join(closed.select("day"), "day"))

@@ -6,8 +6,8 @@
     python -m thermograph stream JOB --source DIR --out DIR [--once] [--interval "1 minute"]
 
 ``stream`` runs a streaming job over upload files landing in ``--source``
-(JOB is ingest, yearly-mean, yearly-extremes, station-peaks or
-daily-arrivals), keeping its output and checkpoint under ``--out``; it
+(JOB is ingest, yearly-mean, yearly-extremes, station-peaks,
+daily-arrivals or closed-days), keeping its output and checkpoint under ``--out``; it
 resumes from the checkpoint after a restart.  With ``--once`` it processes
 what has arrived and stops.
 
@@ -31,6 +31,7 @@ from thermograph.streaming.sources import line_stream, run_continuously, run_unt
 # Streaming jobs by command name: writer factory and the keys of its output.
 STREAM_JOBS = {
     "ingest": (None, None),
+    "closed-days": (None, None),
     "yearly-mean": (sj.yearly_mean_stream, ["year"]),
     "yearly-extremes": (sj.yearly_extremes_stream, ["year"]),
     "station-peaks": (sj.station_peaks_stream, ["year", "station_id"]),
@@ -80,6 +81,8 @@ def main(argv: list[str] | None = None) -> int:
         source = line_stream(spark, args.source, args.pattern, args.max_files, recursive=True)
         if args.job == "ingest":
             writer = sj.ingest_stream(source, f"{out}/readings", f"{out}/checkpoint")
+        elif args.job == "closed-days":
+            writer = sj.closed_days_stream(source, f"{out}/days", f"{out}/checkpoint")
         else:
             make, keys = STREAM_JOBS[args.job]
             writer = make(source, UpsertLog(f"{out}/log", keys), f"{out}/checkpoint")

@@ -126,6 +126,32 @@ def daily_arrivals_stream(lines: DataFrame, log: UpsertLog, checkpoint_path: str
             .foreachBatch(log.write_batch))
 
 
+def closed_days_stream(lines: DataFrame, table_path: str, checkpoint_path: str,
+                       lateness: str = "1 day"):
+    """Writer appending each UTC arrival day's counts once the day is complete.
+
+    Two chained event-time aggregations: lines per (day, file), then files
+    and lines per day.  In append mode a day is written exactly once, when
+    the watermark (latest arrival minus ``lateness``) has passed its end, and
+    its state is then dropped; the file sink's commit log keeps the output
+    exactly once across restarts.  The newest day stays open until later
+    uploads arrive; ``daily_arrivals_stream`` keeps open days current too.
+    """
+    flagged = flagged_lines(lines).withWatermark("received_at", lateness)
+    per_file = flagged.groupBy(F.window("received_at", "1 day").alias("__day"), "file_name").agg(
+        F.count(F.lit(1)).alias("lines"),
+        F.count(F.when(F.col("blank"), 1)).alias("blank_lines"),
+        F.count(F.when(F.col("usable"), 1)).alias("readings"))
+    per_day = per_file.groupBy(F.window(F.window_time("__day"), "1 day").alias("__d")).agg(
+        F.count(F.lit(1)).alias("files"), F.sum("lines").alias("lines"),
+        F.sum("blank_lines").alias("blank_lines"), F.sum("readings").alias("readings"))
+    shaped = per_day.select(utc_day(F.col("__d.start")).alias("day"), "files", "lines",
+                            "blank_lines", "readings")
+    return (shaped.writeStream.format("parquet").outputMode("append")
+            .option("checkpointLocation", checkpoint_path)
+            .option("path", table_path))
+
+
 def daily_totals(per_file: DataFrame) -> DataFrame:
     """Per day: distinct files, lines, blank lines and usable readings."""
     return per_file.groupBy("day").agg(
