@@ -221,12 +221,21 @@ def trusted_variant_check(readings: DataFrame,
     maximum, ``at_max_stations`` the stations among them, ``peak_stations``
     the stations whose trusted peak is the year's highest, and ``same`` says
     whether the two station sets are equal (a null station is one station).
+
+    Both readings start from one reduction of the trusted readings to
+    (year, station, quality) maxima, so the readings are scanned once; from
+    there one side compares rows with the yearly maximum and the other
+    compares per-station peaks with the highest peak.
     """
     trusted = counted(quality_gate(readings, min_quality))
-    rows = members_at_extreme(trusted, members=(STATION_ID, QUALITY))
+    per_row = trusted.groupBy(YEAR, STATION_ID, QUALITY).agg(F.max(TEMPERATURE).alias("__v"))
+    rows = members_at_extreme(per_row, value="__v", members=(STATION_ID, QUALITY))
     at_max = rows.select(YEAR, STATION_ID).distinct()
-    peaks = top_station_peaks(readings, min_quality).select(YEAR, STATION_ID)
-    a, p = at_max.alias("a"), peaks.alias("p")
+    peaks = per_row.groupBy(YEAR, STATION_ID).agg(F.max("__v").alias("__peak"))
+    best = peaks.groupBy(YEAR).agg(F.max("__peak").alias("__best"))
+    top = (peaks.join(best, YEAR).where(F.col("__peak") == F.col("__best"))
+           .select(YEAR, STATION_ID))
+    a, p = at_max.alias("a"), top.alias("p")
     compared = a.join(
         p, (F.col("a.year") == F.col("p.year"))
         & F.col(f"a.{STATION_ID}").eqNullSafe(F.col(f"p.{STATION_ID}")), "full_outer")

@@ -16,9 +16,9 @@ from pyspark.sql import functions as F
 
 from thermograph.session import checkpoint_dir
 
-# Largest number of rows broadcast to every task; a yearly table has about a
-# hundred rows and a per-file table one row per uploaded file.
-DEFAULT_BROADCAST_ROWS = 2_000_000
+# Largest number of rows broadcast to every task: about 100 MB for a per-file
+# table of long file names; a yearly table has about a hundred rows.
+DEFAULT_BROADCAST_ROWS = 1_000_000
 
 
 def materialize(df: DataFrame) -> DataFrame:
