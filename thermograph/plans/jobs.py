@@ -392,3 +392,8 @@ def collection_current_yearly_extremes(spark: SparkSession, data_dir: str) -> Da
 def station_year_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per (year, station): reading counts, trusted counts and sum, extremes."""
     return rollup.station_year_rollup(_readings(spark, data_dir))
+
+
+def late_upload_years(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Upload files that revise years earlier uploads had already reported."""
+    return src_lines.late_upload_years(_lines(spark, data_dir))

@@ -181,3 +181,26 @@ def reuploaded_files(lines: DataFrame, verify: bool = True) -> DataFrame:
     return (candidates.join(matched, candidates["file_name"] == matched["__copy"])
             .where(F.col("__same") == F.col("lines"))
             .select("file_name", "original_file", "received_at", "lines"))
+
+
+def late_upload_years(lines: DataFrame) -> DataFrame:
+    """Per upload file, the years it covers that earlier uploads already reported.
+
+    A year is reported once some file with a reading for it (year and
+    temperature parsed) has arrived; a file received later with readings for that year revises an
+    already published figure.  One row per file revising at least one year:
+    its arrival time, how many years it revises, the first and last of them.
+    Works on (file, year) pairs and a one-row-per-year table of first
+    arrivals, never on a whole file.
+    """
+    covered = (parse_lines(lines)
+               .where(F.col(YEAR).isNotNull() & F.col(TEMPERATURE).isNotNull())
+               .groupBy("file_name", YEAR).agg(F.min("received_at").alias("received_at")))
+    first_seen = covered.groupBy(YEAR).agg(F.min("received_at").alias("__first"))
+    return (covered.join(first_seen, YEAR)
+            .where(F.col("received_at") > F.col("__first"))
+            .groupBy("file_name")
+            .agg(F.min("received_at").alias("received_at"),
+                 F.count(F.lit(1)).alias("years"),
+                 F.min(YEAR).alias("first_year"),
+                 F.max(YEAR).alias("last_year")))
