@@ -54,8 +54,13 @@ def is_blank(line: Column | str) -> Column:
 
 
 def line_fields(line: Column | str) -> Column:
-    """Array of the tab-separated fields of a line (CR removed)."""
-    return F.split(drop_trailing_cr(line), "\t", -1)
+    """Array of the tab-separated fields of a line (CR removed).
+
+    At most five elements: the four reading fields and, when present, the
+    unsplit rest, which is ignored; a long remark with many tabs costs one
+    split, not one per tab.
+    """
+    return F.split(drop_trailing_cr(line), "\t", 5)
 
 
 def clean_field(field: Column) -> Column:
