@@ -64,7 +64,9 @@ def main(argv: list[str] | None = None) -> int:
 
     registry = job_registry()
     if args.command == "list":
-        print("\n".join(sorted(registry)))
+        for name in sorted(registry):
+            summary = (registry[name].__doc__ or "").strip().splitlines()[0]
+            print(f"{name:40s} {summary}")
         return 0
     spark = build_session(args.master)
     if args.command == "report":
