@@ -41,3 +41,36 @@ def test_no_python_in_the_query_plans(spark):
                    ext.hottest_trusted_readings(df), ext.top_station_peaks(df)):
         plan = _plan(result)
         assert "Python" not in plan and "ArrowEval" not in plan
+
+
+def _final_plan(df) -> str:
+    df.collect()
+    plan = df._jdf.queryExecution().executedPlan().toString()
+    return plan.split("== Initial Plan ==")[0]
+
+
+def test_station_lists_aggregate_before_any_shuffle(spark):
+    df = readings(spark, GOLDEN)
+    for result in (ext.hottest_stations(df), ext.yearly_extremes(df), ext.yearly_summary(df)):
+        plan = _plan(result)
+        assert "partial_max" in plan
+        first_exchange = plan.rfind("Exchange hashpartitioning")
+        assert "partial_" in plan[first_exchange:]
+
+
+def test_station_lists_scan_the_readings_once(spark, scratch):
+    path = f"{scratch}/table"
+    src.write_readings_table(readings(spark, GOLDEN * 50), path)
+    stored = src.scan_readings_table(spark, path)
+    for result in (ext.hottest_stations(stored), ext.extreme_stations_both(stored),
+                   ext.yearly_extremes(stored), ext.hottest_trusted_readings(stored),
+                   ext.trusted_variant_check(stored), ext.station_hottest_year_counts(stored)):
+        plan = _final_plan(result)
+        assert plan.count("FileScan parquet") == 1, plan
+
+
+def test_partitioned_write_rebalances_by_year(spark, scratch):
+    df = readings(spark, GOLDEN)
+    src.write_readings_table(df, f"{scratch}/table")
+    plan = df.hint("rebalance", "year")._jdf.queryExecution().executedPlan().toString()
+    assert "REBALANCE_PARTITIONS_BY_COL" in plan

@@ -25,7 +25,7 @@ from pyspark.sql import functions as F
 from thermograph.functions.quality import is_trusted
 from thermograph.operators.aggregates import counted, quality_gate
 from thermograph.operators import rollup
-from thermograph.operators.joins import join_small
+from thermograph.operators.joins import join_small, materialize
 from thermograph.schema import QUALITY, STATION_ID, TEMPERATURE, TRUSTED_QUALITY, YEAR
 
 
@@ -68,15 +68,25 @@ def coldest_stations(readings: DataFrame) -> DataFrame:
 def extreme_stations_both(readings: DataFrame) -> DataFrame:
     """Stations at the year's maximum and minimum in one list tagged by side.
 
-    Both sides come from the same (year, station) rollup, whose shuffle is
-    computed once and reused, so the readings are scanned once.
+    One (year, station) table carries both extremes, so the yearly side and
+    the station side read the same rollup columns: Spark computes the
+    rollup's shuffle once and reuses it, and the readings are scanned once.
     """
-    per_station = rollup.station_year_rollup(readings)
-    hottest = rollup.stations_at_extreme(per_station, "max_temp")
-    coldest = rollup.stations_at_extreme(per_station, "min_temp", largest=False)
-    return (hottest.select(F.lit("max").alias("side"), YEAR, STATION_ID, TEMPERATURE)
-            .unionByName(coldest.select(F.lit("min").alias("side"), YEAR, STATION_ID,
-                                        TEMPERATURE)))
+    per_station = (rollup.station_year_rollup(readings)
+                   .where(F.col(YEAR).isNotNull() & (F.col("temps") > 0))
+                   .select(YEAR, STATION_ID, "max_temp", "min_temp"))
+    yearly = per_station.groupBy(YEAR).agg(F.max("max_temp").alias("__max"),
+                                           F.min("min_temp").alias("__min"))
+    sides = F.array(
+        F.when(F.col("max_temp") == F.col("__max"),
+               F.struct(F.lit("max").alias("side"), F.col("__max").alias(TEMPERATURE))),
+        F.when(F.col("min_temp") == F.col("__min"),
+               F.struct(F.lit("min").alias("side"), F.col("__min").alias(TEMPERATURE))))
+    return (per_station.join(yearly, YEAR)
+            .select(YEAR, STATION_ID, F.explode(sides).alias("__s"))
+            .where(F.col("__s").isNotNull())
+            .select(F.col("__s.side").alias("side"), YEAR, STATION_ID,
+                    F.col(f"__s.{TEMPERATURE}").alias(TEMPERATURE)))
 
 
 def hottest_trusted_readings(readings: DataFrame,
@@ -135,10 +145,13 @@ def yearly_summary(readings: DataFrame, min_quality: float = TRUSTED_QUALITY) ->
     Rows without a year or temperature are left out.  Everything comes from
     one reduction of the readings to (year, station) partial sums and
     extremes; the trusted mean is the sum of the partial sums over the sum
-    of the partial counts, which keeps IEEE behaviour.
+    of the partial counts, which keeps IEEE behaviour.  The rollup is stored
+    once in the checkpoint folder because its yearly totals and its
+    per-station extremes are read by different branches; the readings are
+    scanned once.
     """
     return rollup.yearly_summary_from_rollup(
-        rollup.station_year_rollup(counted(readings), min_quality))
+        materialize(rollup.station_year_rollup(counted(readings), min_quality)))
 
 
 def readings_at_yearly_max(readings: DataFrame) -> DataFrame:

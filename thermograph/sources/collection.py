@@ -11,7 +11,7 @@ from __future__ import annotations
 
 import time
 
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession, Window
 from pyspark.sql import functions as F
 
 from thermograph.operators.joins import join_small, materialize
@@ -52,17 +52,20 @@ def write_current_content(documents: DataFrame, path: str) -> int:
 
 
 def load_run_summary(documents: DataFrame) -> DataFrame:
-    """Per load: source file, documents inserted, first and last insert time, latest flag."""
+    """Per load: source file, documents inserted, first and last insert time, latest flag.
+
+    Documents are reduced to one row per load first; the latest flag then
+    compares each load with the newest load of its file through a window
+    over that per-load table, whose groups are a file's few loader runs.
+    """
     loads = documents.groupBy("load_run").agg(
         F.min("source_file").alias("source_file"),
         F.count(F.lit(1)).alias("documents"),
         F.min("loaded_at").alias("first_loaded_at"),
         F.max("loaded_at").alias("last_loaded_at"))
-    newest = loads.groupBy(F.col("source_file").alias("__file")).agg(
-        F.max("load_run").alias("__newest"))
-    return (loads.join(newest, F.col("source_file") == F.col("__file"))
-            .select("load_run", "source_file", "documents", "first_loaded_at",
-                    "last_loaded_at", (F.col("load_run") == F.col("__newest")).alias("is_latest")))
+    newest = F.max("load_run").over(Window.partitionBy("source_file"))
+    return loads.select("load_run", "source_file", "documents", "first_loaded_at",
+                        "last_loaded_at", (F.col("load_run") == newest).alias("is_latest"))
 
 
 def new_documents(lines: DataFrame, existing: DataFrame, loaded_at_epoch: int | None = None) -> DataFrame:
