@@ -84,11 +84,18 @@ def parse_decimal(text: Column) -> Column:
     """ASCII decimal, NaN or Infinity as a double; null otherwise.
 
     A decimal too large for a double is out of range and null rather than
-    infinite; only the words NaN and Infinity give those values.
+    infinite; only the words NaN and Infinity (any case, optional sign)
+    give those values.  The words are mapped directly, because Spark's cast
+    accepts some spellings (``NaN``, ``-Infinity``) and not others
+    (``-nan``).
     """
     parsed = text.try_cast("double")
-    finite = (F.abs(parsed) != F.lit(_INF)) & text.rlike(DECIMAL_PATTERN)
-    return F.when(parsed.isNotNull() & (finite | text.rlike(SPECIAL_PATTERN)), parsed)
+    finite = parsed.isNotNull() & (F.abs(parsed) != F.lit(_INF)) & text.rlike(DECIMAL_PATTERN)
+    lowered = F.lower(text)
+    special = (F.when(lowered.contains("nan"), F.lit(float("nan")))
+               .when(lowered.startswith("-"), F.lit(-_INF))
+               .otherwise(F.lit(_INF)))
+    return F.when(finite, parsed).when(text.rlike(SPECIAL_PATTERN), special)
 
 
 def text_id(field: Column) -> Column:
