@@ -135,3 +135,18 @@ def test_results_do_not_depend_on_partitioning(spark, rows):
     assert bag(ext.yearly_extremes(spread)) == bag(ext.yearly_extremes(df))
     assert bag(ext.hottest_stations(doubled)) == bag(ext.hottest_stations(df))
     assert bag(ext.annotate_hottest(spread)) == bag(ext.annotate_hottest(df))
+
+
+@settings(max_examples=10, deadline=None, suppress_health_check=list(HealthCheck))
+@given(table)
+def test_reports_agree_with_each_other(spark, rows):
+    df = readings(spark, rows)
+    stations = bag(ext.hottest_trusted_stations(df))
+    assert stations == bag(ext.top_station_peaks(df))
+    per_quality = ext.hottest_trusted_readings(df).select("year", "station_id", "temperature")
+    assert stations == bag(per_quality.distinct())
+    hottest = bag(ext.hottest_stations(df))
+    coldest = bag(ext.coldest_stations(df))
+    for year, max_id, max_temp, min_id, min_temp in bag(ext.yearly_extremes(df)):
+        assert (year, max_id, max_temp) in hottest
+        assert (year, min_id, min_temp) in coldest
