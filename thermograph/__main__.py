@@ -23,7 +23,7 @@ import sys
 
 from thermograph.plans.full_run import run_full_report
 from thermograph.plans.registry import job_registry
-from thermograph.session import build_session, table_path
+from thermograph.session import build_session, recommended_settings, table_path
 from thermograph.streaming import jobs as sj
 from thermograph.streaming.sinks import UpsertLog
 from thermograph.streaming.sources import line_stream, run_continuously, run_until_drained
@@ -60,6 +60,8 @@ def main(argv: list[str] | None = None) -> int:
     stream.add_argument("--interval", default="1 minute")
     stream.add_argument("--once", action="store_true")
     parser.add_argument("--master")
+    parser.add_argument("--input-gb", type=float,
+                        help="size of the input; sizes shuffle partitions and splits for it")
     args = parser.parse_args(argv)
 
     registry = job_registry()
@@ -68,7 +70,8 @@ def main(argv: list[str] | None = None) -> int:
             summary = (registry[name].__doc__ or "").strip().splitlines()[0]
             print(f"{name:40s} {summary}")
         return 0
-    spark = build_session(args.master)
+    extra = recommended_settings(int(args.input_gb * 1024 ** 3)) if args.input_gb else None
+    spark = build_session(args.master, extra_conf=extra)
     if args.command == "report":
         result = registry[args.name](spark, args.data)
         if args.out:

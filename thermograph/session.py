@@ -47,6 +47,34 @@ def build_session(master: str | None = None, app_name: str = "thermograph",
     return builder.getOrCreate()
 
 
+# Target bytes per shuffle partition and per input split: large enough to
+# amortize task overhead, small enough to sort and aggregate without heavy
+# spilling in a few GB of executor memory.
+PARTITION_BYTES = 256 * 1024 * 1024
+
+
+def recommended_settings(input_bytes: int, min_partitions: int = 200,
+                         max_partitions: int = 200_000) -> dict[str, str]:
+    """Session settings sized for an input of ``input_bytes``.
+
+    Shuffle partitions follow the input volume (one per 256 MB, within
+    bounds), which covers the reports that shuffle whole rows (distinct,
+    sort, parsing with a rebalance); aggregations shuffle far less after
+    their partial aggregate and are merged down by adaptive execution.
+    Input splits and the adaptive target size use the same 256 MB, and a
+    partition five times the median and above 1 GB counts as skewed.
+    """
+    partitions = max(min_partitions, min(max_partitions, -(-int(input_bytes) // PARTITION_BYTES)))
+    return {
+        "spark.sql.shuffle.partitions": str(partitions),
+        "spark.sql.files.maxPartitionBytes": str(PARTITION_BYTES),
+        "spark.sql.adaptive.advisoryPartitionSizeInBytes": str(PARTITION_BYTES),
+        "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "5",
+        "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": str(4 * PARTITION_BYTES),
+        "spark.sql.adaptive.autoBroadcastJoinThreshold": str(64 * 1024 * 1024),
+    }
+
+
 def _is_local(spark: SparkSession) -> bool:
     return spark.sparkContext.master.startswith("local")
 
