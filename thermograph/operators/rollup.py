@@ -49,6 +49,28 @@ def station_year_rollup(readings: DataFrame, min_quality: float = TRUSTED_QUALIT
         F.max(F.when(trusted, temp)).alias("trusted_max"))
 
 
+def merge_rollups(*rollups: DataFrame, station: str = STATION_ID) -> DataFrame:
+    """The rollup of the union of the readings behind several rollups.
+
+    Counts and sums add, extremes take the extreme, so new uploads update a
+    stored rollup by merging the rollup of the new readings into it, without
+    reading the old readings again.  The merge is an aggregate over
+    (year, station) rows, so its shuffle is as small as the rollups.
+    """
+    union = rollups[0]
+    for more in rollups[1:]:
+        union = union.unionByName(more)
+    return union.groupBy(YEAR, station).agg(
+        F.sum("rows").alias("rows"),
+        F.sum("temps").alias("temps"),
+        F.sum("trusted_rows").alias("trusted_rows"),
+        F.sum("trusted_temps").alias("trusted_temps"),
+        F.sum("trusted_sum").alias("trusted_sum"),
+        F.max("max_temp").alias("max_temp"),
+        F.min("min_temp").alias("min_temp"),
+        F.max("trusted_max").alias("trusted_max"))
+
+
 def _mean(total: str, count: str) -> F.Column:
     return F.when(F.col(count) > 0, F.col(total) / F.col(count))
 
