@@ -3,6 +3,7 @@
     python -m thermograph list
     python -m thermograph report yearly_mean --data DIR [--out DIR] [--show N]
     python -m thermograph full-run --data DIR --out DIR
+    python -m thermograph update-rollup --rollup DIR --lines DIR --out DIR
     python -m thermograph stream JOB --source DIR --out DIR [--once] [--interval "1 minute"]
 
 ``stream`` runs a streaming job over upload files landing in ``--source``
@@ -21,7 +22,7 @@ from __future__ import annotations
 import argparse
 import sys
 
-from thermograph.plans.full_run import run_full_report
+from thermograph.plans.full_run import run_full_report, update_rollup
 from thermograph.plans.registry import job_registry
 from thermograph.session import build_session, recommended_settings, table_path
 from thermograph.streaming import jobs as sj
@@ -51,6 +52,10 @@ def main(argv: list[str] | None = None) -> int:
     full = sub.add_parser("full-run", help="ingest lines and write every report")
     full.add_argument("--data", required=True)
     full.add_argument("--out", required=True)
+    upd = sub.add_parser("update-rollup", help="fold new upload files into a stored rollup")
+    upd.add_argument("--rollup", required=True)
+    upd.add_argument("--lines", required=True, help="Parquet folder of new uploaded lines")
+    upd.add_argument("--out", required=True)
     stream = sub.add_parser("stream", help="run a streaming job over a landing folder")
     stream.add_argument("job", choices=sorted(STREAM_JOBS))
     stream.add_argument("--source", required=True)
@@ -78,6 +83,9 @@ def main(argv: list[str] | None = None) -> int:
             result.write.parquet(args.out)
         else:
             result.show(args.show, truncate=False)
+    elif args.command == "update-rollup":
+        written = update_rollup(spark, args.rollup, spark.read.parquet(args.lines), args.out)
+        print(f"{written} (year, station) rows written to {args.out}")
     elif args.command == "full-run":
         lines = spark.read.parquet(table_path(args.data, "reading_lines"))
         run_full_report(spark, lines, args.out).show(truncate=False)

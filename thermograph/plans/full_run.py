@@ -73,3 +73,17 @@ def run_full_report(spark: SparkSession, lines: DataFrame, out_dir: str,
         path = f"{out_dir}/{name}"
         written.append((name, path, _write(report, path, name)))
     return spark.createDataFrame(written, MANIFEST_SCHEMA)
+
+
+def update_rollup(spark: SparkSession, rollup_path: str, lines: DataFrame, out_path: str,
+                  min_quality: float = TRUSTED_QUALITY) -> int:
+    """Fold newly uploaded lines into a stored rollup, writing the new version.
+
+    The new lines are parsed and reduced to their own rollup, which is
+    merged with the stored one; the old readings are not read again.  The
+    result goes to ``out_path`` (a new folder; the stored version is only
+    read), and the number of (year, station) rows written is returned.
+    """
+    stored = spark.read.parquet(rollup_path)
+    fresh = rollup.station_year_rollup(src_lines.parsed_readings(lines), min_quality)
+    return _write(rollup.merge_rollups(stored, fresh), out_path, "updated_rollup")
