@@ -63,33 +63,47 @@ def line_fields(line: Column | str) -> Column:
     return F.split(drop_trailing_cr(line), "\t", 5)
 
 
-def clean_field(field: Column) -> Column:
-    """Trim white space, then strip one pair of enclosing double quotes."""
-    trimmed = _trim_space(field)
+def trim_space(field: Column) -> Column:
+    """The field without leading and trailing white space."""
+    return _trim_space(field)
+
+
+def unquote(trimmed: Column) -> Column:
+    """A trimmed field without one pair of enclosing double quotes."""
     quoted = (F.length(trimmed) >= 2) & trimmed.startswith('"') & trimmed.endswith('"')
     return F.when(quoted, F.substring(trimmed, F.lit(2), F.length(trimmed) - 2)).otherwise(trimmed)
 
 
-def parse_integer(text: Column, type_name: str = "bigint") -> Column:
+def clean_field(field: Column) -> Column:
+    """Trim white space, then strip one pair of enclosing double quotes."""
+    return unquote(_trim_space(field))
+
+
+def parse_integer(text: Column, type_name: str = "bigint",
+                  parsed: Column | None = None) -> Column:
     """Signed ASCII digits as an integer of ``type_name``; null otherwise or on overflow.
 
     Spark's cast runs first and the pattern only confirms what it accepted,
-    so junk text costs one failed cast and no pattern match.
+    so junk text costs one failed cast and no pattern match.  ``parsed`` is
+    the cast of ``text`` when it is already computed as a column.
     """
-    parsed = text.try_cast(type_name)
+    if parsed is None:
+        parsed = text.try_cast(type_name)
     return F.when(parsed.isNotNull() & text.rlike(INTEGER_PATTERN), parsed)
 
 
-def parse_decimal(text: Column) -> Column:
+def parse_decimal(text: Column, parsed: Column | None = None) -> Column:
     """ASCII decimal, NaN or Infinity as a double; null otherwise.
 
     A decimal too large for a double is out of range and null rather than
     infinite; only the words NaN and Infinity (any case, optional sign)
     give those values.  The words are mapped directly, because Spark's cast
     accepts some spellings (``NaN``, ``-Infinity``) and not others
-    (``-nan``).
+    (``-nan``).  ``parsed`` is the cast of ``text`` to double when it is
+    already computed as a column.
     """
-    parsed = text.try_cast("double")
+    if parsed is None:
+        parsed = text.try_cast("double")
     finite = parsed.isNotNull() & (F.abs(parsed) != F.lit(_INF)) & text.rlike(DECIMAL_PATTERN)
     lowered = F.lower(text)
     special = (F.when(lowered.contains("nan"), F.lit(float("nan")))

@@ -17,12 +17,12 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from thermograph.functions.parsing import (
-    clean_field,
     is_blank,
     line_fields,
     parse_decimal,
     parse_integer,
-    text_id,
+    trim_space,
+    unquote,
 )
 from thermograph.operators.joins import DEFAULT_BROADCAST_ROWS, join_small, materialize
 from thermograph.schema import QUALITY, STATION_ID, TEMPERATURE, YEAR
@@ -35,18 +35,52 @@ REJECT_REASONS = ("missing_field", "bad_station_id", "bad_year", "bad_temperatur
                   "bad_quality")
 
 
-def _field(i: int):
-    return clean_field(F.get(F.col("__fields"), i))
+# Type each of the four fields is cast to before its pattern check.
+FIELD_TYPES = ("bigint", "int", "double", "double")
 
 
-def reading_columns() -> list[F.Column]:
-    """The four parsed reading columns, computed from a ``__fields`` array column."""
-    return [
-        parse_integer(_field(0), "bigint").alias(STATION_ID),
-        parse_integer(_field(1), "int").alias(YEAR),
-        parse_decimal(_field(2)).alias(TEMPERATURE),
-        parse_decimal(_field(3)).alias(QUALITY),
-    ]
+def with_field_texts(df: DataFrame) -> DataFrame:
+    """Add ``__text0`` .. ``__text3``: the cleaned fields of the ``__fields`` array.
+
+    Each field is trimmed in one projection and unquoted in the next.  The
+    unquoting refers to the trimmed text several times, so Spark keeps the
+    two projections apart instead of inlining the trim into every use, and
+    each field is trimmed once per line.
+    """
+    trimmed = df.withColumns({f"__raw{i}": trim_space(F.get(F.col("__fields"), i))
+                              for i in range(4)})
+    return trimmed.withColumns({f"__text{i}": unquote(F.col(f"__raw{i}"))
+                                for i in range(4)}).drop(*[f"__raw{i}" for i in range(4)])
+
+
+def with_reading_columns(df: DataFrame) -> DataFrame:
+    """Add the four parsed reading columns computed from a ``__fields`` array column."""
+    return parse_field_texts(with_field_texts(df))
+
+
+def parse_field_texts(texts: DataFrame) -> DataFrame:
+    """Replace the cleaned field texts of ``with_field_texts`` by the four reading columns.
+
+    The casts are computed once each in their own projection; the final one
+    checks them against the accepted text forms.  The helper columns are
+    dropped again.
+    """
+    cast = texts.withColumns({f"__num{i}": F.col(f"__text{i}").try_cast(t)
+                              for i, t in enumerate(FIELD_TYPES)})
+
+    def text(i: int) -> F.Column:
+        return F.col(f"__text{i}")
+
+    def num(i: int) -> F.Column:
+        return F.col(f"__num{i}")
+
+    parsed = cast.withColumns({
+        STATION_ID: parse_integer(text(0), FIELD_TYPES[0], num(0)),
+        YEAR: parse_integer(text(1), FIELD_TYPES[1], num(1)),
+        TEMPERATURE: parse_decimal(text(2), num(2)),
+        QUALITY: parse_decimal(text(3), num(3)),
+    })
+    return parsed.drop(*[f"__text{i}" for i in range(4)], *[f"__num{i}" for i in range(4)])
 
 
 def parse_lines(lines: DataFrame) -> DataFrame:
@@ -58,8 +92,9 @@ def parse_lines(lines: DataFrame) -> DataFrame:
     """
     with_fields = (lines.where(~is_blank(F.col("line")))
                    .withColumn("__fields", line_fields(F.col("line"))))
-    return with_fields.select(*lines.columns, *reading_columns(),
-                              F.size("__fields").alias("n_fields"))
+    return with_reading_columns(with_fields).select(
+        *lines.columns, STATION_ID, YEAR, TEMPERATURE, QUALITY,
+        F.size("__fields").alias("n_fields"))
 
 
 def parsed_readings(lines: DataFrame) -> DataFrame:
@@ -123,12 +158,10 @@ def text_id_readings(lines: DataFrame) -> DataFrame:
     """
     fields = (lines.where(~is_blank(F.col("line")))
               .withColumn("__fields", line_fields(F.col("line"))))
-    return (fields.select(
-        text_id(F.get(F.col("__fields"), 0)).alias(STATION_ID),
-        parse_integer(_field(1), "int").alias(YEAR),
-        parse_decimal(_field(2)).alias(TEMPERATURE),
-        parse_decimal(_field(3)).alias(QUALITY))
-        .where(F.col(YEAR).isNotNull() & F.col(TEMPERATURE).isNotNull()))
+    parsed = parse_field_texts(with_field_texts(fields).withColumn(
+        "__station_text", F.when(F.col("__text0") != F.lit(""), F.col("__text0"))))
+    return (parsed.select(F.col("__station_text").alias(STATION_ID), YEAR, TEMPERATURE, QUALITY)
+            .where(F.col(YEAR).isNotNull() & F.col(TEMPERATURE).isNotNull()))
 
 
 def reuploaded_files(lines: DataFrame, verify: bool = True) -> DataFrame:

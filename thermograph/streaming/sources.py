@@ -8,7 +8,7 @@ from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from thermograph.functions.parsing import is_blank, line_fields
 from thermograph.schema import LINES_SCHEMA, QUALITY, STATION_ID, TEMPERATURE, YEAR
-from thermograph.sources.lines import reading_columns
+from thermograph.sources.lines import with_reading_columns
 
 MICROS_PER_DAY = 86_400_000_000
 
@@ -44,9 +44,10 @@ def flagged_lines(lines: DataFrame) -> DataFrame:
     Adds ``blank`` (empty or white space once a final CR is dropped) and
     ``usable`` (not blank and all four fields parsed) to the parsed columns.
     """
-    parsed = (lines.withColumn("__fields", line_fields(F.col("line")))
-              .select(*lines.columns, is_blank(F.col("line")).alias("blank"),
-                      *reading_columns()))
+    parsed = with_reading_columns(
+        lines.withColumn("__fields", line_fields(F.col("line")))).select(
+        *lines.columns, is_blank(F.col("line")).alias("blank"),
+        STATION_ID, YEAR, TEMPERATURE, QUALITY)
     usable = ~F.col("blank")
     for c in (STATION_ID, YEAR, TEMPERATURE, QUALITY):
         usable = usable & F.col(c).isNotNull()
