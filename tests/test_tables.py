@@ -91,3 +91,26 @@ def test_new_loads_append_above_existing(spark, scratch):
     per_load = rows(collection.documents_per_load(stored))
     assert sorted(r[2] for r in per_load) == [1, 2]
     assert stored.where(F.col("source_file") == "up2").count() == 0
+
+
+def test_file_numbers_are_dense_across_partitions(spark):
+    files = spark.createDataFrame([(f"f{i:03d}",) for i in range(50)], "file_name string")
+    numbered = rows(collection.dense_file_numbers(files.repartition(7), start=40))
+    assert sorted(r[1] for r in numbered) == list(range(41, 91))
+    assert sorted(r[0] for r in numbered) == sorted(f"f{i:03d}" for i in range(50))
+
+
+def test_document_ids_unique_when_files_span_partitions(spark):
+    docs = _documents(spark)
+    # Made-up uploads: forty files of three lines each, same line numbers.
+    lines = spark.createDataFrame(
+        [(f"up{i:02d}", n, T0, f"{i}\t2004\t{n}.5\t0.99") for i in range(40) for n in (1, 2, 3)],
+        LINES_SCHEMA)
+    previous = spark.conf.get("spark.sql.adaptive.coalescePartitions.enabled")
+    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    try:
+        got = rows(collection.new_documents(lines, docs, loaded_at_epoch=1_800_000_000))
+    finally:
+        spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", previous)
+    assert len(got) == 120 and len({r[0] for r in got}) == 120
+    assert sorted({r[2] for r in got}) == list(range(4, 44))

@@ -72,18 +72,16 @@ def new_documents(lines: DataFrame, existing: DataFrame, loaded_at_epoch: int |
     """Documents one loader run adds: one new load per accepted uploaded file.
 
     A file with a bad non-blank line adds nothing.  Each accepted file gets a
-    ``load_run`` above every existing one; documents get a fresh 24-hex id
-    made of the load time, the load run and the line number, unique within
-    the run.  The per-file numbering is stored once, so a retried task gets
-    the same numbers.
+    ``load_run`` above every existing one, numbered without gaps; documents
+    get a fresh 24-hex id made of the load time, the load run and the line
+    number, unique within the run.  The per-file numbering is stored once,
+    so a retried task gets the same numbers.
     """
     epoch = int(time.time()) if loaded_at_epoch is None else int(loaded_at_epoch)
     verdicts = materialize(file_verdicts(lines))
     base = existing.agg(F.coalesce(F.max("load_run"), F.lit(0)).alias("base")).first()["base"]
-    numbered = materialize(
-        verdicts.where(F.col("accepted")).select(
-            "file_name",
-            (F.lit(int(base)) + F.monotonically_increasing_id() + 1).alias("load_run")))
+    numbered = materialize(dense_file_numbers(
+        verdicts.where(F.col("accepted")).select("file_name"), int(base)))
     accepted = accepted_readings(lines, verdicts)
     with_runs = join_small(accepted, numbered, ["file_name"])
     return with_runs.select(
@@ -96,6 +94,35 @@ def new_documents(lines: DataFrame, existing: DataFrame, loaded_at_epoch: int |
     ).select(*DOCUMENT_COLUMNS)
 
 
+# A row position from monotonically_increasing_id: partition index above bit
+# 33, the row's index inside its partition below it.
+_POSITION_BITS = 33
+
+
+def dense_file_numbers(files: DataFrame, start: int) -> DataFrame:
+    """Number the rows of a one-row-per-file table ``start + 1``, ``start + 2``, ... without gaps.
+
+    Each row's index inside its partition plus the number of rows in all
+    earlier partitions gives a contiguous number; the offsets come from a
+    table with one row per partition, so no task holds all files.  Positions
+    are stored with the rows before they are used, so a retried task numbers
+    the same rows the same way.
+    """
+    stored = materialize(files.select(
+        "file_name", F.monotonically_increasing_id().alias("__pos")))
+    located = stored.select(
+        "file_name",
+        F.shiftrightunsigned("__pos", _POSITION_BITS).alias("__part"),
+        F.col("__pos").bitwiseAND((1 << _POSITION_BITS) - 1).alias("__index"))
+    sizes = located.groupBy("__part").agg(F.count(F.lit(1)).alias("__rows"))
+    offsets = sizes.select(
+        "__part", (F.sum("__rows").over(Window.orderBy("__part")) - F.col("__rows"))
+        .alias("__offset"))
+    return join_small(located, offsets, ["__part"]).select(
+        "file_name",
+        (F.lit(int(start)) + F.col("__offset") + F.col("__index") + 1).alias("load_run"))
+
+
 def _hex8(c):
     return F.lpad(F.lower(F.hex(c)), 8, "0")
 
