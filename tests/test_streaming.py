@@ -98,3 +98,45 @@ def test_closed_days_are_written_once_and_final(spark, sf001, scratch):
     final = sj.daily_totals(log.current(spark, sj.DAILY_FILES_SCHEMA))
     assert 0 < closed.count() < final.count()
     assert bag(closed) == bag(final.join(closed.select("day"), "day"))
+
+
+def test_compacted_log_reads_like_the_full_log(spark, scratch):
+    schema = sj.YEARLY_MEAN_SCHEMA
+    log = UpsertLog(f"{scratch}/compact", ["year"])
+    names = [f.name for f in schema.fields]
+    batches = [
+        [(2001, 1.0), (2002, 2.0), (None, 9.0)],
+        [(2001, 1.5), (2003, 3.0)],
+        [(2002, 2.5), (None, 8.0)],
+    ]
+    later = [[(2003, 3.5), (2004, 4.0)], [(2001, 1.75)]]
+
+    def newest(rows_by_batch):
+        latest = {}
+        for rows in rows_by_batch:
+            for row in rows:
+                latest[row[0]] = row
+        return sorted(latest.values(), key=lambda r: (r[0] is None, r[0] or 0))
+
+    def read():
+        rows = log.current(spark, schema).select(*names).collect()
+        return sorted((tuple(r) for r in rows), key=lambda r: (r[0] is None, r[0] or 0))
+
+    def write(batch_id, rows):
+        log.write_batch(spark.createDataFrame(rows, schema), batch_id)
+
+    assert log.compact(spark) is None
+    for i, rows in enumerate(batches):
+        write(i, rows)
+    assert read() == newest(batches)
+    # The newest batch may still be replayed, so it stays outside the snapshot.
+    assert log.compact(spark) == len(batches) - 2
+    assert read() == newest(batches)
+    # A snapshot whose marker was never written is not read.
+    spark.createDataFrame([(2001, -1.0)], schema).write.parquet(
+        f"{scratch}/compact.snapshots/upto=99-unfinished")
+    for j, rows in enumerate(later):
+        write(len(batches) + j, rows)
+    assert log.compact(spark) == len(batches) + len(later) - 2
+    assert read() == newest(batches + later)
+    assert log.compact(spark) == len(batches) + len(later) - 2

@@ -5,12 +5,15 @@
     python -m thermograph full-run --data DIR --out DIR
     python -m thermograph update-rollup --rollup DIR --lines DIR --out DIR
     python -m thermograph stream JOB --source DIR --out DIR [--once] [--interval "1 minute"]
+    python -m thermograph compact JOB --out DIR
 
 ``stream`` runs a streaming job over upload files landing in ``--source``
 (JOB is ingest, yearly-mean, yearly-extremes, station-peaks,
 daily-arrivals or closed-days), keeping its output and checkpoint under ``--out``; it
 resumes from the checkpoint after a restart.  With ``--once`` it processes
-what has arrived and stops.
+what has arrived and stops.  ``compact`` snapshots the update log of an
+aggregating stream JOB under ``--out`` so later reads skip the batches it
+covers; it can run while the stream runs.
 
 ``--data`` is a folder with the Parquet tables station_readings,
 reading_lines and sensor_documents.  ``report`` writes the result as
@@ -64,6 +67,9 @@ def main(argv: list[str] | None = None) -> int:
     stream.add_argument("--max-files", type=int)
     stream.add_argument("--interval", default="1 minute")
     stream.add_argument("--once", action="store_true")
+    compact = sub.add_parser("compact", help="snapshot the update log of a streaming aggregation")
+    compact.add_argument("job", choices=sorted(k for k, (_, keys) in STREAM_JOBS.items() if keys))
+    compact.add_argument("--out", required=True)
     parser.add_argument("--master")
     parser.add_argument("--input-gb", type=float,
                         help="size of the input; sizes shuffle partitions and splits for it")
@@ -89,6 +95,10 @@ def main(argv: list[str] | None = None) -> int:
     elif args.command == "full-run":
         lines = spark.read.parquet(table_path(args.data, "reading_lines"))
         run_full_report(spark, lines, args.out).show(truncate=False)
+    elif args.command == "compact":
+        _, keys = STREAM_JOBS[args.job]
+        upto = UpsertLog(f"{args.out.rstrip('/')}/log", keys).compact(spark)
+        print("nothing to compact" if upto is None else f"log compacted through batch {upto}")
     else:
         out = args.out.rstrip("/")
         source = line_stream(spark, args.source, args.pattern, args.max_files, recursive=True)

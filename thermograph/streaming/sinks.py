@@ -7,10 +7,19 @@ replayed after a failure starts from the same stored state and input, so
 it repeats the same keys in the same ``batch_id``; reading the log keeps,
 for every key, one row of the newest batch, so the repeat is harmless and
 the result is the current value of every group.
+
+``compact`` folds the log into a snapshot so reads stay cheap as batches
+accumulate: it stores the newest row of every key up to a committed batch in
+a fresh folder beside the log and then records that folder in a marker
+table.  Readers use the latest recorded snapshot plus the batches after it,
+so a compaction that fails before its marker is written is never read.
+Nothing is deleted; batch folders older than a recorded snapshot are no
+longer read and may be archived by the table's owner.
 """
 
 from __future__ import annotations
 
+import uuid
 from collections.abc import Sequence
 
 from pyspark.errors import AnalysisException
@@ -30,17 +39,73 @@ class UpsertLog:
         """foreachBatch callback: store one micro-batch's updated rows."""
         batch.write.mode("append").parquet(f"{self.path}/batch_id={int(batch_id)}")
 
-    def current(self, spark: SparkSession, schema: T.StructType) -> DataFrame:
-        """The newest row of every key, with the columns of ``schema``.
+    @property
+    def _snapshot_root(self) -> str:
+        return f"{self.path}.snapshots"
 
-        Each key has at most one row per batch, so the window partitions are
-        small however many keys there are.
-        """
+    @property
+    def _marker_path(self) -> str:
+        return f"{self.path}.snapshot_marks"
+
+    def _latest_snapshot(self, spark: SparkSession) -> tuple[int, str] | None:
+        """(last batch covered, folder) of the newest recorded snapshot."""
+        try:
+            marks = spark.read.parquet(self._marker_path)
+        except AnalysisException:
+            return None
+        row = marks.orderBy(F.desc("upto")).select("upto", "path").first()
+        return None if row is None else (int(row["upto"]), row["path"])
+
+    def _log_rows(self, spark: SparkSession) -> DataFrame | None:
+        """The log as it should be read: latest snapshot plus later batches."""
         try:
             log = spark.read.parquet(self.path)
         except AnalysisException:
-            return spark.createDataFrame([], schema)
+            return None
+        snapshot = self._latest_snapshot(spark)
+        if snapshot is None:
+            return log
+        upto, folder = snapshot
+        return (log.where(F.col("batch_id") > upto)
+                .unionByName(spark.read.parquet(folder)
+                             .withColumn("batch_id", F.lit(upto).cast(log.schema["batch_id"].dataType))))
+
+    def _newest(self, rows: DataFrame) -> DataFrame:
         newest = Window.partitionBy(*self.keys).orderBy(F.desc("batch_id"))
-        return (log.withColumn("__rank", F.row_number().over(newest))
-                .where(F.col("__rank") == 1)
-                .select(*[F.col(f.name).cast(f.dataType).alias(f.name) for f in schema.fields]))
+        return (rows.withColumn("__rank", F.row_number().over(newest))
+                .where(F.col("__rank") == 1).drop("__rank"))
+
+    def compact(self, spark: SparkSession) -> int | None:
+        """Snapshot the newest row per key of every committed batch.
+
+        The newest batch in the log may still be in flight (a replay after a
+        failure rewrites it), so the snapshot covers the batches before it;
+        Spark starts a batch only after the previous one is committed.
+        Returns the last batch the latest snapshot covers, or None.
+        """
+        rows = self._log_rows(spark)
+        previous = self._latest_snapshot(spark)
+        if rows is None:
+            return None
+        newest_batch = rows.agg(F.max("batch_id")).first()[0]
+        upto = None if newest_batch is None else int(newest_batch) - 1
+        if upto is None or upto < 0 or (previous is not None and upto <= previous[0]):
+            return None if previous is None else previous[0]
+        folder = f"{self._snapshot_root}/upto={upto}-{uuid.uuid4().hex}"
+        (self._newest(rows.where(F.col("batch_id") <= upto))
+         .drop("batch_id").write.mode("errorifexists").parquet(folder))
+        (spark.createDataFrame([(upto, folder)], "upto long, path string")
+         .write.mode("append").parquet(self._marker_path))
+        return upto
+
+    def current(self, spark: SparkSession, schema: T.StructType) -> DataFrame:
+        """The newest row of every key, with the columns of ``schema``.
+
+        Each key has at most one row per batch and one in the snapshot, so
+        the window partitions are small however many keys there are.
+        """
+        rows = self._log_rows(spark)
+        if rows is None:
+            return spark.createDataFrame([], schema)
+        return self._newest(rows).select(
+            *[F.col(f.name).cast(f.dataType).alias(f.name) for f in schema.fields])
