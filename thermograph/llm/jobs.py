@@ -3,8 +3,9 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from thermograph.llm import simhash
+from thermograph.llm import packing, simhash, token_files
 from thermograph.session import table_path
 
 
@@ -15,3 +16,16 @@ def _read(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
 def near_duplicate_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """Fingerprint of every document and its group of near duplicates."""
     return simhash.near_duplicates(_read(spark, data_dir, "documents"), shingle_words=4, radius=4)
+
+
+def packed_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Place of every document's tokens in sequences of 2048, with a checksum of each piece's ids."""
+    pieces = packing.token_pieces(_read(spark, data_dir, "documents"), capacity=2048, end_id=0)
+    return packing.pack_pieces(pieces.withColumn("ids_crc32", F.crc32("ids")).drop("ids"), capacity=2048)
+
+
+def stored_token_files(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Write all documents as token files and list the documents found in them, with checksums."""
+    stored = token_files.stored_tokens(_read(spark, data_dir, "documents"), end_id=2)
+    return stored.select("doc_id", "start", (F.length("ids") / 4).cast("long").alias("n_tokens"),
+                         F.crc32("ids").alias("ids_crc32"))
