@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from thermograph.llm import packing, simhash, token_files
+from thermograph.llm import packing, repeats, simhash, token_files
 from thermograph.session import table_path
 
 
@@ -29,3 +29,9 @@ def stored_token_files(spark: SparkSession, data_dir: str) -> DataFrame:
     stored = token_files.stored_tokens(_read(spark, data_dir, "documents"), end_id=2)
     return stored.select("doc_id", "start", (F.length("ids") / 4).cast("long").alias("n_tokens"),
                          F.crc32("ids").alias("ids_crc32"))
+
+
+def repeated_spans(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What remains of every document once bytes of earlier documents' 50-byte strings are cut."""
+    cut = repeats.remove_repeats(_read(spark, data_dir, "documents"), length=50)
+    return cut.select("doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256"))
