@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from thermograph.llm import packing, repeats, simhash, token_files
+from thermograph.llm import packing, quality, repeats, simhash, token_files
 from thermograph.session import table_path
 
 
@@ -35,3 +35,8 @@ def repeated_spans(spark: SparkSession, data_dir: str) -> DataFrame:
     """What remains of every document once bytes of earlier documents' 50-byte strings are cut."""
     cut = repeats.remove_repeats(_read(spark, data_dir, "documents"), length=50)
     return cut.select("doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256"))
+
+
+def judged_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Quality counts and verdict of every document."""
+    return quality.judge_documents(_read(spark, data_dir, "documents"))
