@@ -5,9 +5,18 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from thermograph.llm import packing, quality, repeats, simhash, token_files
+from thermograph.llm import decontaminate, languages, licenses, packing, quality, repeats, simhash, token_files, urls, warc
 from thermograph.session import table_path
 
+# Hosts and paths that are known to be good or bad.
+URL_RULES = [
+    urls.Rule("com", "/", "allow"),
+    urls.Rule("example.com", "/en/", "block"),
+    urls.Rule("www.example.com", "/en/", "allow"),
+    urls.Rule("net", "/es/", "block"),
+    urls.Rule("net", "/fr/", "block"),
+]
+
 
 def _read(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
     return spark.read.parquet(table_path(data_dir, table))
@@ -40,3 +49,32 @@ def repeated_spans(spark: SparkSession, data_dir: str) -> DataFrame:
 def judged_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """Quality counts and verdict of every document."""
     return quality.judge_documents(_read(spark, data_dir, "documents"))
+
+
+def benchmark_leaks(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Benchmark items that documents contain, exactly or nearly."""
+    return decontaminate.find_leaks(_read(spark, data_dir, "documents"), _read(spark, data_dir, "benchmark"))
+
+
+def archived_pages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Write all pages as web archives that store equal payloads once, and list the records found in them."""
+    return warc.archive(_read(spark, data_dir, "pages"), min_bytes=0).select(
+        "page_id", "payload_bytes", "payload_digest", "record_type", "refers_to")
+
+
+def judged_urls(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Verdict on the URL of every page."""
+    return urls.judge_urls(_read(spark, data_dir, "pages"), URL_RULES)
+
+
+def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Language of every document, learned from four fifths of the labelled ones; the rest is held out."""
+    docs = _read(spark, data_dir, "documents")
+    held_out = F.crc32(F.col("doc_id").cast("string").cast("binary")) % 5 == 0
+    model = languages.fit_languages(docs.where(~held_out))
+    return languages.predict_languages(docs, model).select("doc_id", held_out.alias("held_out"), "lang_pred", "score")
+
+
+def document_licenses(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Licenses named in every document."""
+    return licenses.scan_licenses(_read(spark, data_dir, "documents"))

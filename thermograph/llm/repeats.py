@@ -31,6 +31,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from thermograph.operators.joins import materialize
 
@@ -342,21 +343,47 @@ def remove_repeats(docs: DataFrame, length: int = 50, slice_bytes: int = SLICE_B
     and what is cut from one is cut at the same places from all.
     """
     texts = docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.col("text").cast("binary").alias("text"))
+    found = materialize(repeated_ranges(texts, length, slice_bytes))
+    cut = _with_ranges(texts, found, "left").select("doc_id", _cut("text", "ranges").alias("cut"))
+    return cut.select("doc_id", "cut.*")
 
-    def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            rows = []
-            for text, ranges in zip(batch["text"], batch["ranges"], strict=True):
-                text = text.as_py() or b""
-                pairs = np.frombuffer(ranges.as_py() or b"", "<u4").reshape(-1, 2).astype(np.int64)
-                _, start, end = _merged(np.zeros(len(pairs), np.int64), pairs[:, 0], pairs[:, 1])
-                edges = [0, *np.minimum(np.stack([start, end], axis=1).ravel(), len(text)).tolist(), len(text)]
-                kept = b"".join(text[a:b] for a, b in zip(edges[::2], edges[1::2], strict=True))
-                rows.append((kept, len(text), len(text) - len(kept), int((start < len(text)).sum())))
-            kept, *numbers = zip(*rows, strict=True) if rows else ((), (), (), ())
-            yield pa.RecordBatch.from_arrays([batch["doc_id"], pa.array(kept, pa.binary()), *[pa.array(n, pa.int64()) for n in numbers]],
-                                             ["doc_id", "kept", "n_bytes", "n_removed", "n_spans"])
 
-    found = materialize(repeated_ranges(texts, length, slice_bytes))
-    return _with_ranges(texts, found, "left").mapInArrow(
-        cut, "doc_id long, kept binary, n_bytes long, n_removed long, n_spans long")
+def cut_repeats(docs: DataFrame, length: int = 50) -> DataFrame:
+    """``docs`` with all its columns, and with what ``remove_repeats`` keeps as its text.
+
+    A character that is cut in part goes as a whole.
+    """
+    texts = docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.col("text").cast("binary").alias("text"))
+    found = materialize(repeated_ranges(texts, length))
+    rows = docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.struct(*docs.columns).alias("row"))
+    cut = _with_ranges(rows, found, "left")
+    text = (F.when(F.col("ranges").isNull(), F.col("row.text"))
+            .otherwise(_cut_text(F.col("row.text").cast("binary"), F.col("ranges"))))
+    return cut.select(*[text.alias(c) if c == "text" else F.col("row")[c].alias(c) for c in docs.columns])
+
+
+def _remaining(text: bytes, ranges: bytes) -> tuple[bytes, int]:
+    """The text without its ranges, and how many ranges that were."""
+    pairs = np.frombuffer(ranges, "<u4").reshape(-1, 2).astype(np.int64)
+    _, start, end = _merged(np.zeros(len(pairs), np.int64), pairs[:, 0], pairs[:, 1])
+    edges = [0, *np.minimum(np.stack([start, end], axis=1).ravel(), len(text)).tolist(), len(text)]
+    return b"".join(text[a:b] for a, b in zip(edges[::2], edges[1::2], strict=True)), int((start < len(text)).sum())
+
+
+@F.arrow_udf(T.StructType([T.StructField("kept", T.BinaryType()), *[
+    T.StructField(name, T.LongType()) for name in ("n_bytes", "n_removed", "n_spans")]]))
+def _cut(texts: pa.Array, ranges: pa.Array) -> pa.Array:
+    rows = []
+    for text, own in zip(texts, ranges, strict=True):
+        text = text.as_py() or b""
+        kept, spans = _remaining(text, own.as_py() or b"")
+        rows.append((kept, len(text), len(text) - len(kept), spans))
+    kept, *numbers = zip(*rows, strict=True) if rows else ((), (), (), ())
+    return pa.StructArray.from_arrays([pa.array(kept, pa.binary()), *[pa.array(n, pa.int64()) for n in numbers]],
+                                      ["kept", "n_bytes", "n_removed", "n_spans"])
+
+
+@F.arrow_udf(T.StringType())
+def _cut_text(texts: pa.Array, ranges: pa.Array) -> pa.Array:
+    return pa.array([_remaining(text.as_py() or b"", own.as_py() or b"")[0].decode(errors="ignore")
+                     for text, own in zip(texts, ranges, strict=True)], pa.string())

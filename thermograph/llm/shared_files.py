@@ -17,7 +17,7 @@ def create(path: str) -> pa.NativeFile:
     """A new file for writing; missing folders are made."""
     system, inner = _located(path)
     system.create_dir(inner.rpartition("/")[0], recursive=True)
-    return system.open_output_stream(inner)
+    return system.open_output_stream(inner, compression=None)
 
 
 def open_file(path: str) -> pa.NativeFile:
