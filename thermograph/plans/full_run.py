@@ -56,12 +56,16 @@ def _write(df: DataFrame, path: str, name: str) -> int:
 
 def run_full_report(spark: SparkSession, lines: DataFrame, out_dir: str,
                     min_quality: float = TRUSTED_QUALITY) -> DataFrame:
-    """Ingest ``lines`` into ``out_dir``/readings, then write every report beside it."""
+    """Ingest ``lines`` into ``out_dir``/readings, then write every report beside it.
+
+    ``out_dir`` must not hold a readings table yet: a run that is tried again
+    needs a new folder, so no reading is ever stored twice.
+    """
     out_dir = out_dir.rstrip("/")
     table = f"{out_dir}/readings"
     written = [("readings", table,
                 src_readings.write_readings_table(src_lines.parsed_readings(lines), table,
-                                                  mode="append",
+                                                  mode="errorifexists",
                                                   extra_columns=src_lines.LINE_KEY))]
     stored = src_readings.scan_readings_table(spark, table)
     rollup_path = f"{out_dir}/station_year_rollup"

@@ -248,19 +248,23 @@ def record_export(spark: SparkSession, data_dir: str) -> DataFrame:
 # Uploaded lines.
 
 def ingest_lines_permissive(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Parse uploaded lines permissively into a year-partitioned readings table."""
-    target = new_run_dir(spark, "ingested_readings")
+    """Parse uploaded lines permissively into a year-partitioned readings table.
+
+    The number of rows written is stored beside the table.
+    """
+    run = new_run_dir(spark, "ingested_readings")
     parsed = src_lines.parsed_readings(_lines(spark, data_dir))
-    src_readings.write_readings_table(parsed, target, mode="append",
-                                      extra_columns=src_lines.LINE_KEY)
-    return _read_line_readings(spark, target)
+    rows = src_readings.write_readings_table(parsed, f"{run}/readings", mode="append",
+                                             extra_columns=src_lines.LINE_KEY)
+    spark.createDataFrame([(rows,)], "rows long").write.parquet(f"{run}/row_count")
+    return _read_line_readings(spark, f"{run}/readings")
 
 
 def _read_line_readings(spark: SparkSession, path: str) -> DataFrame:
-    df = spark.read.parquet(path)
-    return df.select("file_name", "line_no", F.col("station_id").cast("bigint"),
-                     F.col(YEAR).cast("int"), F.col("temperature").cast("double"),
-                     F.col("quality").cast("double"))
+    """A table written from lines; the schema is given, as a table may have no row."""
+    stored = spark.read.schema("file_name string, line_no int, station_id bigint, temperature double, "
+                               f"quality double, {YEAR} int").parquet(path)
+    return stored.select("file_name", "line_no", "station_id", YEAR, "temperature", "quality")
 
 
 def ingest_lines_strict(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -123,12 +123,14 @@ def file_verdicts(lines: DataFrame) -> DataFrame:
     """Per uploaded file: its non-blank line count and whether strict loading accepts it.
 
     A file is rejected when any non-blank line has one of its first four
-    fields absent or unparsable (NaN counts as well-formed).
+    fields absent or unparsable (NaN counts as well-formed).  A file with
+    blank lines only is accepted with no rows.
     """
-    return (parse_lines(lines)
+    filled = ~is_blank(F.col("line"))
+    return (with_reading_columns(lines.withColumn("__fields", line_fields(F.col("line"))))
             .groupBy("file_name")
-            .agg(F.count(F.lit(1)).alias("rows"),
-                 F.count(F.when(bad_line(), 1)).alias("bad_lines"))
+            .agg(F.count(F.when(filled, 1)).alias("rows"),
+                 F.count(F.when(filled & bad_line(), 1)).alias("bad_lines"))
             .select("file_name", (F.col("bad_lines") == 0).alias("accepted"), "rows"))
 
 
@@ -172,8 +174,8 @@ def reuploaded_files(lines: DataFrame, verify: bool = True) -> DataFrame:
     (line_no, line).  Files with equal fingerprints form a group of copies
     whose original is the earliest received, ties to the smallest name.
     With ``verify`` each candidate copy is then compared with its original
-    line by line through a join on (file, line_no), so the answer is exact
-    and never relies on the hashes alone.  Only copy-to-original pairs are
+    line by line through a join on (file, line_no), so no file is reported
+    on the hashes alone.  Only copy-to-original pairs are
     formed, never all pairs in a group.  The candidate list is stored and
     counted once; under the broadcast bound it is broadcast to both sides of
     the line comparison, whose join on (file, line_no) spreads even a file

@@ -26,7 +26,8 @@ def write_readings_table(df: DataFrame, path: str, mode: str = "append",
     """Store readings as Parquet partitioned by year and return the rows written.
 
     A null year lands in a partition of its own.  ``append`` (the default)
-    adds to what is stored; ``overwrite`` replaces it.  The row count is
+    adds to what is stored; ``overwrite`` replaces all of it, years without
+    new rows included; ``errorifexists`` writes only a new table.  The row count is
     observed while writing, so the data is not read twice.
 
     Rows are rebalanced by year first, so each task writes files for one
@@ -34,14 +35,14 @@ def write_readings_table(df: DataFrame, path: str, mode: str = "append",
     execution splits a busy year over several tasks and merges quiet ones,
     with no sampling pass over the input.
     """
-    if mode not in ("append", "overwrite"):
+    if mode not in ("append", "overwrite", "errorifexists"):
         raise ValueError(f"unsupported mode {mode!r}")
     observation = Observation("rows_written")
     columns = [*extra_columns, *[c for c in READING_COLUMNS]]
     (df.select(*columns)
      .hint("rebalance", YEAR)
      .observe(observation, F.count(F.lit(1)).alias("rows"))
-     .write.mode(mode).partitionBy(YEAR).parquet(path))
+     .write.mode(mode).option("partitionOverwriteMode", "static").partitionBy(YEAR).parquet(path))
     return int(observation.get["rows"])
 
 

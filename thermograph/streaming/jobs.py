@@ -9,8 +9,9 @@ losing or double counting a line.
 
 Late files for old years simply update those years' groups in the state
 store; the aggregations are keyed by year, not by arrival time, so nothing
-is dropped as late.  Only the daily arrival count is keyed by arrival time,
-and it uses a watermark so finished days leave the state store.
+is dropped as late.  The daily arrival counts keep one small row per uploaded
+file, so lines of an old day count whenever they land; only the report of
+closed days has a watermark, past which a day is final.
 """
 
 from __future__ import annotations
@@ -33,6 +34,8 @@ from thermograph.session import new_run_dir
 from thermograph.streaming.sinks import UpsertLog
 from thermograph.streaming.sources import flagged_lines, line_stream, run_until_drained, utc_day
 
+INGESTED_SCHEMA = (f"file_name string, line_no int, received_at timestamp, {STATION_ID} bigint, "
+                   f"{TEMPERATURE} double, {QUALITY} double, {YEAR} int")
 INGESTED_COLUMNS = ["file_name", "line_no", "received_at", STATION_ID, YEAR, TEMPERATURE,
                     QUALITY]
 
@@ -107,21 +110,17 @@ def hottest_from_peaks(peaks: DataFrame) -> DataFrame:
     return members_at_extreme(peaks, value="peak", value_alias=TEMPERATURE)
 
 
-def daily_arrivals_stream(lines: DataFrame, log: UpsertLog, checkpoint_path: str,
-                          lateness: str = "1 day"):
+def daily_arrivals_stream(lines: DataFrame, log: UpsertLog, checkpoint_path: str):
     """Writer counting lines per UTC arrival day and file.
 
-    Days are event-time windows on ``received_at``; the watermark lets a day
-    leave the state store once arrivals have moved ``lateness`` past it.
+    No day is ever closed: lines of an old day that land late are counted.
+    The state is one row of counts per uploaded file.
     """
-    flagged = flagged_lines(lines).withWatermark("received_at", lateness)
-    per_file = flagged.groupBy(F.window("received_at", "1 day").alias("__day"), "file_name").agg(
+    per_file = flagged_lines(lines).groupBy(utc_day().alias("day"), "file_name").agg(
         F.count(F.lit(1)).alias("lines"),
         F.count(F.when(F.col("blank"), 1)).alias("blank_lines"),
         F.count(F.when(F.col("usable"), 1)).alias("readings"))
-    shaped = per_file.select(utc_day(F.col("__day.start")).alias("day"),
-                             "file_name", "lines", "blank_lines", "readings")
-    return (shaped.writeStream.outputMode("update")
+    return (per_file.writeStream.outputMode("update")
             .option("checkpointLocation", checkpoint_path)
             .foreachBatch(log.write_batch))
 
@@ -165,7 +164,8 @@ def daily_totals(per_file: DataFrame) -> DataFrame:
 # return the final state of the output.
 
 def _lines_stream(spark: SparkSession, data_dir: str) -> DataFrame:
-    return line_stream(spark, data_dir, f"{LINES_TABLE}*.parquet")
+    """The uploaded lines, stored as one file or as a folder of part files."""
+    return line_stream(spark, f"{data_dir}/{LINES_TABLE}*.parquet", "*.parquet")
 
 
 def _run_aggregate(spark: SparkSession, data_dir: str, name: str, make_writer, keys):
@@ -185,10 +185,7 @@ def stream_ingest_lines(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def read_ingested(spark: SparkSession, path: str) -> DataFrame:
     """The streamed readings table with its standard columns and types."""
-    df = spark.read.parquet(path)
-    return df.select("file_name", "line_no", "received_at",
-                     F.col(STATION_ID).cast("bigint"), F.col(YEAR).cast("int"),
-                     F.col(TEMPERATURE).cast("double"), F.col(QUALITY).cast("double"))
+    return spark.read.schema(INGESTED_SCHEMA).parquet(path).select(*INGESTED_COLUMNS)
 
 
 def stream_yearly_mean(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -51,8 +51,10 @@ class UpsertLog:
         """(last batch covered, folder) of the newest recorded snapshot."""
         try:
             marks = spark.read.parquet(self._marker_path)
-        except AnalysisException:
-            return None
+        except AnalysisException as error:
+            if error.getCondition() != "PATH_NOT_FOUND":
+                raise
+            return None  # nothing has been written yet
         row = marks.orderBy(F.desc("upto")).select("upto", "path").first()
         return None if row is None else (int(row["upto"]), row["path"])
 
@@ -60,8 +62,10 @@ class UpsertLog:
         """The log as it should be read: latest snapshot plus later batches."""
         try:
             log = spark.read.parquet(self.path)
-        except AnalysisException:
-            return None
+        except AnalysisException as error:
+            if error.getCondition() != "PATH_NOT_FOUND":
+                raise
+            return None  # nothing has been written yet
         snapshot = self._latest_snapshot(spark)
         if snapshot is None:
             return log
