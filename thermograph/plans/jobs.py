@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from thermograph.operators import aggregates as agg
+from thermograph.operators import climate
 from thermograph.operators import extremes as ext
 from thermograph.operators import lookup, ordering, quantiles, rollup
 from thermograph.operators.joins import join_small, materialize
@@ -401,3 +402,25 @@ def station_year_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
 def late_upload_years(spark: SparkSession, data_dir: str) -> DataFrame:
     """Upload files that revise years earlier uploads had already reported."""
     return src_lines.late_upload_years(_lines(spark, data_dir))
+
+
+def collection_load_changes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Readings that each repeated load of a file added, corrected or dropped."""
+    return collection.load_changes(_documents(spark, data_dir))
+
+
+# Stations over the years.
+
+def yearly_anomaly(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How much each year deviates from the stations' own 1961-1990 normals."""
+    return climate.yearly_anomaly(_readings(spark, data_dir))
+
+
+def station_records_by_year(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per year, how many stations set a record high or low of their own."""
+    return climate.station_records_by_year(_readings(spark, data_dir))
+
+
+def station_reporting_periods(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each station's unbroken periods of reporting years."""
+    return climate.station_reporting_periods(_readings(spark, data_dir))

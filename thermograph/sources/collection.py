@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, Observation, SparkSession, Window
 from pyspark.sql import functions as F
 
 from thermograph.operators.joins import join_small, materialize
-from thermograph.schema import DOCUMENT_COLUMNS, DOCUMENTS_SCHEMA
+from thermograph.schema import DOCUMENT_COLUMNS, DOCUMENTS_SCHEMA, READING_COLUMNS
 from thermograph.sources.lines import accepted_readings, file_verdicts
 
 
@@ -68,6 +68,34 @@ def load_run_summary(documents: DataFrame) -> DataFrame:
                         "last_loaded_at", (F.col("load_run") == newest).alias("is_latest"))
 
 
+def load_changes(documents: DataFrame) -> DataFrame:
+    """Readings whose number of copies differs between a load and the file's previous one.
+
+    Copies are counted per load and reading first.  Each count then stands
+    for "now" in its own load and for "before" in the next load of the file,
+    and one aggregate brings both together, so no two loads are ever joined
+    row by row.  The per-load table that names the next load is counted
+    before it is broadcast.
+    """
+    reading = list(READING_COLUMNS)
+    by_file = Window.partitionBy("source_file").orderBy("load_run")
+    loads = documents.select("source_file", "load_run").distinct().select(
+        "source_file", "load_run", F.lag("load_run").over(by_file).alias("previous_run"),
+        F.lead("load_run").over(by_file).alias("next_run"))
+    copies = documents.groupBy("source_file", "load_run", *reading).agg(F.count(F.lit(1)).alias("copies"))
+    none = F.lit(0).cast("long")
+    sides = F.array(
+        F.struct(F.when(F.col("previous_run").isNotNull(), F.col("load_run")).alias("compared_run"),
+                 none.alias("before"), F.col("copies").alias("now")),
+        F.struct(F.col("next_run").alias("compared_run"), F.col("copies").alias("before"), none.alias("now")))
+    return (join_small(copies, loads, ["source_file", "load_run"])
+            .select("source_file", *reading, F.inline(sides))
+            .where(F.col("compared_run").isNotNull())
+            .groupBy("source_file", F.col("compared_run").alias("load_run"), *reading)
+            .agg(F.sum("before").alias("copies_before"), F.sum("now").alias("copies_now"))
+            .where(F.col("copies_before") != F.col("copies_now")))
+
+
 def new_documents(lines: DataFrame, existing: DataFrame, loaded_at_epoch: int | None = None) -> DataFrame:
     """Documents one loader run adds: one new load per accepted uploaded file.
 
