@@ -3,10 +3,15 @@
     python -m thermograph list
     python -m thermograph report yearly_mean --data DIR [--out DIR] [--show N]
     python -m thermograph full-run --data DIR --out DIR
+    python -m thermograph tsv-report --files DIR --out DIR
     python -m thermograph update-rollup --rollup DIR --lines DIR --out DIR
     python -m thermograph stream JOB --source DIR --out DIR [--once] [--interval "1 minute"]
     python -m thermograph compact JOB --out DIR
 
+``tsv-report`` answers every yearly question from a folder of tab-separated
+files, once taking every line and once only files without a bad line; the
+answers and the list of accepted files go to ``--out``.
+
 ``stream`` runs a streaming job over upload files landing in ``--source``
 (JOB is ingest, yearly-mean, yearly-extremes, station-peaks,
 daily-arrivals or closed-days), keeping its output and checkpoint under ``--out``; it
@@ -27,6 +32,7 @@ import sys
 
 from thermograph.plans.full_run import run_full_report, update_rollup
 from thermograph.plans.registry import job_registry
+from thermograph.plans.tsv_report import report_tsv_files
 from thermograph.session import build_session, recommended_settings, table_path
 from thermograph.streaming import jobs as sj
 from thermograph.streaming.sinks import UpsertLog
@@ -55,6 +61,9 @@ def main(argv: list[str] | None = None) -> int:
     full = sub.add_parser("full-run", help="ingest lines and write every report")
     full.add_argument("--data", required=True)
     full.add_argument("--out", required=True)
+    tsv = sub.add_parser("tsv-report", help="answer every yearly question from tab-separated files")
+    tsv.add_argument("--files", required=True)
+    tsv.add_argument("--out", required=True)
     upd = sub.add_parser("update-rollup", help="fold new upload files into a stored rollup")
     upd.add_argument("--rollup", required=True)
     upd.add_argument("--lines", required=True, help="Parquet folder of new uploaded lines")
@@ -89,6 +98,8 @@ def main(argv: list[str] | None = None) -> int:
             result.write.parquet(args.out)
         else:
             result.show(args.show, truncate=False)
+    elif args.command == "tsv-report":
+        report_tsv_files(spark, args.files, args.out).write.parquet(f"{args.out.rstrip('/')}/answers")
     elif args.command == "update-rollup":
         written = update_rollup(spark, args.rollup, spark.read.parquet(args.lines), args.out)
         print(f"{written} (year, station) rows written to {args.out}")
