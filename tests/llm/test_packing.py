@@ -14,7 +14,8 @@ from thermograph.llm.packing import best_fit_decreasing, lower_bound, pack_piece
 from thermograph.llm.tokens import text_encoder, tokenizer_json
 
 TEXTS = [None, "", "  ", "Hello, world!", "It's 3.14 ... déjà-vu É́ <|endoftext|> <|ENDOFTEXT|>", "x\x1cy z Ünï.",
-         "a.b, c!! 'S don'T", prose(1, 5000), prose(2, 700), prose(2, 700)]
+         "a.b, c!! 'S don'T",
+         "Ça été, naïve?! Straße. a\u0301b, \u0301c İki ΣΑΣ ﬁ ½, ab½? x\xady \U0001F600! 12ab,34.&&& ...tis a<|endoftext|>b", prose(1, 5000), prose(2, 700), prose(2, 700)]
 
 
 def fewest(lengths, capacity):

@@ -8,15 +8,20 @@ per worker and remembered up to a fixed number.
 from __future__ import annotations
 
 import os
+import string
+import struct
 from functools import lru_cache
 from pathlib import Path
+from unicodedata import is_normalized
 
-import numpy as np
 from tokenizers import Tokenizer
 
 DEFAULT_FILE = "word_bpe_49k.json"
-# Remembered words per worker, about 100 MB; past it the memory starts afresh.
-WORD_LIMIT = 400_000
+# Remembered words per worker, about 200 MB; past it the memory starts afresh.
+WORD_LIMIT = 1_000_000
+_MARKS = string.punctuation.encode()
+# Byte-level vocabularies write a byte as the character of its number if that is printable; the others follow from 256 on.
+_BYTE_LEVEL = {byte: 256 + n for n, byte in enumerate([*range(33), *range(127, 161), 173])}
 
 
 def tokenizer_json(path: str | None = None) -> str:
@@ -35,19 +40,19 @@ class TextEncoder(dict):
     def __missing__(self, word: bytes) -> bytes:
         if len(self) >= WORD_LIMIT:
             self.clear()
-        head, last = word[:-1], word[-1:]
-        if last in b".,!?|" and head.isalnum():  # punctuation never joins a letter or digit before it
-            ids = self[head] + self[last]
-        elif word.isalpha() and word.islower():  # plain letters need no normalization
-            ids = self._pack([t.id for t in self._tokenizer.model.tokenize(word.decode())])
+        text, head = word.decode(errors="replace"), word.rstrip(_MARKS)
+        if len(head) < len(word) and head.decode(errors="replace").isalnum():  # marks never join a letter or digit before them
+            ids = self[head] + self[word[len(head):]]
+        elif text.isalpha() and text == text.lower() and is_normalized("NFC", text):  # nothing to normalize or to split
+            ids = self._pack([t.id for t in self._tokenizer.model.tokenize(word.decode("latin-1").translate(_BYTE_LEVEL))])
         else:
-            ids = self._pack(self._tokenizer.encode(word.decode(errors="replace"), add_special_tokens=False).ids)
+            ids = self._pack(self._tokenizer.encode(text, add_special_tokens=False).ids)
         self[word] = ids
         return ids
 
     @staticmethod
     def _pack(ids: list[int]) -> bytes:
-        return np.array(ids, dtype="<u4").tobytes()
+        return struct.pack(f"<{len(ids)}I", *ids)
 
     def largest_id(self) -> int:
         return max(self._tokenizer.get_vocab(with_added_tokens=True).values())
