@@ -68,19 +68,19 @@ def check_places(rows, capacity):
 
 
 def test_pieces_rebuild_every_document(spark):
-    docs = docs_frame(spark, TEXTS, ids=[None, 1, 2, 3, 4, 5, 6, 7, 8, 8])
+    docs = docs_frame(spark, TEXTS, ids=[None, 1, 2, 3, 4, 5, 6, 7, 8, 9, 9])
     tokenizer = Tokenizer.from_str(tokenizer_json())
     rows = pack_pieces(token_pieces(docs, 256, 0), 256, group_pieces=10).collect()
     sequences = check_places(rows, 256)
     assert sequences <= -(-sum(r.length for r in rows) // 256) + 1
     rows.sort(key=lambda r: (r.doc_id or 0, r.piece))
     expected = {i or 0: [*tokenizer.encode(t or "", add_special_tokens=False).ids, 0]
-                for i, t in zip([None, 1, 2, 3, 4, 5, 6, 7], TEXTS, strict=False)}
-    for doc, pieces in groupby((r for r in rows if r.doc_id != 8), key=lambda r: r.doc_id or 0):
+                for i, t in zip([None, 1, 2, 3, 4, 5, 6, 7, 8], TEXTS, strict=False)}
+    for doc, pieces in groupby((r for r in rows if r.doc_id != 9), key=lambda r: r.doc_id or 0):
         pieces = list(pieces)
         assert [r.start for r in pieces] == [256 * i for i in range(len(pieces))]
         assert np.frombuffer(b"".join(r.ids for r in pieces), "<u4").tolist() == expected[doc]
-    assert sum(r.length for r in rows if r.doc_id == 8) == 2 * (len(tokenizer.encode(TEXTS[8], add_special_tokens=False).ids) + 1)
+    assert sum(r.length for r in rows if r.doc_id == 9) == 2 * (len(tokenizer.encode(TEXTS[9], add_special_tokens=False).ids) + 1)
 
 
 def test_groups_exchange_until_few_sequences_are_left(spark):
