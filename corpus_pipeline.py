@@ -24,7 +24,9 @@ def _without(docs: DataFrame, ids: DataFrame) -> DataFrame:
 def good_documents(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Documents that the quality rules keep."""
     rows = docs.select(F.struct(*docs.columns).alias("doc_id"), "text")  # the whole row stands for its id
-    return quality.judge_documents(rows).where("kept").select("doc_id.*")
+    # As a generated row the verdict is worked out before the filter; a plain column would be worked out in it again.
+    verdicts = quality.judge_documents(rows).select(F.inline(F.array(F.struct("doc_id", "kept"))))
+    return verdicts.where("kept").select("doc_id.*")
 
 
 def one_of_each_group(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
