@@ -4,6 +4,8 @@ from __future__ import annotations
 
 import re
 
+import pytest
+
 from tests.llm.samples import docs_frame, prose
 from thermograph.llm.licenses import PHRASES, scan_licenses, scan_text, signature_rules
 
@@ -36,3 +38,27 @@ def test_rules_add_labels_and_suppress_contained_ones():
     assert labels("under the Creative Commons Attribution-ShareAlike 4.0 license")[0] == "cc-by-sa"
     assert labels("distributed under the 3-clause BSD license")[0] == "bsd"
     assert labels("a driving licence under the seat") == ("", 0.0)
+
+
+@pytest.mark.parametrize(("tag", "label"), [
+    ("MIT", "mit"), ("Apache-2.0", "apache"), ("GPL-2.0-only", "gpl"), ("LGPL-2.1-or-later", "lgpl"), ("AGPL-3.0", "agpl"),
+    ("BSD-3-Clause", "bsd"), ("0BSD", "bsd"), ("MPL-2.0", "mpl"), ("EPL-2.0", "epl"), ("CDDL-1.0", "cddl"), ("EUPL-1.2", "eupl"), ("ISC", "isc"),
+    ("Zlib", "zlib"), ("BSL-1.0", "boost"), ("Artistic-2.0", "artistic"), ("Unlicense", "unlicense"), ("WTFPL", "wtfpl"),
+    ("OFL-1.1", "ofl"), ("PSF-2.0", "python"), ("Python-2.0", "python"), ("PostgreSQL", "postgresql"), ("OpenSSL", "openssl"), ("MS-PL", "ms-pl"),
+    ("MS-RL", "ms-rl"), ("CC0-1.0", "cc0"), ("CC-BY-NC-ND-4.0", "cc-by-nc-nd"), ("CC-BY-NC-SA-4.0", "cc-by-nc-sa"),
+    ("CC-BY-NC-4.0", "cc-by-nc"), ("CC-BY-ND-4.0", "cc-by-nd"), ("CC-BY-SA-3.0", "cc-by-sa"), ("CC-BY-4.0", "cc-by"),
+    ("GFDL-1.3-or-later", "gfdl"), ("LicenseRef-Proprietary", "proprietary")])
+def test_tags_give_their_license(tag, label):
+    assert scan_text(f"# SPDX-License-Identifier: {tag}\nimport os".encode())[5:] == (label, 1.0)
+
+
+def test_short_names_and_joined_tags():
+    def labels(text):
+        return scan_text(text.encode())[5]
+
+    assert labels("Licensed under CC BY-NC 4.0.") == "cc-by-nc"
+    assert labels("It is licensed under the GPL v3.") == labels("released under GPLv3") == "gpl"
+    assert labels("available under the LGPLv2.1 or a fee") == "lgpl"
+    assert labels("SPDX-License-Identifier: (MIT OR Apache-2.0)") == "apache,mit"
+    assert labels("SPDX-License-Identifier: GPL-2.0-only WITH Classpath-exception-2.0 OR EPL-2.0") == "epl,gpl"
+    assert labels("The film takes artistic license, and wages are subject to boost or cut.") == ""

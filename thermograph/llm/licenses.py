@@ -1,6 +1,6 @@
 """Licenses named in documents, by ordered signature rules.
 
-Every license has a keyword; its rules run only on texts that hold it.  Rules
+Every license has keywords; its rules run only on texts that hold one of them.  Rules
 come in an order of trust: a machine-readable tag, a grant, a title, a bare
 name.  Where detections overlap, one that lies inside a more trusted or
 longer one is suppressed.
@@ -11,6 +11,7 @@ from __future__ import annotations
 import re
 from collections.abc import Iterator
 from functools import lru_cache
+from typing import NamedTuple
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
@@ -19,70 +20,107 @@ from pyspark.sql import functions as F
 # Phrases that always count, with their labels.
 PHRASES = {"mit license": "mit", "apache license": "apache", "general public license": "gpl"}
 
-# Label: keyword, pattern of the name. Names are matched in lower case with single spaces for all punctuation.
+# Label: keywords, pattern of the names and SPDX ids. A text with such a name holds one of the keywords.
+# Names are matched in lower case with single spaces for all punctuation.
+_CC = r"(?:creative commons|cc)(?: by| attribution)"
+_CC_END = r"(?: [1234] [05])?(?: international| unported| generic)?(?: public)?"
+_GNU_END = r"(?: version)?(?: ?v?[123](?: [0123])?)?(?: only| or later)?"
 NAMES = {
-    "mit": ("mit", r"mit(?: x11)?"),
-    "apache": ("apache", r"apache(?: software)?(?: license)?(?: version)?(?: [12] [01])?"),
-    "gpl": ("gnu", r"gnu (?:gpl|general public license)(?: version)?(?: v?[123](?: 0)?)?"),
-    "lgpl": ("lesser", r"(?:gnu )?lesser general public license(?: version)?(?: v?[23](?: [01])?)?"),
-    "agpl": ("affero", r"(?:gnu )?affero general public license(?: version)?(?: v?3(?: 0)?)?"),
-    "bsd": ("bsd", r"(?:(?:[0234]|two|three|four) clause )?(?:new |modified |simplified )?bsd"),
-    "mpl": ("mozilla", r"mozilla public license(?: version)?(?: v?[12] [01])?"),
-    "epl": ("eclipse", r"eclipse public license(?: version)?(?: v?[12] 0)?"),
-    "cddl": ("distribution", r"common development and distribution license(?: version)?(?: 1 [01])?"),
-    "eupl": ("union", r"european union public licen[cs]e(?: version)?(?: 1 [012])?"),
-    "isc": ("isc", r"isc"),
-    "zlib": ("zlib", r"zlib(?: libpng)?"),
-    "boost": ("boost", r"boost software license(?: version)?(?: 1 0)?"),
-    "artistic": ("artistic", r"artistic license(?: version)?(?: [12] 0)?"),
-    "unlicense": ("unlicense", r"unlicense"),
-    "wtfpl": ("wtfpl", r"wtfpl"),
-    "ofl": ("sil", r"sil open font license(?: version)?(?: 1 [01])?"),
-    "python": ("python", r"python software foundation license(?: version)?(?: 2)?"),
-    "postgresql": ("postgresql", r"postgresql license"),
-    "openssl": ("openssl", r"openssl license"),
-    "ms-pl": ("microsoft", r"microsoft public license"),
-    "ms-rl": ("microsoft", r"microsoft reciprocal license"),
-    "cc0": ("cc0", r"cc0(?: 1 0)?(?: universal)?"),
-    "cc-by-nc-nd": ("creative", r"creative commons attribution non ?commercial no ?deriv(?:ative)?s(?: [1234] [05])?"),
-    "cc-by-nc-sa": ("creative", r"creative commons attribution non ?commercial share ?alike(?: [1234] [05])?"),
-    "cc-by-nc": ("creative", r"creative commons attribution non ?commercial(?: [1234] [05])?"),
-    "cc-by-nd": ("creative", r"creative commons attribution no ?deriv(?:ative)?s(?: [1234] [05])?"),
-    "cc-by-sa": ("creative", r"creative commons attribution share ?alike(?: [1234] [05])?"),
-    "cc-by": ("creative", r"creative commons attribution(?: [1234] [05])?"),
-    "gfdl": ("documentation", r"(?:gnu )?free documentation license(?: version)?(?: 1 [123])?"),
-    "proprietary": ("proprietary", r"proprietary license"),
+    "mit": ((" mit ", " expat "), r"(?:mit(?: x11| 0)?|expat)"),
+    "apache": (("apache", " asl "), r"(?:apache(?: software)?(?: license)?(?: version)?(?: ?v?[12](?: [01])?)?|asl ?v?2(?: 0)?)"),
+    "gpl": (("gpl", "gnu "), rf"(?:(?:gnu )?gpl|gnu general public license){_GNU_END}"),
+    "lgpl": (("lgpl", "lesser", "library"), rf"(?:(?:gnu )?(?:lgpl|lesser (?:gpl|general public license))|gnu library (?:gpl|general public license)){_GNU_END}"),
+    "agpl": (("agpl", "affero"), rf"(?:gnu )?(?:agpl|affero (?:gpl|general public license)){_GNU_END}"),
+    "bsd": (("bsd",), r"(?:(?:(?:[0234]|two|three|four) clause )?(?:new |modified |simplified |revised )?bsd(?: [1234] clause)?|0bsd)"),
+    "mpl": (("mpl", "mozilla"), r"(?:mpl|mozilla public license)(?: version)?(?: ?v?[12](?: [01])?)?"),
+    "epl": (("epl", "eclipse"), r"(?:epl|eclipse public license)(?: version)?(?: ?v?[12](?: 0)?)?"),
+    "cddl": (("cddl", "distribution"), r"(?:cddl|common development and distribution license)(?: version)?(?: ?v?1(?: [01])?)?"),
+    "eupl": (("eupl", "union"), r"(?:eupl|european union public licen[cs]e)(?: version)?(?: ?v?1(?: [012])?)?"),
+    "isc": ((" isc ",), r"isc"),
+    "zlib": (("zlib",), r"zlib(?: libpng)?"),
+    "boost": (("boost", " bsl "), r"(?:boost (?:software )?license(?: version)?(?: 1 0)?|bsl 1 0)"),
+    "artistic": (("artistic",), r"artistic (?:license(?: version)?(?: [12] 0)?|[12] 0)"),
+    "unlicense": (("unlicense",), r"unlicense"),
+    "wtfpl": (("wtfpl",), r"wtfpl"),
+    "ofl": ((" ofl", " sil "), r"(?:(?:sil )?ofl|sil open font license)(?: version)?(?: ?v?1 [01])?"),
+    "python": (("python", " psf "), r"(?:python software foundation license(?: version)?(?: 2)?|psf(?: license)?(?: version)?(?: 2 0)?)"),
+    "postgresql": (("postgresql",), r"postgresql license"),
+    "openssl": (("openssl",), r"openssl license"),
+    "ms-pl": (("microsoft", " ms pl "), r"(?:microsoft public license|ms pl)"),
+    "ms-rl": (("microsoft", " ms rl "), r"(?:microsoft reciprocal license|ms rl)"),
+    "cc0": (("cc0", "creative"), r"(?:(?:creative commons )?cc0|creative commons zero)(?: ?v?1 0)?(?: universal)?"),
+    "cc-by-nc-nd": ((" cc ", "creative"), rf"{_CC} (?:nc|non ?commercial) (?:nd|no ?deriv(?:ative)?s){_CC_END}"),
+    "cc-by-nc-sa": ((" cc ", "creative"), rf"{_CC} (?:nc|non ?commercial) (?:sa|share ?alike){_CC_END}"),
+    "cc-by-nc": ((" cc ", "creative"), rf"{_CC} (?:nc|non ?commercial){_CC_END}"),
+    "cc-by-nd": ((" cc ", "creative"), rf"{_CC} (?:nd|no ?deriv(?:ative)?s){_CC_END}"),
+    "cc-by-sa": ((" cc ", "creative"), rf"{_CC} (?:sa|share ?alike){_CC_END}"),
+    "cc-by": ((" cc ", "creative"), rf"{_CC}{_CC_END}"),
+    "gfdl": (("gfdl", "documentation"), r"(?:(?:gnu )?(?:gfdl|free documentation license)|gnu fdl)(?: version)?(?: ?v?1 [123])?(?: no invariants| invariants)?(?: only| or later)?"),
+    "proprietary": (("proprietary",), r"proprietary license"),
 }
-# Forms in which a name is stated, most trusted first, with the trust in a detection.
+# Ids that are common words or products elsewhere count in a tag only.
+TAG_IDS = {"python": r"python 2 0(?: 1)?", "postgresql": r"postgresql", "openssl": r"openssl", "proprietary": r"licenseref proprietary",
+           "mit": r"x11", "zlib": r"libpng(?: 2 0)?"}
+_ANY = "|".join([*(name for _, name in NAMES.values()), *TAG_IDS.values()])
+# Forms in which a name is stated, most trusted first: words that each holds, pattern, trust in a detection.
+# The group "of", where there is one, is what was detected; a tag can join several licenses.
 FORMS = (
-    (r"spdx license identifier {name}", 1.0),
-    (r"(?:is |are )?(?:re)?distributed under (?:the )?(?:terms of )?(?:the )?{name}(?: licen[cs]e)?", 0.95),
-    (r"(?:is |are )?(?:re)?licensed under (?:the )?(?:terms of )?(?:the )?{name}(?: licen[cs]e)?", 0.95),
-    (r"(?:is |are )?(?:re)?released under (?:the )?(?:terms of )?(?:the )?{name}(?: licen[cs]e)?", 0.95),
-    (r"(?:is |are )?(?:made )?available under (?:the )?(?:terms of )?(?:the )?{name}(?: licen[cs]e)?", 0.9),
-    (r"subject to (?:the )?(?:terms of )?(?:the )?{name}(?: licen[cs]e)?", 0.85),
-    (r"licen[cs]e {name}", 0.8),
-    (r"{name} licen[cs]e", 0.8),
+    (" spdx license identifier ", r"spdx license identifier (?:(?:{any})(?: with(?: [^ ]+){{1,5}}?)? (?:or|and) )*(?P<of>{name})", 1.0),
+    ("distributed under ", r"(?:is |are )?(?:re)?distributed under (?:the )?(?:terms of )?(?:the )?{name}(?: licen[cs]e)?", 0.95),
+    ("licensed under ", r"(?:is |are )?(?:re)?licensed under (?:the )?(?:terms of )?(?:the )?{name}(?: licen[cs]e)?", 0.95),
+    ("released under ", r"(?:is |are )?(?:re)?released under (?:the )?(?:terms of )?(?:the )?{name}(?: licen[cs]e)?", 0.95),
+    ("available under ", r"(?:is |are )?(?:made )?available under (?:the )?(?:terms of )?(?:the )?{name}(?: licen[cs]e)?", 0.9),
+    ("subject to ", r"subject to (?:the )?(?:terms of )?(?:the )?{name}(?: licen[cs]e)?", 0.85),
+    ("licen", r"licen[cs]e {name}", 0.8),
+    ("licen", r"{name} licen[cs]e", 0.8),
 )
 # Every form holds one of these.
 _GATES = (b"licen", b"under", b"subject")
 _WORDS = bytes(c + 32 if 65 <= c <= 90 else c if chr(c).isdigit() and c < 128 or 97 <= c <= 122 or c > 127 else 32 for c in range(256))
 
 
+class Rule(NamedTuple):
+    """A pattern, and what a text must hold for it to match: ``word`` and one of ``keywords``."""
+
+    priority: int
+    word: bytes
+    keywords: tuple[bytes, ...]
+    pattern: re.Pattern
+    label: str
+    trust: float
+
+
+def _rule(priority: int, word: str, keywords: tuple[str, ...], pattern: str, label: str, trust: float) -> Rule:
+    return Rule(priority, word.encode(), tuple(k.encode() for k in keywords),
+                re.compile(rf"(?<= ){pattern}(?= )".encode()), label, trust)
+
+
 @lru_cache(maxsize=1)
-def signature_rules() -> list[tuple[int, bytes, re.Pattern, str, float]]:
-    """(priority, keyword, pattern, label, trust) for every form of every name; small priorities first."""
-    return [(priority, keyword.encode(), re.compile(rf"(?<= ){form.format(name=name)}(?= )".encode()), label, trust)
-            for priority, (form, trust) in enumerate(FORMS) for label, (keyword, name) in NAMES.items()]
+def signature_rules() -> list[Rule]:
+    """A rule for every form of every name; small priorities first."""
+    rules = []
+    for priority, (word, form, trust) in enumerate(FORMS):
+        for label, (keywords, name) in NAMES.items():
+            if priority == 0 and label in TAG_IDS:
+                name = f"(?:{name}|{TAG_IDS[label]})"
+            rules.append(_rule(priority, word, keywords, form.format(name=name, any=_ANY), label, trust))
+    return rules
 
 
 def detections(line: bytes) -> list[tuple[int, int, str, float]]:
     """(start, end, label, trust) of the rules' matches in a line of words, without suppressed ones."""
     held: dict[bytes, bool] = {}
+
+    def holds(word: bytes) -> bool:
+        if word not in held:
+            held[word] = word in line
+        return held[word]
+
     found = []
-    for priority, keyword, pattern, label, trust in signature_rules():
-        if held.setdefault(keyword, keyword in line):
-            found += [(priority, m.start(), m.end(), label, trust) for m in pattern.finditer(line)]
+    for rule in signature_rules():
+        if holds(rule.word) and any(map(holds, rule.keywords)):
+            of = "of" if "of" in rule.pattern.groupindex else 0
+            found += [(rule.priority, m.start(of), m.end(of), rule.label, rule.trust) for m in rule.pattern.finditer(line)]
     kept: list[tuple[int, int, str, float]] = []
     reach: dict[int, int] = {}  # the furthest end of kept intervals by start
     longest = max((end - start for _, start, end, *_ in found), default=0)
