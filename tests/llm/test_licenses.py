@@ -62,3 +62,26 @@ def test_short_names_and_joined_tags():
     assert labels("SPDX-License-Identifier: (MIT OR Apache-2.0)") == "apache,mit"
     assert labels("SPDX-License-Identifier: GPL-2.0-only WITH Classpath-exception-2.0 OR EPL-2.0") == "epl,gpl"
     assert labels("The film takes artistic license, and wages are subject to boost or cut.") == ""
+
+
+@pytest.mark.parametrize(("text", "labels"), [
+    ("Permission is hereby granted, free of charge, to any person obtaining a copy of this software and associated\n"
+     "documentation files (the “Software”), to deal in the Software without restriction", "mit"),
+    ("Permission is hereby granted, free of charge, to any person obtaining a copy of this software and associated\n"
+     "documentation files (the \"Software\"), to deal with the Software without restriction", "ncsa"),
+    (" * Redistributions of source code must retain the above copyright\n *   notice, this list of conditions", "bsd"),
+    ("1. Redistributions of source code must retain the above copyright notice. 2. Redistributions in binary form must reproduce "
+     "the above copyright notice. 3. Say: this product includes software developed by the OpenSSL Project", "openssl"),
+    ("Permission to use, copy, modify, and/or distribute this software for any purpose with or without fee is hereby granted, "
+     "provided that the above copyright notice", "isc"),
+    ("Permission to use, copy, modify, and distribute this software and its documentation for any purpose, without fee, "
+     "and without a written agreement is hereby granted", "postgresql"),
+    ("Permission is hereby granted, free of charge, to any person or organization obtaining a copy of the software and "
+     "accompanying documentation covered by this license", "boost"),
+    ("// you can redistribute it and/or modify\n// it under the terms of the GNU Affero General Public License", "agpl,gpl"),
+    ("You may copy and distribute verbatim copies of the Program’s source code as you receive it", "gpl"),
+    ("This is free and unencumbered software released into the public domain.", "unlicense"),
+    ("see https://creativecommons.org/licenses/by-sa/4.0/", "cc-by-sa"),
+])
+def test_wording_without_a_name_gives_its_license(text, labels):
+    assert scan_text(text.encode())[5] == labels

@@ -1,8 +1,8 @@
-"""Licenses named in documents, by ordered signature rules.
+"""Licenses named or quoted in documents, by ordered signature rules.
 
 Every license has keywords; its rules run only on texts that hold one of them.  Rules
-come in an order of trust: a machine-readable tag, a grant, a title, a bare
-name.  Where detections overlap, one that lies inside a more trusted or
+come in an order of trust: a machine-readable tag, the wording of a license
+text or file header, a grant, a title, a bare name.  Where detections overlap, one that lies inside a more trusted or
 longer one is suppressed.
 """
 
@@ -74,8 +74,82 @@ FORMS = (
     ("licen", r"licen[cs]e {name}", 0.8),
     ("licen", r"{name} licen[cs]e", 0.8),
 )
-# Every form holds one of these.
-_GATES = (b"licen", b"under", b"subject")
+# Sentences of license texts and file headers, which need not name their license: label, words that the text
+# must hold, pattern. Where two licenses share a sentence, the pattern goes on to the words that tell them apart.
+_GRANT = "permission is hereby granted free of charge to any person"
+_SOURCE = "redistributions of source code must retain"
+_USE = "permission to use copy modify"
+_UP_TO = r"(?:[^ ]+ ){0,260}?"
+WORDING = (
+    ("mit", _GRANT, rf"{_GRANT} obtaining (?:a )?copy of this (?:software|work)(?: and associated documentation(?: files)?)?"),
+    ("mit", "to deal in the software without restriction", r"to deal in the software without restriction"),
+    ("mit", "governed by an mit", r"governed by an mit(?: style)? licen[cs]e"),
+    ("mit", "opensource org licenses mit", r"opensource org licenses mit(?: license)?(?: php| html)?"),
+    ("ncsa", "to deal with the software without restriction", rf"{_GRANT} {_UP_TO}to deal with the software without restriction"),
+    ("apache", "as defined by sections 1 through 9", r"terms and conditions for use reproduction and distribution as defined by sections 1 through 9"),
+    ("apache", "each contributor hereby grants to you a perpetual", r"each contributor hereby grants to you a perpetual worldwide non exclusive no charge royalty free irrevocable"),
+    ("apache", "apache org licenses", r"apache org licenses(?: license [12] [01])?"),
+    ("apache", "developed by the apache", rf"{_SOURCE} {_UP_TO}developed by the apache (?:software foundation|group)"),
+    ("gpl", "under the terms of the gnu general public license", r"(?:redistribute it and or modify it )?under the terms of the gnu general public license"),
+    ("gpl", "by contrast the gnu general public license is intended", r"by contrast the gnu general public license is intended to guarantee your freedom"),
+    ("gpl", "the gnu general public license is a free copyleft license", r"the gnu general public license is a free copyleft license for software and other kinds of works"),
+    ("gpl", "verbatim copies of the program s source code", r"you may copy and distribute verbatim copies of the program s source code"),
+    ("gpl", "gnu org licenses", r"gnu org licenses (?:old licenses )?gpl(?: [123] 0)?"),
+    ("lgpl", "under the terms of the gnu l", r"(?:redistribute it and or modify it )?under the terms of the gnu (?:lesser|library) general public license"),
+    ("lgpl", "general public license incorporates", r"this version of the gnu lesser general public license incorporates the terms and conditions"),
+    ("lgpl", "verbatim copies of the library s", r"you may copy and distribute verbatim copies of the library s complete source code"),
+    ("lgpl", "gnu org licenses", r"gnu org licenses (?:old licenses )?lgpl(?: [23] [01])?"),
+    ("agpl", "under the terms of the gnu affero", r"(?:redistribute it and or modify it )?under the terms of the gnu affero general public license"),
+    ("agpl", "the gnu affero general public license is a free", r"the gnu affero general public license is a free copyleft license for software and other kinds of works"),
+    ("agpl", "must prominently offer all users interacting", r"your modified version must prominently offer all users interacting with it remotely through a computer network"),
+    ("agpl", "gnu org licenses", r"gnu org licenses agpl(?: 3 0)?"),
+    ("bsd", _SOURCE, rf"{_SOURCE} the (?:above )?copyright notice"),
+    ("bsd", "redistributions in binary form must reproduce", r"redistributions in binary form must reproduce the above copyright notice"),
+    ("bsd", "redistribution and use in source and binary forms", r"redistribution and use in source and binary forms with or without modification are permitted"),
+    ("bsd", "governed by a bsd", r"governed by a bsd(?: style)? licen[cs]e"),
+    ("bsd", "with or without fee is hereby granted the software",
+     rf"{_USE} and or distribute this software for any purpose with or without fee is hereby granted the software is provided"),
+    ("isc", "with or without fee is hereby granted provided",
+     rf"{_USE} and(?: or)? distribute this software for any purpose with or without fee is hereby granted provided"),
+    ("hpnd", "its documentation for any purpose",
+     rf"{_USE}(?: and)? distribute(?: and sell)? this software and its documentation for any purpose (?:and )?(?:is hereby granted )?without fee"),
+    ("postgresql", "without fee and without a written agreement",
+     rf"{_USE} and distribute this software and its documentation for any purpose without fee and without a written agreement"),
+    ("zlib", "in no event will the authors be held liable", r"in no event will the authors be held liable for any damages arising from the use of this software"),
+    ("zlib", "altered source versions must be plainly marked", r"altered source versions must be plainly marked as such"),
+    ("mpl", "covered software is provided under this license", r"covered software is provided under this license on an as is basis"),
+    ("mpl", "has attached the notice in exhibit a", r"source code form to which the initial contributor has attached the notice in exhibit a"),
+    ("mpl", "mozilla org mpl", r"mozilla org mpl(?: [12] [01])?"),
+    ("epl", "under the terms of this eclipse public license", r"the accompanying program is provided under the terms of this eclipse public license"),
+    ("epl", "eclipse org legal epl", r"eclipse org legal epl(?: v10| v20| 2 0)?"),
+    ("cddl", "the combination of files containing original software", r"the combination of files containing original software with files containing modifications"),
+    ("eupl", "distributed or communicated by the licensor under this", r"the work or software distributed or communicated by the licensor under this licen[cs]e"),
+    ("boost", "to any person or organization obtaining", rf"{_GRANT} or organization obtaining a copy of the software and accompanying documentation"),
+    ("boost", "boost org license", r"boost org license 1 0"),
+    ("artistic", "some semblance of artistic control", r"the copyright holder maintains some semblance of artistic control"),
+    ("artistic", "under which a given free software package may be copied", r"the terms under which a given free software package may be copied modified distributed and or redistributed"),
+    ("unlicense", "free and unencumbered software", r"this is free and unencumbered software released into the public domain"),
+    ("unlicense", "publish use compile sell or distribute this software", r"anyone is free to copy modify publish use compile sell or distribute this software"),
+    ("wtfpl", "you just do what the fuck you want to", r"you just do what the fuck you want to"),
+    ("ofl", "obtaining a copy of the font software", rf"{_GRANT} obtaining a copy of the font software"),
+    ("ofl", "the goals of the open font license", r"the goals of the open font license"),
+    ("python", "psf hereby grants licensee", r"psf hereby grants licensee a nonexclusive royalty free world ?wide license"),
+    ("openssl", "developed by the openssl project", rf"{_SOURCE} {_UP_TO}developed by the openssl project"),
+    ("ms-pl", "conditions and limitations a no trademark license", r"conditions and limitations a no trademark license"),
+    ("ms-rl", "conditions and limitations a reciprocal grants", r"conditions and limitations a reciprocal grants"),
+    ("cc0", "affirmer hereby overtly", r"affirmer hereby overtly fully permanently irrevocably and unconditionally waives"),
+    ("cc0", "creativecommons org publicdomain zero", r"creativecommons org publicdomain zero(?: 1 0)?"),
+    *((f"cc-{kind}", "creativecommons org licenses", rf"creativecommons org licenses {kind.replace('-', ' ')}(?: [1234] [05])?")
+      for kind in ("by-nc-nd", "by-nc-sa", "by-nc", "by-nd", "by-sa", "by")),
+    *((f"cc-{kind}", "terms and conditions of this creative commons", rf"terms and conditions of this {NAMES[f'cc-{kind}'][1]}")
+      for kind in ("by-nc-nd", "by-nc-sa", "by-nc", "by-nd", "by-sa", "by")),
+    ("gfdl", "under the terms of the gnu free documentation", r"modify this document under the terms of the gnu free documentation license"),
+    ("gfdl", "functional and useful document free", r"functional and useful document free in the sense of freedom"),
+    ("proprietary", "unauthorized copying of this", r"unauthorized copying of this (?:file|software|program) via any medium is strictly prohibited"),
+)
+WORDING_TRUST = 0.95
+# Typographic quotes and dashes, which stand for ASCII punctuation in a license text.
+_QUOTES = re.compile(rb"(?: |\xe2\x80[\x90-\x9f])+")
 _WORDS = bytes(c + 32 if 65 <= c <= 90 else c if chr(c).isdigit() and c < 128 or 97 <= c <= 122 or c > 127 else 32 for c in range(256))
 
 
@@ -97,14 +171,15 @@ def _rule(priority: int, word: str, keywords: tuple[str, ...], pattern: str, lab
 
 @lru_cache(maxsize=1)
 def signature_rules() -> list[Rule]:
-    """A rule for every form of every name; small priorities first."""
-    rules = []
-    for priority, (word, form, trust) in enumerate(FORMS):
+    """Rules for the wording of licenses and for every form of every name; small priorities first."""
+    # The wording comes right after the tag, the first form.
+    rules = [_rule(1, word, (word,), pattern, label, WORDING_TRUST) for label, word, pattern in WORDING]
+    for priority, (word, form, trust) in zip((0, *range(2, len(FORMS) + 1)), FORMS, strict=True):
         for label, (keywords, name) in NAMES.items():
             if priority == 0 and label in TAG_IDS:
                 name = f"(?:{name}|{TAG_IDS[label]})"
             rules.append(_rule(priority, word, keywords, form.format(name=name, any=_ANY), label, trust))
-    return rules
+    return sorted(rules, key=lambda rule: rule.priority)
 
 
 def detections(line: bytes) -> list[tuple[int, int, str, float]]:
@@ -135,7 +210,7 @@ def scan_text(text: bytes) -> tuple[int, int, int | None, int | None, str, str,
     """Words, places of phrases with the first and last, labels of the phrases and of all rules, trust."""
     plain = text.translate(_WORDS)
     words = plain.split()
-    line = b" " + b" ".join(words) + b" " if any(k in plain for k in _GATES) else b""
+    line = b" " + b" ".join(words) + b" "
     places, base = [], set()
     if b" license " in line:
         for phrase, label in PHRASES.items():
@@ -145,7 +220,7 @@ def scan_text(text: bytes) -> tuple[int, int, int | None, int | None, str, str,
                 base.add(label)
                 at = line.find(key, at + 1)
     first, last = (line.count(b" ", 0, min(places)), line.count(b" ", 0, max(places))) if places else (None, None)
-    more = detections(line)
+    more = detections(_QUOTES.sub(b" ", line) if b"\xe2\x80" in line else line)
     labels = base | {label for _, _, label, _ in more}
     trust = max([0.8 if base else 0.0, *(t for *_, t in more)])
     return len(words), len(places), first, last, ",".join(sorted(base)), ",".join(sorted(labels)), trust
