@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import random
 
+import numpy as np
 import pytest
 
 from tests.llm.samples import docs_frame, edited, prose
@@ -59,3 +60,13 @@ def test_shuffled_ranges_missing_ids_and_repeated_rows(spark, monkeypatch):
     rows = repeats.remove_repeats(docs_frame(spark, [same] * 5 + [None], [None, 4, 4, 7, 7, None])).collect()
     assert sorted((r.doc_id or 0, len(r.kept)) for r in rows) == [(0, 0), (0, len(same)), (4, len(same)), (4, len(same)), (7, 0), (7, 0)]
     assert repeats.remove_repeats(docs_frame(spark, [])).count() == 0
+
+
+def test_a_passage_in_many_surroundings_gives_as_many_stretches():
+    count, passage = 300_000, prose(4, 20).encode()[:70]
+    texts = [b"%08d" % i + passage for i in range(count)]
+    cut = repeats._together([(t, i, 0) for i, t in enumerate(texts)])
+    rank, stretch, *_, first, _ = repeats._anchors(*cut, 50)
+    ranks, seen = np.unique(rank[first == 0], return_counts=True)
+    same = stretch[(first == 0) & (rank == ranks[seen.argmax()])]
+    assert len(np.unique(same)) == len(same) > count / 2

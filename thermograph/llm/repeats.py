@@ -47,7 +47,8 @@ _M1, _M2, _M3 = _U(0x9E3779B97F4A7C15), _U(0xC2B2AE3D27D4EB4F), _U(0x165667B19E3
 # An odd factor and its inverse modulo 2^64.
 _BASE, _INVERSE = _U(0xD6E8FEB86659FD93), _U(pow(0xD6E8FEB86659FD93, -1, 1 << 64))
 
-_ANCHORS = ("u8", "u8", "i8", "u4", "u1")  # rank, stretch, document, first string, number of further strings
+# Rank, stretch, bytes before and after, document, first string, number of further strings.
+_ANCHORS = ("u8", "u8", "u2", "u2", "i8", "u4", "u1")
 _RANGES = ("i8", "u4", "u4")  # document, from, to
 _STRINGS = ("u8", "i8", "u4")  # rank, document, start
 
@@ -55,7 +56,8 @@ Columns = list[np.ndarray]
 
 
 def _to_blob(columns: Columns, types: tuple[str, ...]) -> bytes:
-    return b"".join(c.astype(t).tobytes() for c, t in zip(columns, types, strict=True))
+    """Columns one after the other, each by its lowest bytes, its second bytes and so on, which compresses well."""
+    return b"".join(c.astype(t).view(np.uint8).reshape(len(c), -1).T.tobytes() for c, t in zip(columns, types, strict=True))
 
 
 def _from_blobs(blobs: list[bytes], types: tuple[str, ...]) -> Columns:
@@ -63,8 +65,9 @@ def _from_blobs(blobs: list[bytes], types: tuple[str, ...]) -> Columns:
     for blob in blobs:
         at, n, columns = 0, len(blob) // width, []
         for t in types:
-            columns.append(np.frombuffer(blob, t, n, at))
-            at += n * np.dtype(t).itemsize
+            size = np.dtype(t).itemsize
+            columns.append(np.frombuffer(blob, np.uint8, n * size, at).reshape(size, n).T.copy().view(t).reshape(n))
+            at += n * size
         parts.append(columns)
     return [np.concatenate(c) for c in zip(*parts, strict=True)] if parts else [np.zeros(0, t) for t in types]
 
@@ -156,8 +159,7 @@ def _anchors(cut: _Slice, starts: np.ndarray, ids: np.ndarray, offsets: np.ndarr
     left = np.where(before >= starts[text], cut.hashes(np.maximum(before, 0), anchor) >> _U(48) | _U(1), _U(0))
     right = np.where(after <= starts[text + 1],
                      cut.hashes(anchor + _GRAM, np.minimum(after, cut.size)) >> _U(48) | _U(1), _U(0))
-    stretch = (cut.hashes(first, last + length) >> _U(32) << _U(32)) | left << _U(16) | right
-    return [grams[anchor], stretch, ids[text], first - starts[text] + offsets[text], last - first]
+    return [grams[anchor], cut.hashes(first, last + length), left, right, ids[text], first - starts[text] + offsets[text], last - first]
 
 
 def _first_of_each(keys: Columns, doc: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -223,14 +225,14 @@ def _find_anchors(docs: DataFrame, length: int, parts: int, slice_bytes: int) ->
             found = [_anchors(*cut, length) for cut in _sliced(batch, length, slice_bytes)]
             if not found:
                 continue
-            rank, stretch, doc, first, more = (np.concatenate(c) for c in zip(*found, strict=True))
+            columns = [np.concatenate(c) for c in zip(*found, strict=True)]
+            rank, stretch, _, _, doc, first, more = columns
             order, low = _first_of_each([rank, stretch], doc)
             again = np.zeros(len(doc), dtype=bool)
             again[order] = doc[order] > low
             cover = _merged(doc[again], first[again], (first + more)[again] + length)
             rows = _dealt(_COVER, cover[0], cover, _RANGES, parts)
-            yield _batch(rows + _dealt(_SEND, rank[~again], [c[~again] for c in (rank, stretch, doc, first, more)],
-                                       _ANCHORS, parts))
+            yield _batch(rows + _dealt(_SEND, rank[~again], [c[~again] for c in columns], _ANCHORS, parts))
 
     return docs.mapInArrow(run, _BLOBS)
 
@@ -240,16 +242,15 @@ def _settle_anchors(sent: DataFrame, length: int, parts: int) -> DataFrame:
 
     def settle(table: pa.Table) -> pa.Table:
         kinds = _kinds(table)
-        rank, stretch, doc, first, more = _from_blobs(kinds[_SEND], _ANCHORS)
+        rank, stretch, left, right, doc, first, more = columns = _from_blobs(kinds[_SEND], _ANCHORS)
         rows = []
         if len(rank):
             order, low = _first_of_each([rank, stretch], doc)
-            rank, stretch, doc, first, more = (c[order] for c in (rank, stretch, doc, first, more))
+            rank, stretch, left, right, doc, first, more = columns = [c[order] for c in columns]
             again = doc > low
             rows = _dealt(_COVER, doc[again], [doc[again], first[again], first[again] + more[again] + length], _RANGES, parts)
-            rank, stretch, doc, first, more = (c[~again] for c in (rank, stretch, doc, first, more))
-            still = (_shared_side(rank, stretch >> _U(16) & _U(0xFFFF), stretch, doc)
-                     | _shared_side(rank, stretch & _U(0xFFFF), stretch, doc))
+            rank, stretch, left, right, doc, first, more = (c[~again] for c in columns)
+            still = _shared_side(rank, left, stretch, doc) | _shared_side(rank, right, stretch, doc)
             rows += _dealt(_OPEN, doc[still], [doc[still], first[still], first[still] + more[still] + 1], _RANGES, parts)
         for blob in kinds[_COVER]:
             cover = _from_blobs([blob], _RANGES)
