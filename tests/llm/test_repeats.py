@@ -43,8 +43,10 @@ def sample_texts():
     return texts
 
 
-@pytest.mark.parametrize("slice_bytes", [1 << 21, 700])
-def test_removed_bytes_equal_those_of_a_full_search(spark, slice_bytes):
+@pytest.mark.parametrize(("slice_bytes", "common"), [(1 << 21, 20), (700, 20), (1 << 21, 3)])
+def test_removed_bytes_equal_those_of_a_full_search(spark, monkeypatch, slice_bytes, common):
+    monkeypatch.setattr(repeats, "SAMPLE", 1.0)
+    monkeypatch.setattr(repeats, "COMMON_LEAST", common)
     texts = sample_texts()
     ids = random.Random(3).sample(range(-50, 1000), len(texts))
     frame = docs_frame(spark, texts, ids).repartition(5)
@@ -70,3 +72,13 @@ def test_a_passage_in_many_surroundings_gives_as_many_stretches():
     ranks, seen = np.unique(rank[first == 0], return_counts=True)
     same = stretch[(first == 0) & (rank == ranks[seen.argmax()])]
     assert len(np.unique(same)) == len(same) > count / 2
+
+
+def test_a_common_passage_sends_few_rows_whatever_surrounds_it(spark, monkeypatch):
+    monkeypatch.setattr(repeats, "SAMPLE", 1.0)
+    passage, count = prose(4, 20), 2000
+    texts = [f"{prose(1000 + i, 12)} {passage} {prose(9000 + i, 12)}" for i in range(count)]
+    docs = docs_frame(spark, texts).selectExpr("doc_id", "cast(text as binary) text").coalesce(1)
+    sent = repeats._find_anchors(docs, 50, 4, 1 << 21, repeats._common_ranks(docs, 50, 1 << 21)).where(f"kind = {repeats._SEND}")
+    ranks = repeats._from_blobs([r.data for r in sent.collect()], repeats._ANCHORS)[0]
+    assert np.unique(ranks, return_counts=True)[1].max() < count / 50

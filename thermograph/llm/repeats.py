@@ -19,8 +19,11 @@ eighteen is ranked instead of all.
    previous, bytes recurs; these bytes make up half of what is missing.
 3. Every string around those anchors is ranked in full.
 
-Tasks send columns of numbers, dealt by hash, and send a stretch at most once
-per batch, so that a passage in a third of all documents burdens no task.
+Tasks send columns of numbers, dealt by hash, and send a stretch or string at
+most once per batch: what its other documents there lose is known at once.
+Anchors whose 16 bytes a sample finds in many documents skip steps 1 and 2,
+since their stretches may all differ.  So a passage in a third of all documents
+burdens no task, whatever surrounds it.
 """
 
 from __future__ import annotations
@@ -39,6 +42,8 @@ _GRAM = 16
 SLICE_BYTES = 1 << 21  # bytes looked at together, which bounds a task's memory
 # Ranges of this many bytes at most are sent to every task; more are joined by a shuffle.
 BROADCAST_BYTES = 64 << 20
+# Anchors in at least this share of a sample of the documents, and in so many of it, are ranked string by string.
+COMMON_SHARE, COMMON_LEAST, SAMPLE = 0.01, 20, 0.01
 _BLOBS = "kind int, part int, data binary"
 _SEND, _COVER, _OPEN, _TEXT = range(4)
 
@@ -217,8 +222,27 @@ def _merged(doc: np.ndarray, start: np.ndarray, end: np.ndarray) -> Columns:
     return [doc[first], start[first], reach[np.r_[first[1:] - 1, len(doc) - 1]]]
 
 
-def _find_anchors(docs: DataFrame, length: int, parts: int, slice_bytes: int) -> DataFrame:
-    """First ranking; what a batch can settle on its own goes out as ranges."""
+def _common_ranks(docs: DataFrame, length: int, slice_bytes: int) -> np.ndarray:
+    """Sorted ranks of anchors that many documents share; their number is bounded by the anchors of a document."""
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for cut in _sliced(batch, length, slice_bytes):
+                rank, _, _, _, doc, _, _ = _anchors(*cut, length)
+                order = np.lexsort((doc, rank))
+                rank, doc = rank[order], doc[order]
+                new = np.r_[True, (rank[1:] != rank[:-1]) | (doc[1:] != doc[:-1])][: len(rank)]
+                ranks, count = np.unique(rank[new], return_counts=True)
+                yield pa.RecordBatch.from_arrays([pa.array(ranks.view(np.int64)), pa.array(count)], ["rank", "n"])
+
+    least = max(COMMON_LEAST, COMMON_SHARE * SAMPLE * docs.count())
+    counts = docs.sample(SAMPLE, seed=1).mapInArrow(run, "rank long, n long").groupBy("rank").agg(F.sum("n").alias("n"))
+    ranks = [r["rank"] for r in counts.where(F.col("n") >= least).collect()]
+    return np.sort(np.array(ranks, dtype=np.int64).view(_U))
+
+
+def _find_anchors(docs: DataFrame, length: int, parts: int, slice_bytes: int, common: np.ndarray) -> DataFrame:
+    """First ranking; what a batch can settle on its own goes out as ranges, as do the strings around common anchors."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -232,11 +256,24 @@ def _find_anchors(docs: DataFrame, length: int, parts: int, slice_bytes: int) ->
             again[order] = doc[order] > low
             cover = _merged(doc[again], first[again], (first + more)[again] + length)
             rows = _dealt(_COVER, cover[0], cover, _RANGES, parts)
-            yield _batch(rows + _dealt(_SEND, rank[~again], [c[~again] for c in columns], _ANCHORS, parts))
+            often = np.isin(rank, common)
+            still, send = often & ~again, ~often & ~again
+            rows += _dealt(_OPEN, doc[still], [doc[still], first[still], first[still] + more[still] + 1], _RANGES, parts)
+            yield _batch(rows + _dealt(_SEND, rank[send], [c[send] for c in columns], _ANCHORS, parts))
 
     return docs.mapInArrow(run, _BLOBS)
 
 
+def _passed_on(kinds: dict[int, list[bytes]], parts: int) -> list[tuple]:
+    """Rows of the ranges that were known before, dealt by document."""
+    rows = []
+    for kind in (_COVER, _OPEN):
+        for blob in kinds[kind]:
+            ranges = _from_blobs([blob], _RANGES)
+            rows += _dealt(kind, ranges[0], ranges, _RANGES, parts)
+    return rows
+
+
 def _settle_anchors(sent: DataFrame, length: int, parts: int) -> DataFrame:
     """Ranges that earlier documents repeat in full, and stretches whose strings must be ranked one by one."""
 
@@ -252,9 +289,7 @@ def _settle_anchors(sent: DataFrame, length: int, parts: int) -> DataFrame:
             rank, stretch, left, right, doc, first, more = (c[~again] for c in columns)
             still = _shared_side(rank, left, stretch, doc) | _shared_side(rank, right, stretch, doc)
             rows += _dealt(_OPEN, doc[still], [doc[still], first[still], first[still] + more[still] + 1], _RANGES, parts)
-        for blob in kinds[_COVER]:
-            cover = _from_blobs([blob], _RANGES)
-            rows += _dealt(_COVER, cover[0], cover, _RANGES, parts)
+        rows += _passed_on(kinds, parts)
         return pa.Table.from_batches([_batch(rows)])
 
     return sent.groupBy("part").applyInArrow(settle, _BLOBS)
@@ -289,6 +324,13 @@ def _with_ranges(docs: DataFrame, ranges: DataFrame, how: str) -> DataFrame:
 def _rank_strings(docs: DataFrame, length: int, parts: int) -> DataFrame:
     """Rank every string that starts in the documents' ranges; returns ranges that earlier documents hold."""
 
+    def split(columns: Columns) -> tuple[Columns, Columns]:
+        """Ranges that a smaller document repeats, and the strings of the smallest documents."""
+        order, low = _first_of_each([columns[0]], columns[1])
+        rank, doc, start = (c[order] for c in columns)
+        again = doc > low
+        return _merged(doc[again], start[again], start[again] + length), [c[~again] for c in (rank, doc, start)]
+
     def strings(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             found = []
@@ -305,15 +347,14 @@ def _rank_strings(docs: DataFrame, length: int, parts: int) -> DataFrame:
                 inner = np.arange(len(text)) - np.repeat(np.cumsum(counts) - counts, counts)
                 start = starts[text] + inner
                 columns = [cut.hashes(start, start + length), ids[text], offsets[text] + inner]
-                yield _batch(_dealt(_SEND, columns[0], columns, _STRINGS, parts))
+                cover, (rank, doc, start) = split(columns)
+                yield _batch(_dealt(_COVER, cover[0], cover, _RANGES, parts)
+                             + _dealt(_SEND, rank, [rank, doc, start], _STRINGS, parts))
 
     def settle(table: pa.Table) -> pa.Table:
-        rank, doc, start = _from_blobs(_kinds(table)[_SEND], _STRINGS)
-        order, low = _first_of_each([rank], doc)
-        doc, start = doc[order], start[order]
-        again = doc > low
-        cover = _merged(doc[again], start[again], start[again] + length)
-        return pa.Table.from_batches([_batch(_dealt(_COVER, cover[0], cover, _RANGES, parts))])
+        kinds = _kinds(table)
+        cover, _ = split(_from_blobs(kinds[_SEND], _STRINGS))
+        return pa.Table.from_batches([_batch(_dealt(_COVER, cover[0], cover, _RANGES, parts) + _passed_on(kinds, parts))])
 
     return docs.mapInArrow(strings, _BLOBS).groupBy("part").applyInArrow(settle, _BLOBS)
 
@@ -324,7 +365,8 @@ def repeated_ranges(docs: DataFrame, length: int = 50, slice_bytes: int = SLICE_
         raise ValueError(f"length must be at least {2 * _GRAM + 2}")
     docs = docs.where("doc_id is not null")
     parts = 4 * docs.rdd.getNumPartitions()
-    first = materialize(_by_document(_settle_anchors(_find_anchors(docs, length, parts, slice_bytes), length, parts)))
+    found = _find_anchors(docs, length, parts, slice_bytes, _common_ranks(docs, length, slice_bytes))
+    first = materialize(_by_document(_settle_anchors(found, length, parts)))
     open_docs = _with_ranges(docs, first.where(F.col("kind") == _OPEN), "inner")
     more = _by_document(_rank_strings(open_docs, length, parts))
     both = first.where(F.col("kind") == _COVER).unionByName(more)
