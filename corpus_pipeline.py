@@ -7,6 +7,9 @@ again for the next, so that a lost executor costs one stage at most.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+from functools import wraps
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -16,6 +19,29 @@ from thermograph.session import new_run_dir, table_path
 # Documents dropped by id: a list of up to so many is sent to every task.
 BROADCAST_IDS = 1_000_000
 
+Stage = Callable[[SparkSession, DataFrame, str], DataFrame]
+
+
+def _row_by_row(stage: Stage) -> Stage:
+    """Let a stage that decides by doc_id decide on every row, also where ids are missing or repeated.
+
+    Such tables are stored with a unique key in the order of their ids, rows
+    without an id last, and the key takes the id's place during the stage.
+    """
+
+    @wraps(stage)
+    def run(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
+        if docs.groupBy("doc_id").count().where("doc_id is null or count > 1").isEmpty():
+            return stage(spark, docs, data_dir)
+        given = max(docs.columns, key=len) + "_given"  # longer than every other name
+        folder = new_run_dir(spark, "keyed")
+        ordered = docs.orderBy(F.col("doc_id").asc_nulls_last(), F.xxhash64("text"))
+        ordered.withColumns({given: F.col("doc_id"), "doc_id": F.monotonically_increasing_id()}).write.parquet(f"{folder}/docs")
+        kept = stage(spark, spark.read.parquet(f"{folder}/docs"), data_dir)
+        return kept.select(*[F.col(given).alias(c) if c == "doc_id" else F.col(c) for c in docs.columns])
+
+    return run
+
 
 def _without(docs: DataFrame, ids: DataFrame) -> DataFrame:
     return docs.join(decontaminate.bounded(ids.select("doc_id").distinct(), BROADCAST_IDS), "doc_id", "left_anti").select(docs.columns)
@@ -29,17 +55,20 @@ def good_documents(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataF
     return verdicts.where("kept").select("doc_id.*")
 
 
+@_row_by_row
 def one_of_each_group(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """The document with the smallest id of every group of near duplicates."""
     groups = simhash.near_duplicates(docs, shingle_words=4, radius=4)
     return _without(docs, simhash.materialize(groups.where("doc_id <> component_id")))
 
 
+@_row_by_row
 def without_repeated_strings(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """All documents, without the long strings that an earlier document holds."""
     return repeats.cut_repeats(docs, length=50).withColumn("n_chars", F.length("text").cast("long")).select(docs.columns)
 
 
+@_row_by_row
 def without_benchmark_items(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Documents that hold no item of the benchmark."""
     items = spark.read.parquet(table_path(data_dir, "benchmark"))
