@@ -10,6 +10,7 @@ import numpy as np
 from tokenizers import Tokenizer
 
 from tests.llm.samples import docs_frame, prose
+from thermograph.llm import packing
 from thermograph.llm.packing import best_fit_decreasing, lower_bound, pack_pieces, token_pieces
 from thermograph.llm.tokens import text_encoder, tokenizer_json
 
@@ -91,3 +92,10 @@ def test_groups_exchange_until_few_sequences_are_left(spark):
     assert sorted((r.name, r.length) for r in rows) == list(enumerate(lengths))
     assert check_places(rows, 100) <= lower_bound(np.array(lengths), 100) + 1
     assert pack_pieces(spark.createDataFrame([], "length long"), 100).count() == 0
+
+
+def test_a_gap_to_the_bound_is_stored(spark, scratch, monkeypatch):
+    monkeypatch.setattr(packing, "new_run_dir", lambda _, name: f"{scratch}/{name}")
+    rows = pack_pieces(spark.createDataFrame([(n,) for n in [9, 8, 8, 8, 5, 3, 2]], "length long"), 15).collect()
+    assert len({r.sequence_id for r in rows}) == 4
+    assert [tuple(r) for r in spark.read.parquet(f"{scratch}/packing_bound/bound").collect()] == [(4, 3)]

@@ -5,7 +5,8 @@ best-fit decreasing.  A lower bound from dual feasible functions then
 certifies the group's number of sequences.  A certified group keeps its
 sequences apart from the emptiest one; a group with a gap to its bound keeps
 only full sequences.  What groups give away is dealt anew and packed again,
-until one group takes all that is left.
+until one group takes all that is left.  The number of sequences and the bound
+of the whole table are stored beside the result.
 """
 
 from __future__ import annotations
@@ -19,6 +20,7 @@ from pyspark.sql import functions as F
 
 from thermograph.llm.tokens import text_encoder, tokenizer_json
 from thermograph.operators.joins import materialize
+from thermograph.session import new_run_dir
 
 GROUP_PIECES = 100_000
 MAX_ROUNDS = 6
@@ -61,7 +63,11 @@ def lower_bound(lengths: np.ndarray, capacity: int) -> int:
     lengths above capacity - t count as a whole sequence, lengths below t as
     nothing, the others as they are.
     """
-    count = np.bincount(lengths, minlength=capacity + 1)
+    return _bound_of_counts(np.bincount(lengths, minlength=capacity + 1), capacity)
+
+
+def _bound_of_counts(count: np.ndarray, capacity: int) -> int:
+    """The same for the number of pieces of every length from 0 to ``capacity``."""
     tokens = np.cumsum(count * np.arange(capacity + 1))
     t = np.arange(capacity // 2 + 1)
     large = count.sum() - np.cumsum(count)[capacity - t]
@@ -100,6 +106,15 @@ def _settled(lengths: np.ndarray, free: np.ndarray, capacity: int) -> np.ndarray
     return keep
 
 
+def packing_bound(packed: DataFrame, capacity: int) -> tuple[int, int]:
+    """Number of sequences of packed pieces, and the least that any packing of them needs."""
+    rows = packed.groupBy("length").agg(F.count("*").alias("n"), F.count_if(F.col("offset") == 0).alias("first")).collect()
+    count = np.zeros(capacity + 1, dtype=np.int64)
+    for row in rows:
+        count[row["length"]] = row["n"]
+    return sum(row["first"] for row in rows), _bound_of_counts(count, capacity)
+
+
 def _packer(names: list[str], capacity: int, turn: int, last: bool) -> Callable[[pa.Table], pa.Table]:
     """Packs one group; sequence_id is null for pieces to be packed again."""
 
@@ -121,7 +136,9 @@ def pack_pieces(pieces: DataFrame, capacity: int = 2048, group_pieces: int = GRO
     ``pieces`` needs a column length between 1 and ``capacity``; every other
     column is carried along and comes back unchanged.  Adds sequence_id and
     offset, which must not be columns already; the pieces of a sequence fill
-    it from 0 without gaps.  An empty table gives an empty result.
+    it from 0 without gaps.  An empty table gives an empty result.  A table
+    with n_sequences and lower_bound goes to a new folder packing_bound of the
+    run's output, where a gap between the two shows.
     """
     names = pieces.columns
     schema = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in pieces.schema.fields)
@@ -135,6 +152,9 @@ def pack_pieces(pieces: DataFrame, capacity: int = 2048, group_pieces: int = GRO
         now = packed.where("sequence_id is not null")
         placed = now if placed is None else placed.unionByName(now)
         if last:
+            spark = pieces.sparkSession
+            spark.createDataFrame([packing_bound(placed, capacity)], "n_sequences long, lower_bound long").write.parquet(
+                f"{new_run_dir(spark, 'packing_bound')}/bound")
             return placed
         left = packed.where("sequence_id is null").select(*names)
     raise ValueError("max_rounds must be at least 1")
