@@ -1,4 +1,4 @@
-"""Binary files that tasks write to, and read from, the cluster's shared folder."""
+"""Files and tables that tasks write to, and read from, the cluster's shared folder."""
 
 from __future__ import annotations
 
@@ -6,6 +6,20 @@ import re
 
 import pyarrow as pa
 from pyarrow.fs import FileSystem
+from pyspark.sql import DataFrame
+
+from thermograph.session import new_run_dir
+
+
+def stored(df: DataFrame, name: str) -> DataFrame:
+    """``df`` written to a new folder and read again.
+
+    In a loop with joins this is better than a checkpoint, whose estimated size
+    is that of the plan behind it and grows with every join.
+    """
+    folder = new_run_dir(df.sparkSession, name)
+    df.write.parquet(folder)
+    return df.sparkSession.read.schema(df.schema).parquet(folder)
 
 
 def _located(path: str) -> tuple[FileSystem, str]:
