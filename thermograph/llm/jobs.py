@@ -5,7 +5,21 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from thermograph.llm import decontaminate, languages, licenses, packing, quality, repeats, simhash, token_files, urls, warc
+from thermograph.llm import (
+    decontaminate,
+    fingerprints,
+    languages,
+    licenses,
+    packing,
+    phrases,
+    quality,
+    repeats,
+    resampling,
+    simhash,
+    token_files,
+    urls,
+    warc,
+)
 from thermograph.session import table_path
 
 # Hosts and paths that are known to be good or bad.
@@ -78,3 +92,18 @@ def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
 def document_licenses(spark: SparkSession, data_dir: str) -> DataFrame:
     """Licenses named in every document."""
     return licenses.scan_licenses(_read(spark, data_dir, "documents"))
+
+
+def collocations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The 2000 strongest collocations of two or three words of every language."""
+    return phrases.mine_collocations(_read(spark, data_dir, "documents"), max_words=3, min_count=10, top=2000)
+
+
+def resampled_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Importance of every document for the benchmark's distribution, and the tenth of them that is drawn."""
+    return resampling.resample(_read(spark, data_dir, "documents"), _read(spark, data_dir, "benchmark"), percent=10, min_words=20)
+
+
+def compared_fingerprints(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Fingerprint of every document, and how alike it is to an edited version and to the next document."""
+    return fingerprints.compare_with_edits(_read(spark, data_dir, "documents"))
