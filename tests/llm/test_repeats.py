@@ -82,3 +82,10 @@ def test_a_common_passage_sends_few_rows_whatever_surrounds_it(spark, monkeypatc
     sent = repeats._find_anchors(docs, 50, 4, 1 << 21, repeats._common_ranks(docs, 50, 1 << 21)).where(f"kind = {repeats._SEND}")
     ranks = repeats._from_blobs([r.data for r in sent.collect()], repeats._ANCHORS)[0]
     assert np.unique(ranks, return_counts=True)[1].max() < count / 50
+
+
+def test_the_ends_of_two_cut_characters_do_not_make_a_new_one(spark):
+    first, second = "\u0129" + "x" * 60 + "\u00e8", "\u0129" + "y" * 9
+    ranges = np.array([[1, 63]], dtype="<u4").tobytes()
+    frame = spark.createDataFrame([(first.encode(), ranges), (second.encode(), b"")], "text binary, ranges binary")
+    assert [r[0] for r in frame.select(repeats._cut_text("text", "ranges")).collect()] == ["", second]

@@ -39,11 +39,13 @@ from pyspark.sql import types as T
 from thermograph.operators.joins import materialize
 
 _GRAM = 16
-SLICE_BYTES = 1 << 21  # bytes looked at together, which bounds a task's memory
+SLICE_BYTES = 1 << 18  # bytes hashed together, which bounds a task's memory
+HELD_ANCHORS = 500_000  # anchors that a task keeps before it sends them, at 33 bytes each
 # Ranges of this many bytes at most are sent to every task; more are joined by a shuffle.
 BROADCAST_BYTES = 64 << 20
-# Anchors in at least this share of a sample of the documents, and in so many of it, are ranked string by string.
-COMMON_SHARE, COMMON_LEAST, SAMPLE = 0.01, 20, 0.01
+# Anchors in at least this share of the documents, or in so many of them, are ranked string by string.  They are
+# found in a sample, of which they must be in COMMON_LEAST documents.
+COMMON_SHARE, COMMON_ROWS, COMMON_LEAST, SAMPLE = 0.01, 1_000_000, 20, 0.01
 _BLOBS = "kind int, part int, data binary"
 _SEND, _COVER, _OPEN, _TEXT = range(4)
 
@@ -55,7 +57,7 @@ _BASE, _INVERSE = _U(0xD6E8FEB86659FD93), _U(pow(0xD6E8FEB86659FD93, -1, 1 << 64
 # Rank, stretch, bytes before and after, document, first string, number of further strings.
 _ANCHORS = ("u8", "u8", "u2", "u2", "i8", "u4", "u1")
 _RANGES = ("i8", "u4", "u4")  # document, from, to
-_STRINGS = ("u8", "i8", "u4")  # rank, document, start
+_STRINGS = ("u8", "u4", "i8", "u4")  # rank, second hash, document, start
 
 Columns = list[np.ndarray]
 
@@ -103,6 +105,13 @@ class _Slice:
         words = np.ndarray((self.size + 8,), "<u8", self._bytes, strides=(1,))
         return _mix(words[: self.size] * _M1 + _mix(words[8:] * _M2))
 
+    def second_hashes(self, start: np.ndarray, length: int) -> np.ndarray:
+        """Hash of the ``length`` bytes from every start on, made in another way than ``hashes``."""
+        grams, out = self.grams(), np.zeros(len(start), dtype=_U)
+        for at in [*range(0, length - _GRAM, _GRAM), length - _GRAM]:
+            out = _mix(out * _M1 + grams[start + at])
+        return out >> _U(32)
+
     def hashes(self, start: np.ndarray, end: np.ndarray) -> np.ndarray:
         return _mix((self._sums[end] - self._sums[start]) * self._inverse[start] + (end - start).astype(_U) * _M2)
 
@@ -164,7 +173,8 @@ def _anchors(cut: _Slice, starts: np.ndarray, ids: np.ndarray, offsets: np.ndarr
     left = np.where(before >= starts[text], cut.hashes(np.maximum(before, 0), anchor) >> _U(48) | _U(1), _U(0))
     right = np.where(after <= starts[text + 1],
                      cut.hashes(anchor + _GRAM, np.minimum(after, cut.size)) >> _U(48) | _U(1), _U(0))
-    return [grams[anchor], cut.hashes(first, last + length), left, right, ids[text], first - starts[text] + offsets[text], last - first]
+    columns = [grams[anchor], cut.hashes(first, last + length), left, right, ids[text], first - starts[text] + offsets[text], last - first]
+    return [c.astype(t) for c, t in zip(columns, _ANCHORS, strict=True)]
 
 
 def _first_of_each(keys: Columns, doc: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -235,31 +245,45 @@ def _common_ranks(docs: DataFrame, length: int, slice_bytes: int) -> np.ndarray:
                 ranks, count = np.unique(rank[new], return_counts=True)
                 yield pa.RecordBatch.from_arrays([pa.array(ranks.view(np.int64)), pa.array(count)], ["rank", "n"])
 
-    least = max(COMMON_LEAST, COMMON_SHARE * SAMPLE * docs.count())
+    least = max(COMMON_LEAST, SAMPLE * min(COMMON_SHARE * docs.count(), COMMON_ROWS))
     counts = docs.sample(SAMPLE, seed=1).mapInArrow(run, "rank long, n long").groupBy("rank").agg(F.sum("n").alias("n"))
     ranks = [r["rank"] for r in counts.where(F.col("n") >= least).collect()]
     return np.sort(np.array(ranks, dtype=np.int64).view(_U))
 
 
+def _held(anchors: Iterator[Columns]) -> Iterator[Columns]:
+    """Columns of up to about ``HELD_ANCHORS`` anchors together."""
+    found, size = [], 0
+    for columns in anchors:
+        found.append(columns)
+        size += len(columns[0])
+        if size >= HELD_ANCHORS:
+            yield [np.concatenate(c) for c in zip(*found, strict=True)]
+            found, size = [], 0
+    if found:
+        yield [np.concatenate(c) for c in zip(*found, strict=True)]
+
+
 def _find_anchors(docs: DataFrame, length: int, parts: int, slice_bytes: int, common: np.ndarray) -> DataFrame:
     """First ranking; what a batch can settle on its own goes out as ranges, as do the strings around common anchors."""
 
+    def rows(columns: Columns) -> pa.RecordBatch:
+        rank, stretch, _, _, doc, first, more = columns
+        order, low = _first_of_each([rank, stretch], doc)
+        again = np.zeros(len(doc), dtype=bool)
+        again[order] = doc[order] > low
+        del order, low
+        end = first.astype(np.int64) + more
+        cover = _merged(doc[again], first[again], end[again] + length)
+        out = _dealt(_COVER, cover[0], cover, _RANGES, parts)
+        often = np.isin(rank, common)
+        still, send = often & ~again, ~often & ~again
+        out += _dealt(_OPEN, doc[still], [doc[still], first[still], end[still] + 1], _RANGES, parts)
+        return _batch(out + _dealt(_SEND, rank[send], [c[send] for c in columns], _ANCHORS, parts))
+
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            found = [_anchors(*cut, length) for cut in _sliced(batch, length, slice_bytes)]
-            if not found:
-                continue
-            columns = [np.concatenate(c) for c in zip(*found, strict=True)]
-            rank, stretch, _, _, doc, first, more = columns
-            order, low = _first_of_each([rank, stretch], doc)
-            again = np.zeros(len(doc), dtype=bool)
-            again[order] = doc[order] > low
-            cover = _merged(doc[again], first[again], (first + more)[again] + length)
-            rows = _dealt(_COVER, cover[0], cover, _RANGES, parts)
-            often = np.isin(rank, common)
-            still, send = often & ~again, ~often & ~again
-            rows += _dealt(_OPEN, doc[still], [doc[still], first[still], first[still] + more[still] + 1], _RANGES, parts)
-            yield _batch(rows + _dealt(_SEND, rank[send], [c[send] for c in columns], _ANCHORS, parts))
+            yield from map(rows, _held(_anchors(*cut, length) for cut in _sliced(batch, length, slice_bytes)))
 
     return docs.mapInArrow(run, _BLOBS)
 
@@ -326,10 +350,10 @@ def _rank_strings(docs: DataFrame, length: int, parts: int) -> DataFrame:
 
     def split(columns: Columns) -> tuple[Columns, Columns]:
         """Ranges that a smaller document repeats, and the strings of the smallest documents."""
-        order, low = _first_of_each([columns[0]], columns[1])
-        rank, doc, start = (c[order] for c in columns)
+        order, low = _first_of_each(columns[:2], columns[2])
+        rank, second, doc, start = (c[order] for c in columns)
         again = doc > low
-        return _merged(doc[again], start[again], start[again] + length), [c[~again] for c in (rank, doc, start)]
+        return _merged(doc[again], start[again], start[again] + length), [c[~again] for c in (rank, second, doc, start)]
 
     def strings(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -346,10 +370,8 @@ def _rank_strings(docs: DataFrame, length: int, parts: int) -> DataFrame:
                 text = np.repeat(np.arange(len(ids)), counts)
                 inner = np.arange(len(text)) - np.repeat(np.cumsum(counts) - counts, counts)
                 start = starts[text] + inner
-                columns = [cut.hashes(start, start + length), ids[text], offsets[text] + inner]
-                cover, (rank, doc, start) = split(columns)
-                yield _batch(_dealt(_COVER, cover[0], cover, _RANGES, parts)
-                             + _dealt(_SEND, rank, [rank, doc, start], _STRINGS, parts))
+                cover, left = split([cut.hashes(start, start + length), cut.second_hashes(start, length), ids[text], offsets[text] + inner])
+                yield _batch(_dealt(_COVER, cover[0], cover, _RANGES, parts) + _dealt(_SEND, left[0], left, _STRINGS, parts))
 
     def settle(table: pa.Table) -> pa.Table:
         kinds = _kinds(table)
@@ -405,12 +427,12 @@ def cut_repeats(docs: DataFrame, length: int = 50) -> DataFrame:
     return cut.select(*[text.alias(c) if c == "text" else F.col("row")[c].alias(c) for c in docs.columns])
 
 
-def _remaining(text: bytes, ranges: bytes) -> tuple[bytes, int]:
-    """The text without its ranges, and how many ranges that were."""
+def _remaining(text: bytes, ranges: bytes) -> tuple[list[bytes], int]:
+    """The pieces of the text between its ranges, and how many ranges that were."""
     pairs = np.frombuffer(ranges, "<u4").reshape(-1, 2).astype(np.int64)
     _, start, end = _merged(np.zeros(len(pairs), np.int64), pairs[:, 0], pairs[:, 1])
     edges = [0, *np.minimum(np.stack([start, end], axis=1).ravel(), len(text)).tolist(), len(text)]
-    return b"".join(text[a:b] for a, b in zip(edges[::2], edges[1::2], strict=True)), int((start < len(text)).sum())
+    return [text[a:b] for a, b in zip(edges[::2], edges[1::2], strict=True)], int((start < len(text)).sum())
 
 
 @F.arrow_udf(T.StructType([T.StructField("kept", T.BinaryType()), *[
@@ -419,7 +441,8 @@ def _cut(texts: pa.Array, ranges: pa.Array) -> pa.Array:
     rows = []
     for text, own in zip(texts, ranges, strict=True):
         text = text.as_py() or b""
-        kept, spans = _remaining(text, own.as_py() or b"")
+        pieces, spans = _remaining(text, own.as_py() or b"")
+        kept = b"".join(pieces)
         rows.append((kept, len(text), len(text) - len(kept), spans))
     kept, *numbers = zip(*rows, strict=True) if rows else ((), (), (), ())
     return pa.StructArray.from_arrays([pa.array(kept, pa.binary()), *[pa.array(n, pa.int64()) for n in numbers]],
@@ -428,5 +451,6 @@ def _cut(texts: pa.Array, ranges: pa.Array) -> pa.Array:
 
 @F.arrow_udf(T.StringType())
 def _cut_text(texts: pa.Array, ranges: pa.Array) -> pa.Array:
-    return pa.array([_remaining(text.as_py() or b"", own.as_py() or b"")[0].decode(errors="ignore")
+    # Pieces are decoded one by one, so that the ends of two cut characters never make a new one.
+    return pa.array(["".join(piece.decode(errors="ignore") for piece in _remaining(text.as_py() or b"", own.as_py() or b"")[0])
                      for text, own in zip(texts, ranges, strict=True)], pa.string())
