@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from tests.fixtures import GOLDEN, NULLS, readings
 from tests.helpers import bag, rows
 from thermograph.operators import ordering
-from thermograph.plans import jobs
+from thermograph.plans import jobs, store_jobs
 
 
 def _sort_key(row):
@@ -44,7 +44,7 @@ def test_readings_sorted_job_keeps_every_row(spark, sf0001):
 
 def test_table_write_and_scan_jobs(spark, sf0001):
     source = jobs._readings(spark, sf0001)
-    report = {r[0]: r[1] for r in rows(jobs.readings_table_write(spark, sf0001))}
+    report = {r[0]: r[1] for r in rows(store_jobs.readings_table_write(spark, sf0001))}
     assert sum(report.values()) == source.count()
     assert report == {r[0]: r[1] for r in rows(source.groupBy("year").count())}
     assert bag(jobs.readings_table_scan(spark, sf0001)) == bag(source)
@@ -65,7 +65,7 @@ def test_record_export_job_round_trips(spark, sf0001):
 
 def test_load_collection_append_job(spark, sf0001):
     existing = jobs._documents(spark, sf0001)
-    after = jobs.load_collection_append(spark, sf0001)
+    after = store_jobs.load_collection_append(spark, sf0001)
     top = existing.agg(F.max("load_run")).first()[0]
     new = after.where(F.col("load_run") > top)
     accepted = jobs.ingest_lines_strict(spark, sf0001)

@@ -17,39 +17,42 @@ _INF = float("inf")
 def yearly_median(readings: DataFrame, min_quality: float = TRUSTED_QUALITY) -> DataFrame:
     """Exact median trusted temperature per year, computed without any big group.
 
-    1. Trusted readings are counted per distinct (year, temperature); the
-       partial aggregate collapses repeats before the shuffle.
-    2. The distinct values are range-partitioned by (year, temperature) and
-       stored, so every task holds a sorted slice and recomputation cannot
+    NaN sorts last; an even count gives the mean of the two middle values (NaN
+    if either is NaN).
+    """
+    values = counted(quality_gate(readings, min_quality)).select(YEAR, F.col(TEMPERATURE).alias("value"))
+    return exact_median(values.groupBy(YEAR, "value").agg(F.count(F.lit(1)).alias("n")), YEAR)
+
+
+def exact_median(values: DataFrame, key: str) -> DataFrame:
+    """(key, median) of values given with how often each occurs, as (key, value, n).
+
+    1. The distinct values are range-partitioned by key and value and stored,
+       so every task holds a sorted slice and recomputation cannot
        move a value to another slice.
-    3. Each slice's per-year total, prefix-summed over the slices of that
-       year, gives the slice's offset; a running sum inside the slice then
-       gives every value's first and last position in its year.  Slices
+    2. Each slice's total per key, prefix-summed over the slices of that
+       key, gives the slice's offset; a running sum inside the slice then
+       gives every value's first and last position under its key.  Slices
        cover contiguous ranges, so the offset table has at most one row per
-       slice and year boundary, and is joined back as a broadcast.
-    4. The one or two middle positions are looked up per year.
+       slice and key boundary.
+    3. The one or two middle positions are looked up per key.
 
-    No task ever holds more than one slice, however many readings or
-    distinct temperatures a year has.  NaN sorts last; an even count gives
-    the mean of the two middle values (NaN if either is NaN).
+    No task ever holds more than one slice, however many values a key has.
     """
-    temp = F.col(TEMPERATURE)
-    values = (counted(quality_gate(readings, min_quality))
-              .groupBy(YEAR, TEMPERATURE).agg(F.count(F.lit(1)).alias("__n")))
-    sliced = materialize(values.repartitionByRange(YEAR, TEMPERATURE)
+    sliced = materialize(values.repartitionByRange(key, "value")
                          .withColumn("__slice", F.spark_partition_id()))
-    slice_totals = sliced.groupBy(YEAR, "__slice").agg(F.sum("__n").alias("__slice_n"))
-    earlier = Window.partitionBy(YEAR).orderBy("__slice").rowsBetween(
+    slice_totals = sliced.groupBy(key, "__slice").agg(F.sum("n").alias("__slice_n"))
+    earlier = Window.partitionBy(key).orderBy("__slice").rowsBetween(
         Window.unboundedPreceding, -1)
     offsets = slice_totals.select(
-        YEAR, "__slice",
+        key, "__slice",
         F.coalesce(F.sum("__slice_n").over(earlier), F.lit(0)).alias("__offset"),
-        F.sum("__slice_n").over(Window.partitionBy(YEAR)).alias("__total"))
-    within = Window.partitionBy(YEAR, "__slice").orderBy(TEMPERATURE).rowsBetween(
+        F.sum("__slice_n").over(Window.partitionBy(key)).alias("__total"))
+    within = Window.partitionBy(key, "__slice").orderBy("value").rowsBetween(
         Window.unboundedPreceding, 0)
-    positioned = (sliced.join(offsets, [YEAR, "__slice"])
-                  .withColumn("__last", F.col("__offset") + F.sum("__n").over(within))
-                  .withColumn("__first", F.col("__last") - F.col("__n") + 1))
+    positioned = (sliced.join(offsets, [key, "__slice"])
+                  .withColumn("__last", F.col("__offset") + F.sum("n").over(within))
+                  .withColumn("__first", F.col("__last") - F.col("n") + 1))
     low = F.floor((F.col("__total") + 1) / 2)
     high = F.floor(F.col("__total") / 2) + 1
 
@@ -57,11 +60,11 @@ def yearly_median(readings: DataFrame, min_quality: float = TRUSTED_QUALITY) ->
         return (F.col("__first") <= position) & (position <= F.col("__last"))
 
     middle = (positioned.where(holds(low) | holds(high))
-              .groupBy(YEAR)
-              .agg(F.max(F.when(holds(low), temp)).alias("__a"),
-                   F.max(F.when(holds(high), temp)).alias("__b")))
+              .groupBy(key)
+              .agg(F.max(F.when(holds(low), F.col("value"))).alias("__a"),
+                   F.max(F.when(holds(high), F.col("value"))).alias("__b")))
     a, b = F.col("__a"), F.col("__b")
-    return middle.select(YEAR, F.when(a == b, a).otherwise(a / 2 + b / 2).alias("median"))
+    return middle.select(key, F.when(a == b, a).otherwise(a / 2 + b / 2).alias("median"))
 
 
 def approx_yearly_quantiles(readings: DataFrame, fractions: Sequence[float] = (0.5, 0.95),

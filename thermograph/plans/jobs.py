@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from thermograph.operators import aggregates as agg
 from thermograph.operators import climate
 from thermograph.operators import extremes as ext
-from thermograph.operators import lookup, ordering, quantiles, rollup
+from thermograph.operators import lookup, ordering, quantiles, rollup, series, suspects
 from thermograph.operators.joins import join_small, materialize
 from thermograph.plans.full_run import run_full_report
 from thermograph.schema import DOCUMENTS_TABLE, LINES_TABLE, READINGS_TABLE, YEAR
@@ -220,18 +220,6 @@ def readings_sorted(spark: SparkSession, data_dir: str) -> DataFrame:
 
 # The stored readings table.
 
-def readings_table_write(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Append the readings to a year-partitioned table; rows written per year.
-
-    The report counts this run's input rows per year (a scan of the year
-    column only), so it stays right when the table already holds rows.
-    """
-    readings = _readings(spark, data_dir)
-    target = new_run_dir(spark, "readings_table")
-    src_readings.write_readings_table(readings, target, mode="append")
-    return src_readings.rows_per_year(readings)
-
-
 def readings_table_scan(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store the readings partitioned by year and read them back."""
     target = new_run_dir(spark, "readings_table")
@@ -343,34 +331,11 @@ def collection_hottest_trusted_stations(spark: SparkSession, data_dir: str) -> D
     return ext.hottest_trusted_stations(_documents(spark, data_dir))
 
 
-def collection_latest_load(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Write the collection's current content as a table and return it."""
-    target = new_run_dir(spark, "current_collection")
-    collection.write_current_content(_documents(spark, data_dir), target)
-    return collection.read_documents(spark, target)
-
-
 def load_run_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per stored load: file, documents, insert times and latest flag."""
     return collection.load_run_summary(_documents(spark, data_dir))
 
 
-def load_collection_append(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Load every uploaded file as a new load; the collection after the load.
-
-    The stored collection is the ``sensor_documents`` table plus the loads
-    this job appends to its own folder; nothing stored is ever replaced.
-    """
-    existing = _documents(spark, data_dir)
-    run = new_run_dir(spark, "collection_loads")
-    target = f"{run}/documents"
-    new_docs = collection.new_documents(_lines(spark, data_dir), existing)
-    collection.append_documents(new_docs, target)
-    stored = collection.read_documents(spark, target)
-    collection.documents_per_load(stored).write.parquet(f"{run}/load_report")
-    return existing.unionByName(stored)
-
-
 def full_report_run(spark: SparkSession, data_dir: str) -> DataFrame:
     """Ingest the uploaded lines and write every yearly report; the run's manifest."""
     return run_full_report(spark, _lines(spark, data_dir), new_run_dir(spark, "full_report"))
@@ -424,3 +389,27 @@ def station_records_by_year(spark: SparkSession, data_dir: str) -> DataFrame:
 def station_reporting_periods(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each station's unbroken periods of reporting years."""
     return climate.station_reporting_periods(_readings(spark, data_dir))
+
+
+def station_trends(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How fast each station has warmed, in degrees per decade, and whether that could be chance."""
+    return series.station_trends(_readings(spark, data_dir))
+
+
+def missing_year_estimates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Estimated temperature of every station in the years it has no trusted readings for."""
+    return series.missing_year_estimates(_readings(spark, data_dir))
+
+
+def homogenized_station_series(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Yearly means of every station, corrected for shifts of its level against all others."""
+    return series.homogenized_series(_readings(spark, data_dir))
+
+
+def suspect_readings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Set readings that are implausible for their station apart from all others; the suspect ones."""
+    run = new_run_dir(spark, "suspect_readings")
+    flagged = suspects.flag_suspects(_readings(spark, data_dir))
+    flagged.where("suspect").drop("suspect").write.parquet(f"{run}/suspect")
+    src_readings.write_readings_table(flagged.where("not suspect"), f"{run}/readings")
+    return spark.read.parquet(f"{run}/suspect")

@@ -6,14 +6,14 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 
-from thermograph.plans import jobs
+from thermograph.plans import jobs, store_jobs
 from thermograph.streaming import jobs as stream_jobs
 
 
 def job_registry() -> dict[str, Callable[[SparkSession, str], DataFrame]]:
     """Every job of the form ``job(spark, data_dir)``, by name."""
     found = {}
-    for module in (jobs, stream_jobs):
+    for module in (jobs, store_jobs, stream_jobs):
         for name in dir(module):
             fn = getattr(module, name)
             if (callable(fn) and not name.startswith("_")

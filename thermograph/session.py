@@ -9,6 +9,7 @@ either setting gets a fresh temporary folder.
 
 from __future__ import annotations
 
+import hashlib
 import os
 import tempfile
 import uuid
@@ -113,6 +114,12 @@ def new_run_dir(spark: SparkSession, name: str) -> str:
     return f"{output_root(spark)}/{name}/{uuid.uuid4().hex}"
 
 
+def store_dir(spark: SparkSession, name: str, data_dir: str = "") -> str:
+    """The lasting folder of a named store, the same in every run; each data folder has its own."""
+    owner = f"-{hashlib.sha256(os.path.normpath(data_dir).encode()).hexdigest()[:12]}" if data_dir else ""
+    return f"{output_root(spark)}/stores/{name}{owner}"
+
+
 def table_path(data_dir: str, table: str) -> str:
     """Path of a named Parquet table inside a data folder."""
     return os.path.join(data_dir, f"{table}.parquet")
