@@ -15,6 +15,7 @@ still fail are dealt again to more.  All steps are built-in column functions.
 from __future__ import annotations
 
 from collections.abc import Callable
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -25,7 +26,7 @@ ROWS, WIDTH = 3, 16
 # Turns of taking out digests; what needs more counts as failed and is dealt to more tables.
 TURNS = 12
 # Digests that a table should get when they are dealt to several.
-_PER_TABLE = 16
+_PER_TABLE = 20
 # Longer paragraphs are cut after their sentences, so that one change does not hide the rest.
 LONG_PARAGRAPH = 400
 # Documents that are put in order together; more blocks than this are not made, they grow instead.
@@ -43,31 +44,29 @@ def paragraph_digests(text: Column) -> Column:
     return F.array_distinct(F.transform(F.filter(F.flatten(pieces), lambda p: F.trim(p) != ""), lambda p: F.xxhash64(p)))
 
 
-def _check(digest: Column) -> Column:
-    return F.xxhash64(digest).bitwiseAND(F.lit(0xFFFF))
+def _entry(digest: Column, n: int = 1) -> Column:
+    """A digest as a cell that it has for itself, and the cells that it belongs to as bits."""
+    places = [F.call_function("shiftleft", F.lit(1).cast("long"), (F.shiftrightunsigned(digest, 16 * row).bitwiseAND(F.lit(WIDTH - 1))
+                                                                   + row * WIDTH).cast("int")) for row in range(ROWS)]
+    return F.struct(F.lit(n).cast("long").alias("n"), digest.alias("digest"), F.xxhash64(digest).bitwiseAND(F.lit(0xFFFF)).alias("check"),
+                    reduce(Column.bitwiseOR, places).alias("cells"))
 
 
-def _place(digest: Column, row: int) -> Column:
-    return F.shiftrightunsigned(digest, 16 * row).bitwiseAND(F.lit(WIDTH - 1))
-
-
-def _cell(n: Column, digest: Column, check: Column) -> Column:
-    return F.struct(n.cast("long").alias("n"), digest.alias("digest"), check.alias("check"))
+def _combined(one: Column, other: Column, sign: int) -> Column:
+    return F.struct((one["n"] + sign * other["n"]).alias("n"), one["digest"].bitwiseXOR(other["digest"]).alias("digest"),
+                    one["check"].bitwiseXOR(other["check"]).alias("check"))
 
 
-def _combined(one: Column, other: Column, sign: int) -> Column:
-    return _cell(one["n"] + sign * other["n"], one["digest"].bitwiseXOR(other["digest"]), one["check"].bitwiseXOR(other["check"]))
+def _table(entries: Column) -> Column:
+    none = F.struct(*[F.lit(0).cast("long").alias(name) for name in ("n", "digest", "check")])
+    return _let(entries, lambda entries: F.transform(
+        F.sequence(F.lit(0), F.lit(ROWS * WIDTH - 1)), lambda at: F.aggregate(
+            F.filter(entries, lambda e: F.getbit(e["cells"], at) == 1), none, lambda cell, e: _combined(cell, e, 1))))
 
 
 def sketch(digests: Column) -> Column:
     """Cells of the table that holds the digests."""
-    none = _cell(F.lit(0), F.lit(0).cast("long"), F.lit(0).cast("long"))
-
-    def cells(row: int) -> Column:
-        return F.transform(F.sequence(F.lit(0), F.lit(WIDTH - 1)), lambda at: F.aggregate(
-            F.filter(digests, lambda d: _place(d, row) == at), none, lambda cell, d: _combined(cell, _cell(F.lit(1), d, _check(d)), 1)))
-
-    return F.concat(*[cells(row) for row in range(ROWS)])
+    return _table(F.transform(digests, lambda d: _entry(d)))
 
 
 def as_text(cells: Column) -> Column:
@@ -80,34 +79,36 @@ def as_text(cells: Column) -> Column:
 
 
 def _lone(cells: Column) -> Column:
-    """Digests that a cell holds alone, with the cells that they are in."""
-    alone = F.filter(cells, lambda c: (F.abs(c["n"]) == 1) & (c["check"] == _check(c["digest"])))
-    return F.array_distinct(F.transform(alone, lambda c: F.struct(
-        c["n"].alias("n"), c["digest"].alias("digest"), c["check"].alias("check"),
-        F.array(*[_place(c["digest"], row) + row * WIDTH for row in range(ROWS)]).alias("cells"))))
+    """Entries of the digests that a cell holds alone, with the sign of their side."""
+    entries = F.transform(F.filter(cells, lambda c: F.abs(c["n"]) == 1), lambda c: _let(_entry(c["digest"]), lambda e: F.when(
+        e["check"] == c["check"], F.struct(c["n"].alias("n"), e["digest"].alias("digest"), e["check"].alias("check"), e["cells"].alias("cells")))))
+    return F.array_distinct(F.array_compact(entries))
 
 
 def differences(one: Column, other: Column) -> Column:
     """What two tables do not share, as (n, digest) with n 1 or -1 for the table that has it; null if it cannot be read."""
-    left = F.zip_with(one, other, lambda a, b: _combined(a, b, -1))
+    return _read(F.zip_with(one, other, lambda a, b: _combined(a, b, -1)))
+
 
+def _read(cells: Column) -> Column:
+    """The digests in a table and their signs."""
     def state(cells: Column, found: Column) -> Column:
-        return F.struct(cells.alias("cells"), _lone(cells).alias("lone"), found.alias("found"))
+        return _let(cells, lambda c: F.struct(c.alias("cells"), _lone(c).alias("lone"), found.alias("found")))
 
     def turn(now: Column, _: Column) -> Column:
         rest = F.transform(now["cells"], lambda cell, at: F.aggregate(
-            F.filter(now["lone"], lambda d: F.array_contains(d["cells"], at.cast("long"))), cell, lambda c, d: _combined(c, d, -1)))
-        more = F.transform(now["lone"], lambda d: F.struct(d["n"].alias("n"), d["digest"].alias("digest")))
-        return _let(rest, lambda cells: state(cells, F.concat(now["found"], more)))
+            F.filter(now["lone"], lambda e: F.getbit(e["cells"], at) == 1), cell, lambda c, e: _combined(c, e, -1)))
+        more = F.transform(now["lone"], lambda e: F.struct(e["n"].alias("n"), e["digest"].alias("digest")))
+        return F.when(F.size(now["lone"]) == 0, now).otherwise(state(rest, F.concat(now["found"], more)))
 
     nothing = F.array().cast("array<struct<n:bigint,digest:bigint>>")
-    return F.aggregate(F.sequence(F.lit(1), F.lit(TURNS)), _let(left, lambda cells: state(cells, nothing)), turn, lambda end: F.when(
+    return F.aggregate(F.sequence(F.lit(1), F.lit(TURNS)), state(cells, nothing), turn, lambda end: F.when(
         F.forall(end["cells"], lambda c: (c["n"] == 0) & (c["digest"] == 0) & (c["check"] == 0)), end["found"]))
 
 
-def _differing(one: Column, other: Column) -> Column:
-    """Number of digests that only one of two tables has; -1 if they cannot be read."""
-    return F.coalesce(F.size(differences(one, other)), F.lit(-1))
+def _count(found: Column) -> Column:
+    """Number of differences; -1 if they could not be read."""
+    return F.coalesce(F.size(found), F.lit(-1))
 
 
 def _on_side(digests: str, side: int) -> Column:
@@ -119,7 +120,7 @@ def count_differences(pairs: DataFrame) -> DataFrame:
 
     ``pairs`` has a unique ``pair`` and the arrays ``one`` and ``other``, at
     least one of them not empty.  Each side is dealt to tables by the size of
-    both; tables that cannot be read are dealt to four times as many.
+    both; tables that cannot be read are dealt to twice as many.
     """
     tables = F.ceil((F.size("one") + F.size("other")) / _PER_TABLE)
     left, done, salt = pairs.select("pair", "one", "other", tables.alias("tables")), None, 1
@@ -128,11 +129,12 @@ def count_differences(pairs: DataFrame) -> DataFrame:
         dealt = left.select("pair", "tables", F.inline(sides)).groupBy(
             "pair", "tables", F.expr(f"pmod(xxhash64(digest, {salt}), tables)").alias("table"))
         both = dealt.agg(*[F.collect_list(F.when(F.col("side") == of, F.col("digest"))).alias(name) for of, name in enumerate(("one", "other"))])
-        read = stored(both.withColumn("differing", _differing(sketch(F.col("one")), sketch(F.col("other")))).select(
+        entries = F.concat(F.transform("one", lambda d: _entry(d)), F.transform("other", lambda d: _entry(d, -1)))
+        read = stored(both.withColumn("differing", _count(_read(_table(entries)))).select(
             "pair", "tables", "differing", *[F.when(F.col("differing") < 0, F.col(name)).alias(name) for name in ("one", "other")]), "differences")
         now = read.where("differing >= 0").select("pair", "differing")
         done = now if done is None else done.unionByName(now)
-        left = read.where("differing < 0").select("pair", "one", "other", (4 * F.col("tables")).alias("tables"))
+        left = read.where("differing < 0").select("pair", "one", "other", (2 * F.col("tables")).alias("tables"))
         if left.isEmpty():
             return done.groupBy("pair").agg(F.sum("differing").alias("differing"))
         salt += 1
@@ -202,7 +204,10 @@ def compare_with_edits(docs: DataFrame) -> DataFrame:
     cells = texts.withColumns({"edited_sha256": F.sha2(F.col("edited").cast("binary"), 256),
                                "edited_digests": paragraph_digests(F.col("edited"))}).withColumn("cells", sketch(F.col("digests")))
     others = ("edited", "next")
-    read = cells.withColumns({f"{o}_differing": _differing(F.col("cells"), sketch(F.col(f"{o}_digests"))) for o in others})
+    # A table never shows more digests than it has cells.
+    hopeless = {o: F.abs(F.size("digests") - F.size(f"{o}_digests")) > ROWS * WIDTH for o in others}
+    read = cells.withColumns({f"{o}_differing": F.when(hopeless[o], -1).otherwise(
+        _count(differences(F.col("cells"), sketch(F.col(f"{o}_digests"))))) for o in others})
     rows = stored(read.select(
         F.monotonically_increasing_id().alias("row"), "doc_id", "n_chars", "edited_sha256", "digests", "edited_digests",
         F.when(F.col("next_differing") < 0, F.col("next_digests")).alias("next_digests"), F.size("next_digests").alias("next_size"),
