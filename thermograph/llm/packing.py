@@ -18,6 +18,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from thermograph.llm.shared_files import small_batches
 from thermograph.llm.tokens import text_encoder, tokenizer_json
 from thermograph.operators.joins import materialize
 from thermograph.session import new_run_dir
@@ -142,7 +143,8 @@ def pack_pieces(pieces: DataFrame, capacity: int = 2048, group_pieces: int = GRO
     """
     names = pieces.columns
     schema = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in pieces.schema.fields)
-    left, placed = materialize(pieces), None
+    with small_batches(pieces.sparkSession):  # tokenizing keeps many words in memory beside the texts
+        left, placed = materialize(pieces), None
     for turn in range(1, max_rounds + 1):
         groups = max(1, -(-left.count() // group_pieces))
         last = groups == 1 or turn == max_rounds

@@ -36,11 +36,12 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from thermograph.llm.shared_files import small_batches
 from thermograph.operators.joins import materialize
 
 _GRAM = 16
 SLICE_BYTES = 1 << 18  # bytes hashed together, which bounds a task's memory
-HELD_ANCHORS = 500_000  # anchors that a task keeps before it sends them, at 33 bytes each
+HELD_ANCHORS = 300_000  # anchors that a task keeps before it sends them, at 33 bytes each
 # Ranges of this many bytes at most are sent to every task; more are joined by a shuffle.
 BROADCAST_BYTES = 64 << 20
 # Anchors in at least this share of the documents, or in so many of them, are ranked string by string.  They are
@@ -282,8 +283,7 @@ def _find_anchors(docs: DataFrame, length: int, parts: int, slice_bytes: int, co
         return _batch(out + _dealt(_SEND, rank[send], [c[send] for c in columns], _ANCHORS, parts))
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            yield from map(rows, _held(_anchors(*cut, length) for cut in _sliced(batch, length, slice_bytes)))
+        yield from map(rows, _held(_anchors(*cut, length) for batch in batches for cut in _sliced(batch, length, slice_bytes)))
 
     return docs.mapInArrow(run, _BLOBS)
 
@@ -396,6 +396,11 @@ def repeated_ranges(docs: DataFrame, length: int = 50, slice_bytes: int = SLICE_
         "doc_id", F.unhex("ranges").alias("ranges"))
 
 
+def _stored_ranges(texts: DataFrame, length: int, slice_bytes: int = SLICE_BYTES) -> DataFrame:
+    with small_batches(texts.sparkSession):
+        return materialize(repeated_ranges(texts, length, slice_bytes))
+
+
 def remove_repeats(docs: DataFrame, length: int = 50, slice_bytes: int = SLICE_BYTES) -> DataFrame:
     """Cut from every text the bytes that lie in a string of ``length`` bytes of an earlier document.
 
@@ -408,7 +413,7 @@ def remove_repeats(docs: DataFrame, length: int = 50, slice_bytes: int = SLICE_B
     and what is cut from one is cut at the same places from all.
     """
     texts = docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.col("text").cast("binary").alias("text"))
-    found = materialize(repeated_ranges(texts, length, slice_bytes))
+    found = _stored_ranges(texts, length, slice_bytes)
     cut = _with_ranges(texts, found, "left").select("doc_id", _cut("text", "ranges").alias("cut"))
     return cut.select("doc_id", "cut.*")
 
@@ -419,7 +424,7 @@ def cut_repeats(docs: DataFrame, length: int = 50) -> DataFrame:
     A character that is cut in part goes as a whole.
     """
     texts = docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.col("text").cast("binary").alias("text"))
-    found = materialize(repeated_ranges(texts, length))
+    found = _stored_ranges(texts, length)
     rows = docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.struct(*docs.columns).alias("row"))
     cut = _with_ranges(rows, found, "left")
     text = (F.when(F.col("ranges").isNull(), F.col("row.text"))

@@ -3,14 +3,32 @@
 from __future__ import annotations
 
 import re
+from collections.abc import Iterator
+from contextlib import contextmanager
 
 import pyarrow as pa
 from pyarrow.fs import FileSystem
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
 from thermograph.session import new_run_dir
 
 
+# Texts that Spark hands to Python at a time where memory is short.
+BATCH_TEXTS = 1000
+
+
+@contextmanager
+def small_batches(spark: SparkSession) -> Iterator[None]:
+    """Hand fewer texts at a time to Python in jobs that run inside; Spark and Python each hold a copy of a batch."""
+    name = "spark.sql.execution.arrow.maxRecordsPerBatch"
+    given = spark.conf.get(name)
+    spark.conf.set(name, str(BATCH_TEXTS))
+    try:
+        yield
+    finally:
+        spark.conf.set(name, given)
+
+
 def stored(df: DataFrame, name: str) -> DataFrame:
     """``df`` written to a new folder and read again.
 
