@@ -46,6 +46,14 @@ def test_encoder_gives_the_ids_of_the_tokenizer():
         assert np.frombuffer(encoder.encode(None if text is None else text.encode()), "<u4").tolist() == expected
 
 
+def test_every_letter_before_a_mark_gets_the_ids_of_the_tokenizer():
+    tokenizer, encoder = Tokenizer.from_str(tokenizer_json()), text_encoder(tokenizer_json())
+    letters = [c for c in map(chr, range(0x30000)) if c.isalnum() and len(c.encode(errors="replace")) > 1 and ord(c) not in range(0x3400, 0xD7A4)]
+    for at in range(0, len(letters), 500):
+        text = " ".join(f"a{c}." for c in letters[at:at + 500])
+        assert np.frombuffer(encoder.encode(text.encode()), "<u4").tolist() == tokenizer.encode(text, add_special_tokens=False).ids
+
+
 def test_bound_lies_between_the_tokens_and_the_best_packing():
     rng = random.Random(4)
     for _ in range(60):

@@ -12,7 +12,7 @@ import string
 import struct
 from functools import lru_cache
 from pathlib import Path
-from unicodedata import is_normalized
+from unicodedata import is_normalized, normalize
 
 from tokenizers import Tokenizer
 
@@ -41,7 +41,8 @@ class TextEncoder(dict):
         if len(self) >= WORD_LIMIT:
             self.clear()
         text, head = word.decode(errors="replace"), word.rstrip(_MARKS)
-        if len(head) < len(word) and head.decode(errors="replace").isalnum():  # marks never join a letter or digit before them
+        # Marks never join a letter or digit before them, but may join an accent that the tokenizer splits from its letter.
+        if len(head) < len(word) and normalize("NFC", head.decode(errors="replace")).lower().isalnum():
             ids = self[head] + self[word[len(head):]]
         elif text.isalpha() and text == text.lower() and is_normalized("NFC", text):  # nothing to normalize or to split
             ids = self._pack([t.id for t in self._tokenizer.model.tokenize(word.decode("latin-1").translate(_BYTE_LEVEL))])
