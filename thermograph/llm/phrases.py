@@ -262,7 +262,7 @@ def score_phrases(found: DataFrame, covered_percent: int = 50) -> DataFrame:
     and second part, the cut scores floor(1,000,000 * a * a / (l * r)), and the
     lowest score counts, the first of equal ones.  Phrases of whose occurrences at least
     ``covered_percent`` percent lie in one longer phrase are left out.
-    Returns lang, phrase, a, l, r, n (all words of the language) and score.
+    Returns lang, phrase, a, l, r and score.
     """
     counts = found.where("words > 0").select("lang", "phrase", "n")
     many = found.where("words > 1").select("lang", "phrase", "words", F.col("n").alias("a"), F.split("phrase", " ").alias("w"))
@@ -276,14 +276,13 @@ def score_phrases(found: DataFrame, covered_percent: int = 50) -> DataFrame:
     inner = F.expr("flatten(transform(sequence(2, words - 1), m -> transform(sequence(1, words - m + 1), i -> array_join(slice(w, i, m), ' '))))")
     longer = (many.where("words > 2").select("lang", F.explode(inner).alias("phrase"), "a")
               .groupBy("lang", "phrase").agg(F.max("a").alias("longer")))
-    totals = found.where("words = 0").select("lang", F.col("n").alias("n"))
     kept = scored.join(longer, ["lang", "phrase"], "left").where(
         F.col("longer").isNull() | (100 * F.col("longer") < covered_percent * F.col("a")))
-    return kept.join(totals, "lang").select("lang", "phrase", "a", "cut.l", "cut.r", "n", "cut.score")
+    return kept.select("lang", "phrase", "a", "cut.l", "cut.r", "cut.score")
 
 
 def mine_collocations(docs: DataFrame, max_words: int = 3, min_count: int = 10, top: int = 2000, ranked: int = RANKED) -> DataFrame:
-    """The ``top`` collocations of every language: lang, rank, phrase, a, l, r, n and score.
+    """The ``top`` collocations of every language: lang, rank, phrase, a, l, r, n (all words of the language) and score.
 
     ``docs`` needs text and lang; other columns are ignored.  Letters A-Z count
     as lower-case.  Words are divided by spaces and tabs, and a phrase never
@@ -293,7 +292,8 @@ def mine_collocations(docs: DataFrame, max_words: int = 3, min_count: int = 10,
     A null text has no word, and a null lang is ``und``.  Repeated rows count
     each time.  An empty table gives an empty result.
     """
-    scored = score_phrases(frequent_phrases(docs, max_words, min_count, ranked))
+    found = frequent_phrases(docs, max_words, min_count, ranked)
     order = Window.partitionBy("lang").orderBy(F.desc("score"), F.desc("a"), "phrase")
-    best = scored.withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= top)
-    return best.select("lang", F.col("rank").cast("long").alias("rank"), "phrase", "a", "l", "r", "n", "score")
+    # Each task keeps its own best before any are brought together by language.
+    best = score_phrases(found).withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= top)
+    return best.join(found.where("words = 0").select("lang", "n"), "lang").select("lang", F.col("rank").cast("long").alias("rank"), "phrase", "a", "l", "r", "n", "score")
