@@ -2,8 +2,8 @@
 
 A window of a document has as many five-word shingles as the item that it may
 hold.  Only windows that share a shingle with some item can be similar to it,
-so only those get a fingerprint.  The fingerprints are matched through a
-multi-index: with ``b`` blocks of bits, two fingerprints that differ in fewer
+so only those get a fingerprint, and meet the items that they share one with.
+The fingerprints are matched through a multi-index: with ``b`` blocks of bits, two fingerprints that differ in fewer
 than ``b`` bits agree on one block at least, so no pair within the radius is
 missed.  Candidates are then compared exactly by their weighted shingles,
 where a shingle weighs as often as it occurs.
@@ -22,6 +22,7 @@ SHINGLE_WORDS = 5
 # Largest tables sent to every task: a row takes well under a kilobyte, an id some bytes.
 BROADCAST_ITEM_ROWS = 200_000
 BROADCAST_DOCUMENTS = 500_000
+BROADCAST_HASHES = 5_000_000
 
 
 def bounded(df: DataFrame, rows: int) -> DataFrame:
@@ -76,21 +77,23 @@ def find_leaks(docs: DataFrame, items: DataFrame, similarity: float = 0.8, radiu
     index = materialize(items.where("item_id is not null").select("item_id", _shingles(F.col("text")).alias("item"))
                         .where(F.size("item") > 0).withColumn("print", _fingerprint(F.col("item")))
                         .withColumn("size", F.size("item")))
-    places = bounded(index.select("size", F.posexplode("item").alias("at", "h")).distinct(), BROADCAST_ITEM_ROWS)
+    places = index.select("item_id", "size", F.posexplode("item").alias("at", "h")).distinct()
     shingled = docs.where("doc_id is not null").select("doc_id", _shingles(F.col("text")).alias("shingles"))
-    hits = (shingled.select("doc_id", F.size("shingles").alias("n"), F.posexplode("shingles").alias("pos", "h"))
-            .join(places, "h"))
+    every = shingled.select("doc_id", F.size("shingles").alias("n"), F.posexplode("shingles").alias("pos", "h"))
+    if places.count() > BROADCAST_ITEM_ROWS:  # shingles of no item are dropped before the rest is shuffled
+        every = every.join(bounded(places.select("h").distinct(), BROADCAST_HASHES), "h", "left_semi")
+    hits = every.join(bounded(places, BROADCAST_ITEM_ROWS), "h")
     start = F.greatest(F.least(F.col("pos") - F.col("at"), F.col("n") - F.col("size")), F.lit(0))
-    windows = materialize(hits.select("doc_id", F.struct(start.alias("start"), "size").alias("window")).distinct()
-                          .groupBy("doc_id").agg(F.collect_set("window").alias("windows")))
+    windows = materialize(hits.groupBy("doc_id", start.alias("start"), "size").agg(F.collect_set("item_id").alias("items"))
+                          .groupBy("doc_id").agg(F.collect_list(F.struct("start", "size", "items")).alias("windows")))
     texts = docs.join(bounded(windows, BROADCAST_DOCUMENTS), "doc_id").select(
         "doc_id", "windows", _shingles(F.col("text")).alias("shingles"))
     cut = texts.select("doc_id", F.explode("windows").alias("w"), "shingles").select(
-        "doc_id", "w.size", F.slice("shingles", F.col("w.start") + 1, F.col("w.size")).alias("window"))
+        "doc_id", "w.items", F.slice("shingles", F.col("w.start") + 1, F.col("w.size")).alias("window"))
     printed = cut.withColumn("window_print", _fingerprint(F.col("window")))
-    one = printed.select("*", F.inline(_blocks(F.col("window_print"), radius + 1)))
+    one = printed.withColumn("item_id", F.explode("items")).select("*", F.inline(_blocks(F.col("window_print"), radius + 1)))
     other = bounded(index.select("*", F.inline(_blocks(F.col("print"), radius + 1))), BROADCAST_ITEM_ROWS)
-    near = one.join(other, ["size", "block", "value"]).where(
+    near = one.join(other, ["item_id", "block", "value"]).where(
         F.bit_count(F.col("window_print").bitwiseXOR(F.col("print"))) <= radius)
     return (near.withColumn("similarity", _similarity(F.col("window"), F.col("item"))).where(F.col("similarity") >= similarity)
             .groupBy("doc_id", "item_id").agg(F.max("similarity").alias("similarity")))
