@@ -56,3 +56,16 @@ def test_no_rows_and_repeated_rows(spark):
 def test_no_python_in_the_plan(spark):
     plan = judge_documents(docs_frame(spark, TEXTS))._jdf.queryExecution().toString()
     assert not re.search("Python|Arrow|Exchange", plan)
+
+
+RUSSIAN = ("\u0421\u0435\u0433\u043e\u0434\u043d\u044f \u0443\u0442\u0440\u043e\u043c \u043c\u044b \u0432\u044b\u0448\u043b\u0438 \u0438\u0437 "
+           "\u0434\u043e\u043c\u0430 \u0438 \u0434\u043e\u043b\u0433\u043e \u0448\u043b\u0438 \u0432\u0434\u043e\u043b\u044c \u0440\u0435\u043a\u0438")
+POLISH = ("Rano wyszli\u015bmy z domu i d\u0142ugo szli\u015bmy wzd\u0142u\u017c rzeki, a potem przez pola do miasta, "
+          "gdzie czekali nasi znajomi z ma\u0142ym synem i stary pies, kt\u00f3ry zawsze szczeka na obcych ludzi")
+
+
+def test_languages_without_a_reference_are_judged_by_their_characters(spark):
+    rng = random.Random(1)
+    varied = [". ".join(" ".join(rng.choices(text.split(" "), k=9)) for _ in range(20)) for text in (RUSSIAN, POLISH)]
+    rows = judge_documents(docs_frame(spark, varied + [t.replace(" ", " ## ") for t in varied])).orderBy("doc_id").collect()
+    assert [r.kept for r in rows] == [True, True, False, False] and rows[0].word_distance is None

@@ -52,6 +52,7 @@ class Limits:
     guard_words: int = 100  # shorter texts are not compared with the references
     max_class_distance: float = 0.17
     max_word_distance: float = 0.4
+    min_common_percent: int = 8  # texts with fewer of a language's common words are in none that has a reference
 
 
 def _let(value: Column, body: Callable[[Column], Column]) -> Column:
@@ -131,8 +132,8 @@ def _with_rest(shares: Column) -> Column:
     return F.concat(shares, F.array(F.greatest(F.aggregate(shares, F.lit(1.0), lambda a, b: a - b), F.lit(0.0))))
 
 
-def _word_distance(words: Column, references: tuple[Reference, ...]) -> Column:
-    """Distance from the language whose common words make up most of the text."""
+def _word_distance(words: Column, references: tuple[Reference, ...], min_common_percent: int) -> Column:
+    """Distance from the language whose common words make up most of the text; null if these are too few."""
     names = F.array(*[F.array(*map(F.lit, r.words)) for r in references])
     shares = F.array(*[_with_rest(F.array(*[F.lit(n / 1000) for n in r.words.values()])) for r in references])
 
@@ -141,8 +142,9 @@ def _word_distance(words: Column, references: tuple[Reference, ...]) -> Column:
 
     def compare(common: Column) -> Column:
         used = F.array_max(F.array(*[F.struct(used_words(common, r), F.lit(i).alias("i")) for i, r in enumerate(references)]))
-        return _let(used["i"], lambda i: _distance(_with_rest(F.transform(
-            names[i], lambda w: (F.size(common) - F.size(F.array_remove(common, w))) / F.size(words))), shares[i]))
+        known = 100 * used["n"] >= min_common_percent * F.size(words)
+        return _let(F.when(known, used["i"]), lambda i: F.when(i.isNotNull(), _distance(_with_rest(F.transform(
+            names[i], lambda w: (F.size(common) - F.size(F.array_remove(common, w))) / F.size(words))), shares[i])))
 
     return _let(F.filter(words, lambda w: w.isin(sorted({w for r in references for w in r.words}))), compare)
 
@@ -156,7 +158,8 @@ def judge_documents(docs: DataFrame, limits: Limits = Limits(),
     class_distance and word_distance.  The base rules reject texts with few
     words or with many words in repeated windows; of the others, those are
     kept that lie near the references.  The distances are null for texts that
-    the guard holds back and for those that the base rules reject.  A null
+    the guard holds back and for those that the base rules reject.  Texts in
+    languages without a reference are judged by their characters alone.  A null
     text has no words, and repeated rows each get their verdict.
     """
     text = F.coalesce("text", F.lit(""))
@@ -174,7 +177,7 @@ def judge_documents(docs: DataFrame, limits: Limits = Limits(),
         "doc_id", "n_words", (chars["all"] - chars["spaces"]).alias("word_chars"), chars["symbols"].alias("n_symbols"),
         "n_dup_lines", "n_repeat_words", failed.alias("base_failed"),
         F.when(compared, _distance(_with_rest(classes), F.array(*map(F.lit, PROSE_CLASSES)))).alias("class_distance"),
-        F.when(compared, _let(F.col("words"), lambda w: _word_distance(w, references))).alias("word_distance"))
+        F.when(compared, _let(F.col("words"), lambda w: _word_distance(w, references, limits.min_common_percent))).alias("word_distance"))
     far = (F.col("class_distance") > limits.max_class_distance) | (F.col("word_distance") > limits.max_word_distance)
     return judged.select(*judged.columns[:7], (~F.col("base_failed") & ~F.coalesce(far, F.lit(False))).alias("kept"),
                          "class_distance", "word_distance")
