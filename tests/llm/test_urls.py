@@ -4,6 +4,8 @@ from __future__ import annotations
 
 import random
 
+from pyspark.sql import functions as F
+
 from thermograph.llm.urls import Rule, judge_urls
 
 RULES = [Rule("com", "/", "allow"), Rule("bad.com", "/x/", "block"), Rule("www.bad.com", "/x/", "allow"), Rule("net", "/es/", "block")]
@@ -52,3 +54,16 @@ def test_unlisted_urls_follow_the_labelled_ones(spark):
 def test_without_labels_all_are_allowed(spark):
     assert {r.verdict for r in judge_urls(frame(spark, [None, "http://a.org/"]), RULES).collect()} == {"allow"}
     assert judge_urls(frame(spark, []), RULES).count() == 0
+
+
+def test_a_suffix_with_one_kind_of_label_does_not_decide(spark):
+    rng = random.Random(2)
+    urls = [f"http://h{rng.randrange(99)}.{end}{rng.randrange(9999)}" for end in ("com/de/", "bad.com/x/", "net/es/", "net/de/") for _ in range(150)]
+    rows = judge_urls(frame(spark, urls), RULES).where("rule is null").collect()
+    assert len(rows) == 150 and sum(r.verdict == "allow" for r in rows) > 100
+
+
+def test_repeated_rows_and_very_long_urls(spark):
+    urls = ["http://a.org/x"] * 3 + ["http://a.com/", "http://b.bad.com/x/", "http://long.org/" + "ab1/" * 50_000]
+    rows = judge_urls(frame(spark, urls).withColumn("suffix", F.lit("x")), RULES).orderBy("page_id").collect()
+    assert len(rows) == 6 and len({(r.verdict, r.score) for r in rows[:3]}) == 1 and len(rows[5].path) == 200_001

@@ -13,7 +13,7 @@ from dataclasses import dataclass
 from pyspark.ml.classification import GBTClassificationModel, GBTClassifier
 from pyspark.ml.feature import VectorAssembler
 from pyspark.ml.functions import vector_to_array
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
 from thermograph.operators.joins import materialize
@@ -69,9 +69,24 @@ def lexical_features(urls: DataFrame) -> DataFrame:
         F.substring_index("host", ".", -1).alias("suffix"))
 
 
+def _suffix_rates(labels: list[Row]) -> dict[str, float]:
+    """Share of blocked URLs by suffix, where a suffix has both kinds of labels.
+
+    Shares are rounded to tenths, so that a URL's own label does not show.
+    ``labels`` has a row per suffix and verdict, and no more suffixes than rules.
+    """
+    counts: dict[str, dict[str, int]] = {}
+    for r in labels:
+        counts.setdefault(r.suffix, {})[r.verdict] = r.n
+    return {suffix: round((n["block"] + 5) / (sum(n.values()) + 10), 1) for suffix, n in counts.items() if len(n) == 2}
+
+
 def _fit(labelled: DataFrame, sample: int) -> GBTClassificationModel:
+    """Trees for which both labels weigh the same, whatever the rules happen to list."""
     chosen = materialize(labelled.orderBy(F.xxhash64("url"), "url").limit(sample).select("features", "label"))
-    return GBTClassifier(maxIter=10, maxDepth=3, seed=1).fit(chosen)
+    share = min(max(chosen.agg(F.avg("label")).first()[0], 0.01), 0.99)
+    weight = F.when(F.col("label") == 1, 0.5 / share).otherwise(0.5 / (1 - share))
+    return GBTClassifier(maxIter=10, maxDepth=3, seed=1, weightCol="weight").fit(chosen.withColumn("weight", weight))
 
 
 def judge_urls(pages: DataFrame, rules: list[Rule], sample: int = SAMPLE_URLS) -> DataFrame:
@@ -82,6 +97,8 @@ def judge_urls(pages: DataFrame, rules: list[Rule], sample: int = SAMPLE_URLS) -
     which is null where a rule decides.  Where all labelled URLs have one
     verdict, all others get it too; without labelled URLs they are allowed.
     Null URLs have an empty host and path and are judged like any other.
+    Repeated rows each get the same verdict, and an empty table gives an empty
+    result.
     """
     host, path = url_parts(F.col("url"))
     ruled = materialize(pages.select("page_id", "url", host.alias("host"), path.alias("path"))
@@ -93,13 +110,14 @@ def judge_urls(pages: DataFrame, rules: list[Rule], sample: int = SAMPLE_URLS) -
         return ruled.select(*columns, F.coalesce("best.verdict", F.lit((known or ["allow"])[0])).alias("verdict"),
                             F.lit(None).cast("double").alias("score"))
     featured = lexical_features(ruled)
-    overall = counts["block"] / (counts["allow"] + counts["block"])
-    blocked = (F.col("best.verdict") == "block").cast("double")
-    rates = (featured.where("best is not null").groupBy("suffix")
-             .agg(((F.sum(blocked) + 10 * overall) / (F.count("*") + 10)).alias("suffix_rate")))
-    ready = VectorAssembler(inputCols=list(FEATURES), outputCol="features").transform(
-        featured.join(rates, "suffix", "left").fillna(overall, ["suffix_rate"]))
-    model = _fit(ready.where("best is not null").withColumn("label", blocked), sample)
+    rates = _suffix_rates(featured.where("best is not null").groupBy("suffix", "best.verdict").agg(F.count("*").alias("n")).collect())
+    rate = F.lit(0.5)
+    for suffix, share in rates.items():
+        rate = F.when(F.col("suffix") == suffix, share).otherwise(rate)
+    ready = VectorAssembler(inputCols=list(FEATURES), outputCol="features").transform(featured.withColumn("suffix_rate", rate))
+    # A suffix whose labels are all alike shows how the rules were chosen, not what sets its URLs apart.
+    telling = ready.where(F.col("best").isNotNull() & (F.col("suffix").isin(list(rates)) if rates else F.lit(True)))
+    model = _fit(telling.withColumn("label", (F.col("best.verdict") == "block").cast("double")), sample)
     score = F.when(F.col("best").isNull(), vector_to_array("probability")[1])
     return model.transform(ready).select(*columns, F.coalesce("best.verdict", F.when(score > 0.5, "block").otherwise("allow")).alias("verdict"),
                                          score.alias("score"))
