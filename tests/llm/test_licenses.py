@@ -32,7 +32,9 @@ def test_places_of_phrases(spark):
 
 def test_rules_add_labels_and_suppress_contained_ones():
     assert len(signature_rules()) > 200
-    labels = lambda text: scan_text(text.encode())[5:]
+    def labels(text):
+        return scan_text(text.encode())[5:]
+
     assert labels("SPDX-License-Identifier: ISC") == ("isc", 1.0)
     assert labels("Licensed under the Mozilla Public License, version 2.0.") == ("mpl", 0.95)
     assert labels("under the Creative Commons Attribution-ShareAlike 4.0 license")[0] == "cc-by-sa"

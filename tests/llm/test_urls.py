@@ -42,7 +42,10 @@ def test_parts_and_longest_rule(spark):
 
 def test_unlisted_urls_follow_the_labelled_ones(spark):
     rng = random.Random(1)
-    word = lambda n: "".join(rng.choice("abcdefgh") for _ in range(n))
+
+    def word(n):
+        return "".join(rng.choice("abcdefgh") for _ in range(n))
+
     good = [f"http://{word(5)}.%s/{word(6)}" for _ in range(300)]
     bad = [f"http://{word(4)}{rng.randrange(10**9)}.%s/x/{rng.randrange(10**9)}?a=1&b=2&c=3" for _ in range(300)]
     urls = [u % d for u, d in [*[(u, "com") for u in good[:200]], *[(u, "bad.com") for u in bad[:200]], *[(u, "org") for u in good[200:] + bad[200:]]]]

@@ -29,7 +29,9 @@ def test_pages_come_back_with_revisits_resolved(spark):
                          "revisit" if again else "response", first[html or ""] if again else None, None if again else data))
     got = archive(frame(spark).repartition(3)).select(
         "page_id", "payload_bytes", "payload_digest", "record_type", "refers_to", "payload").collect()
-    key = lambda r: (r[0] or 0, r[1])
+    def key(r):
+        return (r[0] or 0, r[1])
+
     assert sorted(((*r[:5], None if r[5] is None else bytes(r[5])) for r in got), key=key) == sorted(expected, key=key)
 
 
