@@ -20,7 +20,7 @@ from thermograph.operators.joins import join_small, materialize
 from thermograph.plans.full_run import run_full_report
 from thermograph.schema import DOCUMENTS_TABLE, LINES_TABLE, READINGS_TABLE, YEAR
 from thermograph.session import new_run_dir, table_path
-from thermograph.sources import collection, lines as src_lines, readings as src_readings
+from thermograph.sources import collection, lines as src_lines, readings as src_readings, revisions
 from thermograph.sources.scan import spread
 
 # The lookup the reports run by default: one year and one exact temperature.
@@ -280,6 +280,11 @@ def reupload_detection(spark: SparkSession, data_dir: str) -> DataFrame:
     return src_lines.reuploaded_files(_lines(spark, data_dir))
 
 
+def revised_uploads(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Uploaded files that resend most of an earlier file, with lines added, changed or dropped."""
+    return revisions.revised_files(_lines(spark, data_dir))
+
+
 def lines_to_yearly_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """From raw lines: store parsed readings, then a per-year report."""
     run = new_run_dir(spark, "lines_report")

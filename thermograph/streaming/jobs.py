@@ -31,6 +31,7 @@ from thermograph.schema import (
     YEAR,
 )
 from thermograph.session import new_run_dir
+from thermograph.streaming.silences import SilenceWatch, silences_stream
 from thermograph.streaming.sinks import UpsertLog
 from thermograph.streaming.sources import flagged_lines, line_stream, run_until_drained, utc_day
 
@@ -213,3 +214,11 @@ def stream_daily_arrivals(spark: SparkSession, data_dir: str) -> DataFrame:
     log = _run_aggregate(spark, data_dir, "stream_daily_arrivals", daily_arrivals_stream,
                          ["day", "file_name"])
     return daily_totals(log.current(spark, DAILY_FILES_SCHEMA))
+
+
+def stream_silent_stations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Stations that sent no temperature for 30 days while uploads went on, and their return."""
+    run = new_run_dir(spark, "stream_silent_stations")
+    watch = SilenceWatch(f"{run}/watch")
+    run_until_drained(silences_stream(_lines_stream(spark, data_dir), watch, f"{run}/checkpoint"))
+    return watch.current(spark)

@@ -102,14 +102,16 @@ class UpsertLog:
          .write.mode("append").parquet(self._marker_path))
         return upto
 
-    def current(self, spark: SparkSession, schema: T.StructType) -> DataFrame:
+    def current(self, spark: SparkSession, schema: T.StructType, before: int | None = None) -> DataFrame:
         """The newest row of every key, with the columns of ``schema``.
 
-        Each key has at most one row per batch and one in the snapshot, so
+        With ``before``, only batches before that one count.  Each key has at most one row per batch and one in the snapshot, so
         the window partitions are small however many keys there are.
         """
         rows = self._log_rows(spark)
         if rows is None:
             return spark.createDataFrame([], schema)
+        if before is not None:
+            rows = rows.where(F.col("batch_id") < before)
         return self._newest(rows).select(
             *[F.col(f.name).cast(f.dataType).alias(f.name) for f in schema.fields])
