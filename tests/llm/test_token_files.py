@@ -6,6 +6,7 @@ import numpy as np
 from tokenizers import Tokenizer
 
 from tests.llm.samples import docs_frame, prose
+from thermograph.llm import tokens
 from thermograph.llm.token_files import EliasFano, stored_tokens
 from thermograph.llm.tokens import tokenizer_json
 
@@ -38,3 +39,12 @@ def test_documents_come_back_in_order(spark):
 
 def test_empty_table(spark):
     assert stored_tokens(docs_frame(spark, [])).count() == 0
+
+
+def test_ids_stay_right_when_the_word_memory_turns_over(monkeypatch):
+    monkeypatch.setattr(tokens, "WORD_LIMIT", 5)
+    encoder, tokenizer = tokens.TextEncoder(tokenizer_json()), Tokenizer.from_str(tokenizer_json())
+    for text in [prose(i % 4, 60) + " End, of: it!" for i in range(12)]:
+        expected = tokenizer.encode(text, add_special_tokens=False).ids
+        assert np.frombuffer(encoder.encode(text.encode()), "<u4").tolist() == expected
+    assert len(encoder) <= 7 and len(encoder._older) <= 7

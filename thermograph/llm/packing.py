@@ -41,6 +41,7 @@ def token_pieces(docs: DataFrame, capacity: int = 2048, end_id: int = 0,
     end = np.array([end_id], dtype="<u4").tobytes()
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        pa.default_memory_pool().release_unused()  # what earlier tasks of this worker left, before words fill the memory
         encoder = text_encoder(shared.value)
         for batch in batches:
             rows = []

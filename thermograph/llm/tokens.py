@@ -17,8 +17,8 @@ from unicodedata import is_normalized, normalize
 from tokenizers import Tokenizer
 
 DEFAULT_FILE = "word_bpe_49k.json"
-# Remembered words per worker, about 200 MB; past it the memory starts afresh.
-WORD_LIMIT = 1_000_000
+# Words remembered per worker; past it a new memory starts, which takes over words of the last one as they occur: 100 MB in all.
+WORD_LIMIT = 300_000
 _MARKS = string.punctuation.encode()
 # Byte-level vocabularies write a byte as the character of its number if that is printable; the others follow from 256 on.
 _BYTE_LEVEL = {byte: 256 + n for n, byte in enumerate([*range(33), *range(127, 161), 173])}
@@ -34,12 +34,17 @@ class TextEncoder(dict):
 
     def __init__(self, tokenizer: str) -> None:
         super().__init__()
+        self._older: dict[bytes, bytes] = {}
         os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")  # Spark's tasks already fill the cores
         self._tokenizer = Tokenizer.from_str(tokenizer)
 
     def __missing__(self, word: bytes) -> bytes:
         if len(self) >= WORD_LIMIT:
+            self._older = dict(self)
             self.clear()
+        if (known := self._older.pop(word, None)) is not None:
+            self[word] = known
+            return known
         text, head = word.decode(errors="replace"), word.rstrip(_MARKS)
         # Marks never join a letter or digit before them, but may join an accent that the tokenizer splits from its letter.
         if len(head) < len(word) and normalize("NFC", head.decode(errors="replace")).lower().isalnum():
