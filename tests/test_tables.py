@@ -53,6 +53,13 @@ def test_json_records_keep_nulls_and_special_values(spark, scratch):
     assert math.isnan(float(by_station[7]["quality"]))
 
 
+def test_exported_records_take_a_fraction_of_their_length(spark, scratch):
+    df = spark.range(20_000).selectExpr("id station_id", "cast(2000 + id % 20 as int) year", "id % 400 / 10D temperature", "0.97D quality")
+    src.export_records(df, f"{scratch}/json")
+    written = sum(f.stat().st_size for f in os.scandir(f"{scratch}/json"))
+    assert written < spark.read.text(f"{scratch}/json").agg(F.sum(F.length("value"))).first()[0] / 4
+
+
 T0 = dt.datetime(2024, 7, 1)
 
 

@@ -76,5 +76,5 @@ def json_records(readings: DataFrame) -> DataFrame:
 
 
 def export_records(readings: DataFrame, path: str) -> None:
-    """Write one JSON record per reading, as lines of text files in ``path``."""
-    json_records(readings).write.mode("errorifexists").text(path)
+    """Write one JSON record per reading, as lines of gzipped text files in ``path``."""
+    json_records(readings).write.mode("errorifexists").text(path, compression="gzip")
