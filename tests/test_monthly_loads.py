@@ -44,6 +44,17 @@ def test_each_month_adds_to_what_earlier_runs_stored(spark, scratch):
     assert store.read("readings", "year int, temperature double").count() == 5
 
 
+def test_a_line_is_parsed_once(spark):
+    plan = monthly._parsed(_lines(spark, LINES))._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.count("split(") == 1
+
+
+def test_lines_are_split_by_month_in_utc(spark, scratch):
+    split = monthly.split_by_month(_lines(spark, LINES), "received_at", f"{scratch}/split")
+    assert {(r.month, r.line_no) for r in split.collect()} == {(JAN, 0), (JAN, 1), (FEB, 2), (FEB, 3), (FEB, 4), (MAR, 5), (MAR, 6)}
+    assert spark.read.parquet(f"{scratch}/split/month=2024-02-01").count() == 3
+
+
 def test_a_load_that_breaks_off_does_not_count(spark, scratch, monkeypatch):
     store, lines = LoadStore(spark, scratch + "/store"), _lines(spark, LINES)
     with monkeypatch.context() as broken:

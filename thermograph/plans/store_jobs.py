@@ -5,6 +5,7 @@ from __future__ import annotations
 import time
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from thermograph.schema import DOCUMENTS_TABLE, LINES_TABLE, READINGS_TABLE
 from thermograph.session import new_run_dir, store_dir, table_path
@@ -66,9 +67,10 @@ def _now() -> str:
 def monthly_store_loads(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load all uploads month by month into a new store; the yearly figures each load published."""
     store = LoadStore(spark, new_run_dir(spark, "monthly_loads"))
-    lines = spark.read.parquet(table_path(data_dir, LINES_TABLE))
+    lines = spark.read.parquet(table_path(data_dir, LINES_TABLE)).select("file_name", "received_at", "line")
+    split = monthly.split_by_month(lines, "received_at", new_run_dir(spark, "lines_by_month"))
     for month in monthly.months_of(lines, "received_at"):
-        monthly.load_month(store, lines, month)
+        monthly.load_month(store, split.where(F.col("month") == F.lit(month)).drop("month"), month)
     return store.read("figures", monthly.FIGURES_SCHEMA)
 
 

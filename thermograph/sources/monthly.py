@@ -37,6 +37,16 @@ def months_of(df: DataFrame, time: str) -> list[dt.date]:
     return sorted(r[0] for r in df.where(F.col(time).isNotNull()).select(utc_month(F.col(time))).distinct().collect())
 
 
+def split_by_month(df: DataFrame, time: str, path: str) -> DataFrame:
+    """``df`` stored in a new folder with a subfolder per month, so that a load reads and parses its own rows only.
+
+    The month is added as the column ``month``.  Rows without a time belong to no month.
+    """
+    split = df.where(F.col(time).isNotNull()).withColumn("month", utc_month(F.col(time)))
+    split.write.partitionBy("month").parquet(path)
+    return df.sparkSession.read.schema(split.schema).parquet(path)
+
+
 def _in_month(time: str, month: dt.date) -> Column:
     """A range on the column itself, by which files and row groups of other months are skipped."""
     def start(day: dt.date) -> Column:
@@ -45,6 +55,13 @@ def _in_month(time: str, month: dt.date) -> Column:
     return (F.col(time) >= start(month)) & (F.col(time) < start((month + dt.timedelta(days=31)).replace(day=1)))
 
 
+def _parsed(lines: DataFrame) -> DataFrame:
+    """Readings of the lines that count, with their file."""
+    # As generated rows they are parsed once; a filter on plain columns would parse every line again for each use of a field.
+    row = F.struct(F.col("file_name").alias("source_file"), *READING_COLUMNS)
+    return counted(parse_lines(lines).select(F.inline(F.array(row))))
+
+
 def _store_readings(store: LoadStore, readings: DataFrame, month: dt.date, folder: str) -> None:
     """Write a load's readings by year, and their sums per file and year."""
     write_readings_table(readings, store.table("readings", folder), extra_columns=["source_file"])
@@ -84,8 +101,7 @@ def load_month(store: LoadStore, lines: DataFrame, month: dt.date) -> bool:
     if load in finished:
         return False
     folder = store.new_folder(load)
-    readings = counted(parse_lines(lines.where(_in_month("received_at", month))))
-    _store_readings(store, readings.select(F.col("file_name").alias("source_file"), *READING_COLUMNS), month, folder)
+    _store_readings(store, _parsed(lines.where(_in_month("received_at", month))), month, folder)
     years = store.read("years", YEARS_SCHEMA, [*finished.values(), folder])
     flagged = years.select("*", F.lit(True).alias("now"), F.lit(False).alias("gone"), (F.col("month") == F.lit(month)).alias("new")).drop("month")
     _figures(flagged, month, _count("new").alias("added")).write.parquet(store.table("figures", folder))
