@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import random
+import time
 
 import numpy as np
 import pytest
@@ -84,6 +85,21 @@ def test_a_common_passage_sends_few_rows_whatever_surrounds_it(spark, monkeypatc
     assert np.unique(ranks, return_counts=True)[1].max() < count / 50
 
 
+def test_finding_repeats_leaves_no_shuffle_files(spark):
+    disk = spark.sparkContext._jvm.org.apache.spark.SparkEnv.get().blockManager().diskBlockManager()
+
+    def shuffled():
+        return {name for f in disk.getAllFiles().mkString("\n").split("\n") if (name := f.rpartition("/")[2]).startswith("shuffle_")}
+
+    before, texts = shuffled(), [f"{prose(i, 30)} {prose(i % 9, 20)}" for i in range(60)]
+    found = repeats._stored_ranges(docs_frame(spark, texts).selectExpr("doc_id", "cast(text as binary) text"), 50)
+    deadline = time.monotonic() + 20
+    while (left := shuffled() - before) and time.monotonic() < deadline:
+        time.sleep(0.2)
+    assert not left
+    assert found.count() > 40
+
+
 def test_the_ends_of_two_cut_characters_do_not_make_a_new_one(spark):
     first, second = "\u0129" + "x" * 60 + "\u00e8", "\u0129" + "y" * 9
     ranges = np.array([[1, 63]], dtype="<u4").tobytes()

@@ -36,7 +36,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from thermograph.llm.shared_files import small_batches
+from thermograph.llm.shared_files import short_lived_shuffles, small_batches
 from thermograph.operators.joins import materialize
 
 _GRAM = 16
@@ -397,7 +397,8 @@ def repeated_ranges(docs: DataFrame, length: int = 50, slice_bytes: int = SLICE_
 
 
 def _stored_ranges(texts: DataFrame, length: int, slice_bytes: int = SLICE_BYTES) -> DataFrame:
-    with small_batches(texts.sparkSession):
+    # Anchors, strings and texts are shuffled one after the other, and the disk need only hold one of them.
+    with small_batches(texts.sparkSession), short_lived_shuffles(texts.sparkSession):
         return materialize(repeated_ranges(texts, length, slice_bytes))
 
 

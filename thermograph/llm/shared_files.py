@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import re
 from collections.abc import Iterator
-from contextlib import contextmanager
+from contextlib import AbstractContextManager, contextmanager
 
 import pyarrow as pa
 from pyarrow.fs import FileSystem
@@ -18,17 +18,25 @@ BATCH_TEXTS = 1000
 
 
 @contextmanager
-def small_batches(spark: SparkSession) -> Iterator[None]:
-    """Hand fewer texts at a time to Python in jobs that run inside; Spark and Python each hold a copy of a batch."""
-    name = "spark.sql.execution.arrow.maxRecordsPerBatch"
+def _setting(spark: SparkSession, name: str, value: str) -> Iterator[None]:
     given = spark.conf.get(name)
-    spark.conf.set(name, str(BATCH_TEXTS))
+    spark.conf.set(name, value)
     try:
         yield
     finally:
         spark.conf.set(name, given)
 
 
+def small_batches(spark: SparkSession) -> AbstractContextManager[None]:
+    """Hand fewer texts at a time to Python in jobs that run inside; Spark and Python each hold a copy of a batch."""
+    return _setting(spark, "spark.sql.execution.arrow.maxRecordsPerBatch", str(BATCH_TEXTS))
+
+
+def short_lived_shuffles(spark: SparkSession) -> AbstractContextManager[None]:
+    """Let queries made inside give back the disk of their shuffles when they end; each must store its result and run once."""
+    return _setting(spark, "spark.sql.classic.shuffleDependency.fileCleanup.enabled", "true")
+
+
 def stored(df: DataFrame, name: str) -> DataFrame:
     """``df`` written to a new folder and read again.
 
