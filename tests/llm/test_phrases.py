@@ -58,6 +58,18 @@ def test_collocations_equal_those_of_a_full_count(spark, monkeypatch, max_words,
     assert sorted(map(tuple, got.collect())) == slow(texts, langs, max_words, 5, 40)
 
 
+def test_rare_phrases_are_not_sent_where_some_frequent_ones_have_no_number(spark):
+    rng = random.Random(2)
+    often, rare = [f"o{i}" for i in range(40)], iter(range(10**6))
+    texts = [" ".join(x for _ in range(60) for x in (rng.choice(often), f"r{next(rare)}")) + " one two three" for _ in range(50)]
+    docs = phrases._texts(docs_frame(spark, texts))
+    words = phrases.count_words(docs).where("phrase is not null and n >= 10")
+    ranks = phrases.Ranks([], [], complete=False)
+    ranks.marks = phrases._marked(words, 1)
+    sent = phrases._sent_others(docs, ranks, 2)
+    assert {bytes(r.phrase) for r in sent.collect()} == {b"one two", b"two three"}
+
+
 def test_crowded_tiles_count_like_a_sorted_list(monkeypatch):
     monkeypatch.setattr(phrases, "_CROWDED", 50)
     rng = np.random.default_rng(1)

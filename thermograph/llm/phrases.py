@@ -9,8 +9,10 @@ can only be frequent if both of its phrases with one word fewer are, so that
 few places are left to count at each length.
 
 Numbers are sent to every task and therefore go to a fixed count of words and
-of phrases of each length.  Where more are frequent, the places that hold any
-other are counted by their text, so that the counts are exact at every size.
+of phrases of each length.  Where more are frequent, phrases with such a part
+are counted by their text, so that the counts are exact at every size.  A bitmap
+of fixed size marks the frequent phrases of one word fewer; it lets some others
+pass, which the count then drops, but keeps the mass of rare phrases out.
 """
 
 from __future__ import annotations
@@ -18,6 +20,7 @@ from __future__ import annotations
 from collections import Counter
 from collections.abc import Iterator
 from functools import cached_property
+from zlib import crc32
 
 import numpy as np
 import pyarrow as pa
@@ -32,6 +35,8 @@ RANKED = 1_000_000
 _TILE = 1 << 10  # rows and columns of a tile
 _CROWDED = _TILE * _TILE // 16  # pairs in a tile from which on a dense array is faster
 _HELD_PAIRS = 1 << 21  # pairs that a task counts together
+_HELD_PHRASES = 1 << 17  # phrases that a task counts together by their text
+_MARKS = 1 << 28  # bits that mark frequent phrases: 32 MB
 _SLICE = 1 << 20  # bytes of a long text split into words at a time
 # Ends of pieces all become a full stop, which is no part of a word and so stands for itself.
 _STOPS = bytes.maketrans(b",;:!?\n\x0b\x0c\r", b"." * 9)
@@ -56,13 +61,14 @@ class Ranks:
         self.langs, self.words = langs, words
         self.pairs: list[np.ndarray] = []
         self.complete = complete  # no frequent phrase of the latest length is without a number
+        self.marks = np.zeros(0, np.uint8)  # bitmap of the latest length's frequent phrases, if some have no number
 
     def add(self, pairs: np.ndarray, complete: bool) -> None:
         self.pairs.append(pairs)
         self.complete = complete
 
     def __getstate__(self) -> dict:
-        return {k: self.__dict__[k] for k in ("langs", "words", "pairs", "complete")}
+        return {k: self.__dict__[k] for k in ("langs", "words", "pairs", "complete", "marks")}
 
     @cached_property
     def _numbers(self) -> dict[str, dict[bytes, int]]:
@@ -208,23 +214,59 @@ def _count_ranked(texts: DataFrame, ranks: Ranks, length: int, min_count: int) -
     return texts.mapInArrow(run, "part int, data binary").groupBy("part").applyInArrow(add_up, _PHRASES + ", pair long")
 
 
-def _count_others(texts: DataFrame, ranks: Ranks, length: int, min_count: int) -> DataFrame:
-    """Frequent phrases that hold a part without a number, counted by their text."""
+def _mark(words: list[bytes], lang: str, length: int) -> np.ndarray:
+    """Place in the bitmap of the phrase of ``length`` words that starts at every word."""
+    hashes = np.fromiter(map(crc32, words), np.uint64, len(words))
+    places = np.full(max(0, len(words) - length + 1), crc32(lang.encode()), np.uint64)
+    for i in range(length):
+        places = (places ^ hashes[i:i + len(places)]) * np.uint64(0x9E3779B97F4A7C15)
+        places ^= places >> np.uint64(32)
+    return (places % np.uint64(_MARKS)).astype(np.int64)
+
+
+def _marked(found: DataFrame, length: int) -> np.ndarray:
+    """Bitmap of the phrases found, all of ``length`` words."""
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            places = [_mark(phrase.as_py().split(b" "), lang.as_py(), length) for lang, phrase in zip(batch["lang"], batch["phrase"], strict=True)]
+            yield pa.RecordBatch.from_arrays([pa.array(np.concatenate(places) if places else [], pa.int64())], ["place"])
+
+    places = found.select("lang", "phrase").mapInArrow(run, "place long")
+    parts = places.groupBy((F.col("place") / 32768).cast("int").alias("part")).agg(
+        F.bitmap_construct_agg(F.col("place") % 32768).alias("bits")).toArrow()
+    marks = np.zeros(_MARKS // 8, np.uint8)
+    for part, bits in zip(parts["part"].to_pylist(), parts["bits"], strict=True):
+        marks[part * 4096:(part + 1) * 4096] = np.frombuffer(bits.as_py(), np.uint8)
+    return marks
+
+
+def _sent_others(texts: DataFrame, ranks: Ranks, length: int) -> DataFrame:
+    """Phrases that hold a part without a number and can be frequent, with their counts in some texts."""
     shared = texts.sparkSession.sparkContext.broadcast(ranks)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        marks, counts = shared.value.marks, Counter()
         for batch in batches:
-            counts: Counter = Counter()
             for lang, text in _each(batch):
-                numbers = shared.value.of_words(text, lang)
-                shorter = shared.value.of_phrases(numbers)
+                known = shared.value.of_phrases(shared.value.of_words(text, lang)) >= 0
                 words = [w for some in _words(text) for w in some]
-                for i in np.flatnonzero((shorter[:-1] < 0) | (shorter[1:] < 0)).tolist():
+                place = _mark(words, lang, length - 1)
+                often = marks[place >> 3] >> (place & 7) & 1 > 0
+                for i in np.flatnonzero(often[:-1] & often[1:] & ~(known[:-1] & known[1:])).tolist():
                     if b"." not in (phrase := words[i:i + length]):
                         counts[lang, b" ".join(phrase)] += 1
-            yield _counted([(*key, n) for key, n in counts.items()])
+                if len(counts) >= _HELD_PHRASES:
+                    yield _counted([(*key, n) for key, n in counts.items()])
+                    counts.clear()
+        yield _counted([(*key, n) for key, n in counts.items()])
+
+    return texts.mapInArrow(run, _PHRASES)
 
-    return (texts.mapInArrow(run, _PHRASES).groupBy("lang", "phrase").agg(F.sum("n").alias("n"))
+
+def _count_others(texts: DataFrame, ranks: Ranks, length: int, min_count: int) -> DataFrame:
+    """Frequent phrases that hold a part without a number, counted by their text."""
+    return (_sent_others(texts, ranks, length).groupBy("lang", "phrase").agg(F.sum("n").alias("n"))
             .where(F.col("n") >= min_count).withColumn("pair", F.lit(None).cast("long")))
 
 
@@ -238,6 +280,8 @@ def frequent_phrases(docs: DataFrame, max_words: int = 3, min_count: int = 10, r
     numbered = words.where("phrase is not null").orderBy(F.desc("n"), "lang", "phrase").limit(ranked).toArrow()
     ranks = Ranks(numbered["lang"].to_pylist(), numbered["phrase"].to_pylist(),
                   len(numbered) < ranked or words.where("phrase is not null").count() == ranked)
+    if not ranks.complete:
+        ranks.marks = _marked(words.where("phrase is not null"), 1)
     found = words.select("*", F.when(F.col("phrase").isNull(), 0).otherwise(1).alias("words"))
     for length in range(2, max_words + 1):
         now = _count_ranked(texts, ranks, length, min_count)
@@ -248,6 +292,8 @@ def frequent_phrases(docs: DataFrame, max_words: int = 3, min_count: int = 10, r
         if length < max_words:
             top = now.where("pair is not null").orderBy(F.desc("n"), "pair").limit(ranked).select("pair").toArrow()
             ranks.add(top["pair"].to_numpy(), ranks.complete and now.count() == len(top))
+            if not ranks.complete:
+                ranks.marks = _marked(now, length)
     return found.select("lang", F.col("phrase").cast("string").alias("phrase"), "words", "n")
 
 
