@@ -2,7 +2,8 @@
 
 Each stage takes (spark, docs, data_dir) and works on all that the one before
 kept.  ``run`` writes every stage's result to the shared folder and reads it
-again for the next, so that a lost executor costs one stage at most.
+again for the next, so that a lost executor costs one stage at most.  A result
+is deleted as soon as the next one is stored.
 """
 
 from __future__ import annotations
@@ -14,6 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from thermograph.llm import decontaminate, packing, quality, repeats, simhash
+from thermograph.llm.shared_files import short_lived_shuffles
 from thermograph.session import new_run_dir, table_path
 
 # Documents dropped by id: a list of up to so many is sent to every task.
@@ -36,7 +38,8 @@ def _row_by_row(stage: Stage) -> Stage:
         given = max(docs.columns, key=len) + "_given"  # longer than every other name
         folder = new_run_dir(spark, "keyed")
         ordered = docs.orderBy(F.col("doc_id").asc_nulls_last(), F.xxhash64("text"))
-        ordered.withColumns({given: F.col("doc_id"), "doc_id": F.monotonically_increasing_id()}).write.parquet(f"{folder}/docs")
+        with short_lived_shuffles(spark):  # else the sorted texts would lie on disk twice during the stage
+            ordered.withColumns({given: F.col("doc_id"), "doc_id": F.monotonically_increasing_id()}).write.parquet(f"{folder}/docs")
         kept = stage(spark, spark.read.parquet(f"{folder}/docs"), data_dir)
         return kept.select(*[F.col(given).alias(c) if c == "doc_id" else F.col(c) for c in docs.columns])
 
@@ -97,4 +100,7 @@ def run(spark: SparkSession, data_dir: str) -> DataFrame:
     for number, (_, stage) in enumerate(STAGES):
         stage(spark, docs, data_dir).write.parquet(f"{folder}/{number}")
         docs = spark.read.parquet(f"{folder}/{number}")
+        if number:
+            last = spark._jvm.org.apache.hadoop.fs.Path(f"{folder}/{number - 1}")
+            last.getFileSystem(spark._jsc.hadoopConfiguration()).delete(last, True)
     return docs

@@ -17,7 +17,9 @@ eighteen is ranked instead of all.
    repeats in full is settled at once.
 2. Of the rest, anchors stay whose pair with the rank of the next, or of the
    previous, bytes recurs; these bytes make up half of what is missing.
-3. Every string around those anchors is ranked in full.
+3. Every string around those anchors is ranked in full.  Their text is stored
+   once; where they are many, they are ranked in several rounds, so that what
+   a round sends stays below the size of the text.
 
 Tasks send columns of numbers, dealt by hash, and send a stretch or string at
 most once per batch: what its other documents there lose is known at once.
@@ -29,6 +31,7 @@ burdens no task, whatever surrounds it.
 from __future__ import annotations
 
 from collections.abc import Iterator
+from functools import reduce
 
 import numpy as np
 import pyarrow as pa
@@ -47,6 +50,8 @@ BROADCAST_BYTES = 64 << 20
 # Anchors in at least this share of the documents, or in so many of them, are ranked string by string.  They are
 # found in a sample, of which they must be in COMMON_LEAST documents.
 COMMON_SHARE, COMMON_ROWS, COMMON_LEAST, SAMPLE = 0.01, 1_000_000, 20, 0.01
+# Bytes of text for each string that a round ranks, about the bytes that a string takes when it is sent.
+ROUND_SHARE = 24
 _BLOBS = "kind int, part int, data binary"
 _SEND, _COVER, _OPEN, _TEXT = range(4)
 
@@ -320,7 +325,7 @@ def _settle_anchors(sent: DataFrame, length: int, parts: int) -> DataFrame:
 
 
 def _by_document(ranges: DataFrame) -> DataFrame:
-    """(doc_id, kind, ranges): the merged ranges of each document as pairs of numbers."""
+    """(doc_id, kind, ranges, size): the merged ranges of each document as pairs of numbers, and their length together."""
 
     def merge(table: pa.Table) -> pa.Table:
         out = []
@@ -330,23 +335,44 @@ def _by_document(ranges: DataFrame) -> DataFrame:
                 continue
             new = np.flatnonzero(np.r_[True, doc[1:] != doc[:-1]])
             pairs = np.stack([start, end], axis=1).astype("<u4")
-            out += [(int(doc[a]), kind, pairs[a:b].tobytes()) for a, b in zip(new, [*new[1:], len(doc)], strict=True)]
-        ids, kinds, data = zip(*out, strict=True) if out else ((), (), ())
-        return pa.table([pa.array(ids, pa.int64()), pa.array(kinds, pa.int32()), pa.array(data, pa.binary())],
-                        ["doc_id", "kind", "ranges"])
+            sizes = np.add.reduceat(end - start, new)
+            out += [(int(doc[a]), kind, pairs[a:b].tobytes(), int(n)) for a, b, n in zip(new, [*new[1:], len(doc)], sizes, strict=True)]
+        ids, kinds, data, sizes = zip(*out, strict=True) if out else ((), (), (), ())
+        return pa.table([pa.array(ids, pa.int64()), pa.array(kinds, pa.int32()), pa.array(data, pa.binary()), pa.array(sizes, pa.int64())],
+                        ["doc_id", "kind", "ranges", "size"])
 
-    return ranges.groupBy("part").applyInArrow(merge, "doc_id long, kind int, ranges binary")
+    return ranges.groupBy("part").applyInArrow(merge, "doc_id long, kind int, ranges binary, size long")
 
 
 def _with_ranges(docs: DataFrame, ranges: DataFrame, how: str) -> DataFrame:
     """Attach each document's ranges; they are sent to all tasks only while they are small."""
     ranges = ranges.select(F.col("doc_id").alias("of"), "ranges")
     size = ranges.agg(F.sum(F.length("ranges") + 64)).first()[0] or 0
-    return docs.join(F.broadcast(ranges) if size <= BROADCAST_BYTES else ranges, F.col("doc_id") == F.col("of"), how).drop("of")
+    # Ranges are looked up in a table, since sorting the texts could write them to disk once more.
+    ranges = ranges.hint("broadcast" if size <= BROADCAST_BYTES else "shuffle_hash")
+    return docs.join(ranges, F.col("doc_id") == F.col("of"), how).drop("of")
 
 
-def _rank_strings(docs: DataFrame, length: int, parts: int) -> DataFrame:
-    """Rank every string that starts in the documents' ranges; returns ranges that earlier documents hold."""
+def _open_texts(docs: DataFrame, length: int) -> DataFrame:
+    """(doc_id, places, text): the text of all strings that start in a document's ranges, and each piece's start and size."""
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            places, texts = [], []
+            for text, ranges in zip(batch["text"], batch["ranges"], strict=True):
+                text = text.as_py() or b""
+                pieces = [(a, text[a:b + length - 1]) for a, b in np.frombuffer(ranges.as_py(), "<u4").reshape(-1, 2).tolist()]
+                pieces = [(a, piece) for a, piece in pieces if len(piece) >= length]
+                places.append(np.array([(a, len(piece)) for a, piece in pieces], "<u4").tobytes())
+                texts.append(b"".join(piece for _, piece in pieces))
+            yield pa.RecordBatch.from_arrays([batch["doc_id"], pa.array(places, pa.binary()), pa.array(texts, pa.binary())],
+                                             ["doc_id", "places", "text"])
+
+    return docs.select("doc_id", "text", "ranges").mapInArrow(run, "doc_id long, places binary, text binary")
+
+
+def _rank_strings(texts: DataFrame, length: int, parts: int, number: int, rounds: int) -> DataFrame:
+    """Rank the strings of one of the rounds among those in ``texts``; returns ranges that earlier documents hold."""
 
     def split(columns: Columns) -> tuple[Columns, Columns]:
         """Ranges that a smaller document repeats, and the strings of the smallest documents."""
@@ -358,19 +384,21 @@ def _rank_strings(docs: DataFrame, length: int, parts: int) -> DataFrame:
     def strings(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             found = []
-            for doc_id, text, ranges in zip(batch["doc_id"].to_pylist(), batch["text"], batch["ranges"], strict=True):
-                text = text.as_py() or b""
-                for a, b in np.frombuffer(ranges.as_py(), "<u4").reshape(-1, 2).tolist():
-                    part = text[a:b + length - 1]
-                    if len(part) >= length:
-                        found.append((part, doc_id, a))
+            for doc_id, text, places in zip(batch["doc_id"].to_pylist(), batch["text"], batch["places"], strict=True):
+                text, at = text.as_py(), 0
+                for start, size in np.frombuffer(places.as_py(), "<u4").reshape(-1, 2).tolist():
+                    found.append((text[at:at + size], doc_id, start))
+                    at += size
             for at in range(0, len(found), 1 << 14):
                 cut, starts, ids, offsets = _together(found[at:at + (1 << 14)])
                 counts = np.diff(starts) - length + 1
                 text = np.repeat(np.arange(len(ids)), counts)
                 inner = np.arange(len(text)) - np.repeat(np.cumsum(counts) - counts, counts)
                 start = starts[text] + inner
-                cover, left = split([cut.hashes(start, start + length), cut.second_hashes(start, length), ids[text], offsets[text] + inner])
+                rank = cut.hashes(start, start + length)
+                now = np.flatnonzero((rank >> _U(32)) % _U(rounds) == number)
+                text, inner, start = text[now], inner[now], start[now]
+                cover, left = split([rank[now], cut.second_hashes(start, length), ids[text], offsets[text] + inner])
                 yield _batch(_dealt(_COVER, cover[0], cover, _RANGES, parts) + _dealt(_SEND, left[0], left, _STRINGS, parts))
 
     def settle(table: pa.Table) -> pa.Table:
@@ -378,7 +406,7 @@ def _rank_strings(docs: DataFrame, length: int, parts: int) -> DataFrame:
         cover, _ = split(_from_blobs(kinds[_SEND], _STRINGS))
         return pa.Table.from_batches([_batch(_dealt(_COVER, cover[0], cover, _RANGES, parts) + _passed_on(kinds, parts))])
 
-    return docs.mapInArrow(strings, _BLOBS).groupBy("part").applyInArrow(settle, _BLOBS)
+    return texts.mapInArrow(strings, _BLOBS).groupBy("part").applyInArrow(settle, _BLOBS)
 
 
 def repeated_ranges(docs: DataFrame, length: int = 50, slice_bytes: int = SLICE_BYTES) -> DataFrame:
@@ -389,8 +417,12 @@ def repeated_ranges(docs: DataFrame, length: int = 50, slice_bytes: int = SLICE_
     parts = 4 * docs.rdd.getNumPartitions()
     found = _find_anchors(docs, length, parts, slice_bytes, _common_ranks(docs, length, slice_bytes))
     first = materialize(_by_document(_settle_anchors(found, length, parts)))
-    open_docs = _with_ranges(docs, first.where(F.col("kind") == _OPEN), "inner")
-    more = _by_document(_rank_strings(open_docs, length, parts))
+    still = first.where(F.col("kind") == _OPEN)
+    texts = materialize(_open_texts(_with_ranges(docs, still, "inner"), length))
+    strings, size = still.agg(F.sum("size")).first()[0] or 0, docs.agg(F.sum(F.length("text"))).first()[0] or 0
+    rounds = -(-strings * ROUND_SHARE // max(size, 1)) or 1
+    ranked = [materialize(_rank_strings(texts, length, parts, number, rounds)) for number in range(rounds)]
+    more = _by_document(reduce(DataFrame.unionByName, ranked))
     both = first.where(F.col("kind") == _COVER).unionByName(more)
     return both.groupBy("doc_id").agg(F.array_join(F.collect_list(F.hex("ranges")), "").alias("ranges")).select(
         "doc_id", F.unhex("ranges").alias("ranges"))
