@@ -98,7 +98,9 @@ def run(spark: SparkSession, data_dir: str) -> DataFrame:
     folder = new_run_dir(spark, "corpus")
     docs = spark.read.parquet(table_path(data_dir, "documents"))
     for number, (_, stage) in enumerate(STAGES):
-        stage(spark, docs, data_dir).write.parquet(f"{folder}/{number}")
+        result = stage(spark, docs, data_dir)
+        with short_lived_shuffles(spark):  # else shuffled texts would lie on disk during the next stage
+            result.write.parquet(f"{folder}/{number}")
         docs = spark.read.parquet(f"{folder}/{number}")
         if number:
             last = spark._jvm.org.apache.hadoop.fs.Path(f"{folder}/{number - 1}")

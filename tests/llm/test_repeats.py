@@ -85,6 +85,25 @@ def test_a_common_passage_sends_few_rows_whatever_surrounds_it(spark, monkeypatc
     assert np.unique(ranks, return_counts=True)[1].max() < count / 50
 
 
+def test_no_shuffle_holds_all_anchors(spark, monkeypatch):
+    sent, settle = [], repeats._settle_anchors
+
+    def watched(found, length, parts):
+        sent.append(found.where(f"kind = {repeats._SEND}").selectExpr("sum(length(data))").first()[0])
+        return settle(found, length, parts)
+
+    monkeypatch.setattr(repeats, "_settle_anchors", watched)
+    repeats.remove_repeats(docs_frame(spark, [prose(i, 300) for i in range(40)]))
+    assert 0 < max(sent) < 0.6 * sum(sent)
+
+
+def test_ranges_are_not_stored_one_by_one_in_many_parts():
+    doc = np.arange(4000)
+    rows = repeats._dealt(repeats._COVER, doc, [doc, doc, doc + 50], repeats._RANGES, 2000)
+    assert len(rows) <= repeats.RANGE_PARTS
+    assert sorted(repeats._from_blobs([data for *_, data in rows], repeats._RANGES)[0]) == doc.tolist()
+
+
 def test_finding_repeats_leaves_no_shuffle_files(spark):
     disk = spark.sparkContext._jvm.org.apache.spark.SparkEnv.get().blockManager().diskBlockManager()
 

@@ -21,6 +21,9 @@ eighteen is ranked instead of all.
    once; where they are many, they are ranked in several rounds, so that what
    a round sends stays below the size of the text.
 
+Anchors together take more disk than the stored texts, so they are ranked in
+rounds too, each with its share of the ranks.
+
 Tasks send columns of numbers, dealt by hash, and send a stretch or string at
 most once per batch: what its other documents there lose is known at once.
 Anchors whose 16 bytes a sample finds in many documents skip steps 1 and 2,
@@ -50,8 +53,13 @@ BROADCAST_BYTES = 64 << 20
 # Anchors in at least this share of the documents, or in so many of them, are ranked string by string.  They are
 # found in a sample, of which they must be in COMMON_LEAST documents.
 COMMON_SHARE, COMMON_ROWS, COMMON_LEAST, SAMPLE = 0.01, 1_000_000, 20, 0.01
+# Rounds in which anchors are ranked.  Each finds all anchors anew, which costs time, and sends its share of them.
+ANCHOR_ROUNDS = 2
 # Bytes of text for each string that a round ranks, about the bytes that a string takes when it is sent.
 ROUND_SHARE = 24
+# Ranges are dealt to so many parts at most, or to an eighth of the others' parts: they are far smaller than what is
+# ranked, and in as many parts each range would be stored on its own.
+RANGE_PARTS = 256
 _BLOBS = "kind int, part int, data binary"
 _SEND, _COVER, _OPEN, _TEXT = range(4)
 
@@ -192,6 +200,8 @@ def _first_of_each(keys: Columns, doc: np.ndarray) -> tuple[np.ndarray, np.ndarr
 
 def _dealt(kind: int, key: np.ndarray, columns: Columns, types: tuple[str, ...], parts: int) -> list[tuple]:
     """Rows (kind, part, data) of the columns, dealt by ``key``."""
+    if types == _RANGES:
+        parts = min(parts, max(RANGE_PARTS, parts // 8))
     part = (_mix(key.astype(_U) * _M1) % _U(parts)).astype(np.int64)
     order = np.argsort(part, kind="stable")
     edges = np.searchsorted(part[order], np.arange(parts + 1))
@@ -270,8 +280,14 @@ def _held(anchors: Iterator[Columns]) -> Iterator[Columns]:
         yield [np.concatenate(c) for c in zip(*found, strict=True)]
 
 
-def _find_anchors(docs: DataFrame, length: int, parts: int, slice_bytes: int, common: np.ndarray) -> DataFrame:
-    """First ranking; what a batch can settle on its own goes out as ranges, as do the strings around common anchors."""
+def _of_round(rank: np.ndarray, number: int, rounds: int) -> np.ndarray:
+    """Places of the ranks that one of the rounds settles; equal ranks are in one round."""
+    return np.flatnonzero((rank >> _U(32)) % _U(rounds) == number)
+
+
+def _find_anchors(docs: DataFrame, length: int, parts: int, slice_bytes: int, common: np.ndarray,
+                  number: int = 0, rounds: int = 1) -> DataFrame:
+    """First ranking of a round's anchors; what a batch can settle on its own goes out as ranges, as do the strings around common anchors."""
 
     def rows(columns: Columns) -> pa.RecordBatch:
         rank, stretch, _, _, doc, first, more = columns
@@ -287,8 +303,13 @@ def _find_anchors(docs: DataFrame, length: int, parts: int, slice_bytes: int, co
         out += _dealt(_OPEN, doc[still], [doc[still], first[still], end[still] + 1], _RANGES, parts)
         return _batch(out + _dealt(_SEND, rank[send], [c[send] for c in columns], _ANCHORS, parts))
 
+    def found(cut: tuple[_Slice, np.ndarray, np.ndarray, np.ndarray]) -> Columns:
+        columns = _anchors(*cut, length)
+        now = _of_round(columns[0], number, rounds)
+        return [c[now] for c in columns]
+
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        yield from map(rows, _held(_anchors(*cut, length) for batch in batches for cut in _sliced(batch, length, slice_bytes)))
+        yield from map(rows, _held(found(cut) for batch in batches for cut in _sliced(batch, length, slice_bytes)))
 
     return docs.mapInArrow(run, _BLOBS)
 
@@ -396,7 +417,7 @@ def _rank_strings(texts: DataFrame, length: int, parts: int, number: int, rounds
                 inner = np.arange(len(text)) - np.repeat(np.cumsum(counts) - counts, counts)
                 start = starts[text] + inner
                 rank = cut.hashes(start, start + length)
-                now = np.flatnonzero((rank >> _U(32)) % _U(rounds) == number)
+                now = _of_round(rank, number, rounds)
                 text, inner, start = text[now], inner[now], start[now]
                 cover, left = split([rank[now], cut.second_hashes(start, length), ids[text], offsets[text] + inner])
                 yield _batch(_dealt(_COVER, cover[0], cover, _RANGES, parts) + _dealt(_SEND, left[0], left, _STRINGS, parts))
@@ -415,8 +436,10 @@ def repeated_ranges(docs: DataFrame, length: int = 50, slice_bytes: int = SLICE_
         raise ValueError(f"length must be at least {2 * _GRAM + 2}")
     docs = docs.where("doc_id is not null")
     parts = 4 * docs.rdd.getNumPartitions()
-    found = _find_anchors(docs, length, parts, slice_bytes, _common_ranks(docs, length, slice_bytes))
-    first = materialize(_by_document(_settle_anchors(found, length, parts)))
+    common = _common_ranks(docs, length, slice_bytes)
+    settled = [materialize(_settle_anchors(_find_anchors(docs, length, parts, slice_bytes, common, number, ANCHOR_ROUNDS), length, parts))
+               for number in range(ANCHOR_ROUNDS)]
+    first = materialize(_by_document(reduce(DataFrame.unionByName, settled)))
     still = first.where(F.col("kind") == _OPEN)
     texts = materialize(_open_texts(_with_ranges(docs, still, "inner"), length))
     strings, size = still.agg(F.sum("size")).first()[0] or 0, docs.agg(F.sum(F.length("text"))).first()[0] or 0
